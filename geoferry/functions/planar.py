@@ -1,0 +1,44 @@
+"""Planar measures of parsed geometries as native column expressions."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def _ring_twice_signed_area(ring: Column, ox: Column, oy: Column) -> Column:
+    """Shoelace sum of one ring, relative to an origin to keep precision."""
+    n = F.size(ring)
+    return F.aggregate(
+        F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))), F.lit(0.0),
+        lambda acc, i: acc + F.when(n > 1, (
+            (F.element_at(ring, i)["x"] - ox) * (F.element_at(ring, i + 1)["y"] - oy)
+            - (F.element_at(ring, i + 1)["x"] - ox) * (F.element_at(ring, i)["y"] - oy)
+        )).otherwise(F.lit(0.0)))
+
+
+def area(geom: Column) -> Column:
+    """Area in square units: shells added, holes subtracted, parts summed.
+
+    Zero for points and lines; null for a null or unparsable geometry.
+    """
+    first = F.element_at(F.element_at(F.element_at(geom["parts"], 1), 1), 1)
+    ox, oy = first["x"], first["y"]
+
+    def part_area(part):
+        return F.aggregate(
+            F.transform(part, lambda r, i: F.when(i == 0, F.lit(1.0)).otherwise(F.lit(-1.0))
+                        * F.abs(_ring_twice_signed_area(r, ox, oy))),
+            F.lit(0.0), lambda a, b: a + b) / F.lit(2.0)
+
+    total = F.aggregate(F.transform(geom["parts"], part_area), F.lit(0.0), lambda a, b: a + b)
+    return (F.when(geom.isNull() | ~geom["valid"], F.lit(None))
+            .when(~geom["kind"].isin("POLYGON", "MULTIPOLYGON") | geom["empty"], F.lit(0.0))
+            .otherwise(total))
+
+
+def num_holes(geom: Column) -> Column:
+    """Interior rings over all polygons."""
+    return F.when(geom["kind"].isin("POLYGON", "MULTIPOLYGON"), F.aggregate(
+        geom["parts"], F.lit(0), lambda acc, p: acc + F.greatest(F.size(p) - 1, F.lit(0)))
+    ).otherwise(F.lit(0))
