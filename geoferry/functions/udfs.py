@@ -58,6 +58,12 @@ def centroid_xy(g: pd.DataFrame) -> pd.DataFrame:
     return _nullable_struct_frame(out, ["x", "y"])
 
 
+@pandas_udf(T.DoubleType())
+def area(g: pd.DataFrame) -> pd.Series:
+    """Planar area of each usable shape (0 for points and lines)."""
+    return pd.Series([np.nan if s is None else K.area(s) for s in _shapes(g)], dtype="float64")
+
+
 @pandas_udf(_XY)
 def interior_point_xy(g: pd.DataFrame) -> pd.DataFrame:
     out = []

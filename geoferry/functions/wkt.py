@@ -46,7 +46,7 @@ def _body_of(norm: Column) -> Column:
     return F.regexp_replace(norm, r"^[A-Z]+ ?", "")
 
 
-def _skeleton_level(body: Column) -> Column:
+def _skeleton_level(tokens: Column) -> Column:
     """Collapse a coordinate body to one letter naming its nesting depth.
 
     ``(P,P)`` becomes ``b`` (a vertex list), ``((..),(..))`` becomes ``d``
@@ -54,20 +54,12 @@ def _skeleton_level(body: Column) -> Column:
     parenthesised runs collapse, so anything not well nested keeps other
     characters and matches none of them.
     """
-    s = F.regexp_replace(body, _PAIR, "P")
-    s = F.regexp_replace(s, r"\(P[P,]*\)", "b")
+    s = F.regexp_replace(tokens, r"\(P[P,]*\)", "b")
     s = F.regexp_replace(s, r"\(b[b,]*\)", "d")
     s = F.regexp_replace(s, r"\(d[d,]*\)", "f")
     return s
 
 
-def _well_formed(body: Column) -> Column:
-    """Local checks that make the run-collapsing in _skeleton_level exact."""
-    tokens = F.regexp_replace(body, _PAIR, "P")
-    return (tokens.rlike(r"^[(),P]+$")
-            & ~tokens.rlike(r",,|\(,|,\)|\(\)|P\(|\)P|\)\(|PP"))
-
-
 def _strip(body: Column, levels: int) -> Column:
     open_, close = r"\(" * levels, r"\)" * levels
     return F.regexp_replace(body, f"^{open_}|{close}$", "")
@@ -81,55 +73,89 @@ def _vertices(ring_text: Column) -> Column:
     return F.transform(F.split(ring_text, ","), vertex)
 
 
-def parse(text: Column, srid: int = 3005) -> Column:
-    """Parse WKT text into the geometry struct described in the module doc.
+def _tokens(body: Column) -> Column:
+    """The body with every coordinate pair replaced by ``P``."""
+    return F.regexp_replace(body, _PAIR, "P")
 
-    Keywords are case-insensitive and spacing is free. The SRID is a label:
-    coordinates are never changed. Null text gives a null geometry.
-    """
-    norm = normalize(text)
-    kind = _kind_of(norm)
-    body = _body_of(norm)
-    level = _skeleton_level(body)
-    shaped = _well_formed(body)
-    is_empty = (body == "EMPTY") & kind.isin(KINDS)
-    single_point = ~F.regexp_replace(body, _PAIR, "P").contains(",")
-    multipoint_nested = ~F.regexp_replace(body, _PAIR, "P").contains("P,")
+
+def _grammar_ok(kind: Column, body: Column, tokens: Column) -> Column:
+    level = _skeleton_level(tokens)
+    shaped = (tokens.rlike(r"^[(),P]+$")
+              & ~tokens.rlike(r",,|\(,|,\)|\(\)|P\(|\)P|\)\(|PP"))
     grammar_ok = (
-        F.when(kind == "POINT", shaped & (level == "b") & single_point)
-        .when(kind == "LINESTRING", shaped & (level == "b"))
-        .when(kind == "POLYGON", shaped & (level == "d"))
-        .when(kind == "MULTILINESTRING", shaped & (level == "d"))
-        .when(kind == "MULTIPOINT", shaped & ((level == "b") | ((level == "d") & multipoint_nested)))
+        F.when(kind == "POINT", shaped & (level == "b") & ~tokens.contains(","))
+        .when(kind.isin("LINESTRING"), shaped & (level == "b"))
+        .when(kind.isin("POLYGON", "MULTILINESTRING"), shaped & (level == "d"))
+        .when(kind == "MULTIPOINT", shaped & ((level == "b") | ((level == "d") & ~tokens.contains("P,"))))
         .when(kind == "MULTIPOLYGON", shaped & (level == "f"))
         .otherwise(F.lit(False))
     )
-    valid = is_empty | grammar_ok
+    return ((body == "EMPTY") & kind.isin(KINDS)) | grammar_ok
+
 
-    one_ring = F.array(F.array(_strip(body, 1)))
-    parts_text = (
-        F.when(kind.isin("POINT", "LINESTRING"), one_ring)
-        .when(kind == "POLYGON", F.array(F.split(_strip(body, 2), r"\),\(")))
+def _canonical(kind: Column, body: Column) -> Column:
+    """Rewrite any kind's body as multipolygon-shaped text: parts of rings of
+    vertices, so one nested split builds every kind. Points and lines become
+    one ring per part."""
+    return (
+        F.when(kind.isin("POINT", "LINESTRING"), F.concat(F.lit("(("), body, F.lit("))")))
+        .when(kind == "POLYGON", F.concat(F.lit("("), body, F.lit(")")))
         .when(kind == "MULTILINESTRING",
-              F.transform(F.split(_strip(body, 2), r"\),\("), lambda r: F.array(r)))
+              F.concat(F.lit("("), F.regexp_replace(body, r"\),\(", ")),(("), F.lit(")")))
         .when(kind == "MULTIPOINT",
-              F.transform(F.split(F.regexp_replace(body, r"[()]", ""), ","),
-                          lambda p: F.array(p)))
-        .when(kind == "MULTIPOLYGON",
-              F.transform(F.split(_strip(body, 3), r"\)\),\(\("),
-                          lambda p: F.split(p, r"\),\(")))
-    )
-    parts = F.transform(parts_text, lambda part: F.transform(part, _vertices))
+              F.concat(F.lit("((("), F.regexp_replace(F.regexp_replace(body, r"[()]", ""), ",", ")),(("),
+                       F.lit(")))")))
+        .otherwise(body))
+
+
+def _parts(kind: Column, body: Column, valid: Column) -> Column:
+    is_empty = (body == "EMPTY") & valid
+    canonical = _canonical(kind, body)
+    parts = F.transform(F.split(_strip(canonical, 3), r"\)\),\(\("),
+                        lambda p: F.transform(F.split(p, r"\),\("), _vertices))
     empty_parts = F.array().cast("array<array<array<struct<x:double,y:double>>>>")
+    return F.when(is_empty, empty_parts).when(valid, parts)
+
+
+def _assemble(text: Column, kind: Column, body: Column, valid: Column, parts: Column, srid: int) -> Column:
+    is_empty = (body == "EMPTY") & valid
     return F.when(text.isNull(), F.lit(None)).otherwise(F.struct(
         F.when(valid, kind).alias("kind"),
         F.lit(srid).alias("srid"),
         valid.alias("valid"),
         F.when(valid, is_empty).alias("empty"),
-        F.when(is_empty, empty_parts).when(valid, parts).alias("parts"),
+        parts.alias("parts"),
     ))
 
 
+def parse(text: Column, srid: int = 3005) -> Column:
+    """Parse WKT text into the geometry struct described in the module doc.
+
+    Keywords are case-insensitive and spacing is free. The SRID is a label:
+    coordinates are never changed. Null text gives a null geometry. For
+    DataFrames prefer ``with_parsed``, which stages the work in projections
+    so no step is computed twice.
+    """
+    norm = normalize(text)
+    kind, body = _kind_of(norm), _body_of(norm)
+    ok = _grammar_ok(kind, body, _tokens(body))
+    return _assemble(text, kind, body, ok, _parts(kind, body, ok), srid)
+
+
+def with_parsed(df, text_col: str, out: str, srid: int = 3005):
+    """Add column ``out`` holding the parsed geometry of WKT column ``text_col``."""
+    t = F.col(text_col)
+    df = df.withColumn("_wkt_norm", normalize(t))
+    df = (df.withColumn("_wkt_kind", _kind_of(F.col("_wkt_norm")))
+          .withColumn("_wkt_body", _body_of(F.col("_wkt_norm"))))
+    df = df.withColumn("_wkt_tok", _tokens(F.col("_wkt_body")))
+    df = df.withColumn("_wkt_ok", _grammar_ok(F.col("_wkt_kind"), F.col("_wkt_body"), F.col("_wkt_tok")))
+    df = df.withColumn("_wkt_parts", _parts(F.col("_wkt_kind"), F.col("_wkt_body"), F.col("_wkt_ok")))
+    df = df.withColumn(out, _assemble(t, F.col("_wkt_kind"), F.col("_wkt_body"), F.col("_wkt_ok"),
+                                      F.col("_wkt_parts"), srid))
+    return df.drop("_wkt_norm", "_wkt_kind", "_wkt_body", "_wkt_tok", "_wkt_ok", "_wkt_parts")
+
+
 def is_usable(geom: Column) -> Column:
     """True for a parsed, non-empty geometry."""
     return geom.isNotNull() & geom["valid"] & ~geom["empty"]
@@ -163,29 +189,41 @@ def bbox(geom: Column) -> Column:
                     F.array_max(xs).alias("xmax"), F.array_max(ys).alias("ymax"))
 
 
-def first_problem(text: Column) -> Column:
-    """The first problem that makes a shape unusable, or null when it is fine.
+def with_shape_problem(df, text_col: str, out: str):
+    """Add the first problem that makes a WKT shape unusable, or null when fine.
 
     In order: ``unparsable`` (not WKT), ``too_few_points`` (a polygon ring under
     four points or a line under two), ``unclosed_ring`` (a ring whose first and
     last points differ), ``empty`` (parses but has no points). Null text is not
-    a problem here.
+    a problem here. Works on the text alone, ring by ring, so reports over many
+    shapes stay cheap to filter.
     """
-    g = parse(text)
-    polygonal = g["kind"].isin("POLYGON", "MULTIPOLYGON")
-    lineal = g["kind"].isin("LINESTRING", "MULTILINESTRING")
-    rings = F.flatten(g["parts"])
-    too_few = (F.when(polygonal, F.exists(rings, lambda r: F.size(r) < 4))
-               .when(lineal, F.exists(rings, lambda r: F.size(r) < 2))
-               .otherwise(F.lit(False)))
-    unclosed = F.when(polygonal, F.exists(
-        rings, lambda r: (F.element_at(r, 1)["x"] != F.element_at(r, -1)["x"])
-        | (F.element_at(r, 1)["y"] != F.element_at(r, -1)["y"]))).otherwise(F.lit(False))
-    return (F.when(text.isNull(), F.lit(None))
-            .when(~g["valid"], F.lit("unparsable"))
-            .when(too_few, F.lit("too_few_points"))
-            .when(unclosed, F.lit("unclosed_ring"))
-            .when(g["empty"], F.lit("empty")))
+    t = F.col(text_col)
+    df = df.withColumn("_wkt_norm", normalize(t))
+    df = (df.withColumn("_wkt_kind", _kind_of(F.col("_wkt_norm")))
+          .withColumn("_wkt_body", _body_of(F.col("_wkt_norm"))))
+    df = df.withColumn("_wkt_tok", _tokens(F.col("_wkt_body")))
+    kind, body = F.col("_wkt_kind"), F.col("_wkt_body")
+    df = (df.withColumn("_wkt_ok", _grammar_ok(kind, body, F.col("_wkt_tok")))
+          .withColumn("_wkt_rings", F.regexp_extract_all(body, F.lit(r"\(([^()]*)\)"), 1)))
+    rings = F.col("_wkt_rings")
+    polygonal = kind.isin("POLYGON", "MULTIPOLYGON")
+    lineal = kind.isin("LINESTRING", "MULTILINESTRING")
+
+    def pair(r, k):
+        xy = F.split(F.element_at(F.split(r, ","), k), " ")
+        return F.struct(xy.getItem(0).try_cast("double"), xy.getItem(1).try_cast("double"))
+
+    too_few = ((polygonal & F.exists(rings, lambda r: F.size(F.split(r, ",")) < 4))
+               | (lineal & F.exists(rings, lambda r: F.size(F.split(r, ",")) < 2)))
+    unclosed = polygonal & F.exists(rings, lambda r: pair(r, 1) != pair(r, -1))
+    problem = (F.when(t.isNull(), F.lit(None))
+               .when(~F.col("_wkt_ok"), F.lit("unparsable"))
+               .when(too_few, F.lit("too_few_points"))
+               .when(unclosed, F.lit("unclosed_ring"))
+               .when(body == "EMPTY", F.lit("empty")))
+    df = df.withColumn(out, problem)
+    return df.drop("_wkt_norm", "_wkt_kind", "_wkt_body", "_wkt_tok", "_wkt_ok", "_wkt_rings")
 
 
 def _fmt(v: Column) -> Column:
