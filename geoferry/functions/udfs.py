@@ -14,22 +14,16 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from geoferry.functions import kernels as K
-from geoferry.functions.wkt import all_vertices
 
 _XY = T.StructType([T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType())])
 _XY_USED = T.StructType(_XY.fields + [T.StructField("used_centroid", T.BooleanType())])
 
 
 def flat(geom: Column) -> Column:
-    """Flattened form of a parsed geometry for the kernels; null unless usable."""
-    vs = all_vertices(geom)
+    """The kernel input of a parsed geometry; null unless it is usable."""
     return F.when(geom.isNotNull() & geom["valid"] & ~geom["empty"], F.struct(
-        geom["kind"].alias("kind"),
-        F.transform(vs, lambda v: v["x"]).alias("xs"),
-        F.transform(vs, lambda v: v["y"]).alias("ys"),
-        F.flatten(F.transform(geom["parts"], lambda p: F.transform(p, lambda r: F.size(r)))).alias("ring_sizes"),
-        F.transform(geom["parts"], lambda p: F.size(p)).alias("part_rings"),
-    ))
+        geom["kind"].alias("kind"), geom["xs"].alias("xs"), geom["ys"].alias("ys"),
+        geom["ring_sizes"].alias("ring_sizes"), geom["part_rings"].alias("part_rings")))
 
 
 def _shapes(df: pd.DataFrame):

@@ -1,27 +1,31 @@
 """Well-known text (WKT) geometry as native Spark column expressions.
 
-A parsed geometry is a struct that Parquet stores and higher-order functions
-traverse without leaving the JVM::
+A parsed geometry is a flat struct that Parquet stores and that crosses into
+Arrow kernels as plain numeric arrays::
 
-    struct<kind:   string,           -- POINT, LINESTRING, POLYGON or a MULTI form
-           srid:   int,
-           valid:  boolean,          -- false when the text is not WKT
-           empty:  boolean,
-           parts:  array<array<array<struct<x: double, y: double>>>>>
-                                     -- part > ring > vertex; ring 0 is a shell
+    struct<kind:       string,         -- POINT, LINESTRING, POLYGON or a MULTI form
+           srid:       int,
+           valid:      boolean,        -- false when the text is not WKT
+           empty:      boolean,
+           xs:         array<double>,  -- every vertex, part by part, ring by ring
+           ys:         array<double>,
+           ring_sizes: array<int>,     -- vertices per ring (a line or point is one ring)
+           part_rings: array<int>>     -- rings per part; ring 0 of a polygon part is its shell
 
-Points and lines use one ring per part. Parsing never raises: text that does
-not follow the WKT grammar gives ``valid = false`` and null parts.
+Parsing never raises: text that does not follow the WKT grammar gives
+``valid = false`` and null arrays.
 
 Grammar checking avoids nested regex repetition (which recurses per
-repetition in Java and overflows on long rings). Instead every coordinate
-pair is replaced by a token and the nesting is collapsed level by level with
-flat character-class runs, so the work is linear in the text length.
+repetition in Java and overflows on long rings). Every coordinate pair is
+replaced by a token and the nesting is collapsed level by level with flat
+character-class runs, so the work is linear in the text length. Coordinates
+are pulled out with ``regexp_extract_all`` and an array cast, with no lambda
+per vertex.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Geometry type keywords accepted, as they appear after upper-casing.
@@ -46,8 +50,13 @@ def _body_of(norm: Column) -> Column:
     return F.regexp_replace(norm, r"^[A-Z]+ ?", "")
 
 
+def _tokens(body: Column) -> Column:
+    """The body with every coordinate pair replaced by ``P``."""
+    return F.regexp_replace(body, _PAIR, "P")
+
+
 def _skeleton_level(tokens: Column) -> Column:
-    """Collapse a coordinate body to one letter naming its nesting depth.
+    """Collapse a token body to one letter naming its nesting depth.
 
     ``(P,P)`` becomes ``b`` (a vertex list), ``((..),(..))`` becomes ``d``
     (a list of lists) and ``(((..)),((..)))`` becomes ``f``. Only whole
@@ -56,26 +65,7 @@ def _skeleton_level(tokens: Column) -> Column:
     """
     s = F.regexp_replace(tokens, r"\(P[P,]*\)", "b")
     s = F.regexp_replace(s, r"\(b[b,]*\)", "d")
-    s = F.regexp_replace(s, r"\(d[d,]*\)", "f")
-    return s
-
-
-def _strip(body: Column, levels: int) -> Column:
-    open_, close = r"\(" * levels, r"\)" * levels
-    return F.regexp_replace(body, f"^{open_}|{close}$", "")
-
-
-def _vertices(ring_text: Column) -> Column:
-    def vertex(p):
-        xy = F.split(p, " ")
-        return F.struct(xy.getItem(0).try_cast("double").alias("x"),
-                        xy.getItem(1).try_cast("double").alias("y"))
-    return F.transform(F.split(ring_text, ","), vertex)
-
-
-def _tokens(body: Column) -> Column:
-    """The body with every coordinate pair replaced by ``P``."""
-    return F.regexp_replace(body, _PAIR, "P")
+    return F.regexp_replace(s, r"\(d[d,]*\)", "f")
 
 
 def _grammar_ok(kind: Column, body: Column, tokens: Column) -> Column:
@@ -84,7 +74,7 @@ def _grammar_ok(kind: Column, body: Column, tokens: Column) -> Column:
               & ~tokens.rlike(r",,|\(,|,\)|\(\)|P\(|\)P|\)\(|PP"))
     grammar_ok = (
         F.when(kind == "POINT", shaped & (level == "b") & ~tokens.contains(","))
-        .when(kind.isin("LINESTRING"), shaped & (level == "b"))
+        .when(kind == "LINESTRING", shaped & (level == "b"))
         .when(kind.isin("POLYGON", "MULTILINESTRING"), shaped & (level == "d"))
         .when(kind == "MULTIPOINT", shaped & ((level == "b") | ((level == "d") & ~tokens.contains("P,"))))
         .when(kind == "MULTIPOLYGON", shaped & (level == "f"))
@@ -93,67 +83,67 @@ def _grammar_ok(kind: Column, body: Column, tokens: Column) -> Column:
     return ((body == "EMPTY") & kind.isin(KINDS)) | grammar_ok
 
 
-def _canonical(kind: Column, body: Column) -> Column:
-    """Rewrite any kind's body as multipolygon-shaped text: parts of rings of
-    vertices, so one nested split builds every kind. Points and lines become
-    one ring per part."""
+def _canonical(kind: Column, tokens: Column) -> Column:
+    """Rewrite any kind's token body as multipolygon-shaped text (parts of
+    rings of vertices). Points and lines become one ring per part."""
     return (
-        F.when(kind.isin("POINT", "LINESTRING"), F.concat(F.lit("(("), body, F.lit("))")))
-        .when(kind == "POLYGON", F.concat(F.lit("("), body, F.lit(")")))
+        F.when(kind.isin("POINT", "LINESTRING"), F.concat(F.lit("(("), tokens, F.lit("))")))
+        .when(kind == "POLYGON", F.concat(F.lit("("), tokens, F.lit(")")))
         .when(kind == "MULTILINESTRING",
-              F.concat(F.lit("("), F.regexp_replace(body, r"\),\(", ")),(("), F.lit(")")))
+              F.concat(F.lit("("), F.regexp_replace(tokens, r"\),\(", ")),(("), F.lit(")")))
         .when(kind == "MULTIPOINT",
-              F.concat(F.lit("((("), F.regexp_replace(F.regexp_replace(body, r"[()]", ""), ",", ")),(("),
+              F.concat(F.lit("((("), F.regexp_replace(F.regexp_replace(tokens, r"[()]", ""), ",", ")),(("),
                        F.lit(")))")))
-        .otherwise(body))
+        .otherwise(tokens))
 
 
-def _parts(kind: Column, body: Column, valid: Column) -> Column:
+def _geometry(text: Column, kind: Column, body: Column, valid: Column, canon: Column, srid: int) -> Column:
     is_empty = (body == "EMPTY") & valid
-    canonical = _canonical(kind, body)
-    parts = F.transform(F.split(_strip(canonical, 3), r"\)\),\(\("),
-                        lambda p: F.transform(F.split(p, r"\),\("), _vertices))
-    empty_parts = F.array().cast("array<array<array<struct<x:double,y:double>>>>")
-    return F.when(is_empty, empty_parts).when(valid, parts)
+    usable = valid & ~is_empty
 
+    def nums(k):
+        return F.regexp_extract_all(body, F.lit(f"({_NUM}) ({_NUM})"), k).cast("array<double>")
 
-def _assemble(text: Column, kind: Column, body: Column, valid: Column, parts: Column, srid: int) -> Column:
-    is_empty = (body == "EMPTY") & valid
+    ring_sizes = F.transform(F.regexp_extract_all(canon, F.lit(r"\(([P,]+)\)"), 1),
+                             lambda r: ((F.length(r) + 1) / 2).cast("int"))
+    part_rings = F.transform(F.split(F.regexp_replace(canon, r"^\(\(\(|\)\)\)$", ""), r"\)\),\(\("),
+                             lambda p: F.size(F.split(p, r"\),\(")))
+    empty_d = F.array().cast("array<double>")
+    empty_i = F.array().cast("array<int>")
     return F.when(text.isNull(), F.lit(None)).otherwise(F.struct(
         F.when(valid, kind).alias("kind"),
         F.lit(srid).alias("srid"),
         valid.alias("valid"),
         F.when(valid, is_empty).alias("empty"),
-        parts.alias("parts"),
+        F.when(is_empty, empty_d).when(usable, nums(1)).alias("xs"),
+        F.when(is_empty, empty_d).when(usable, nums(2)).alias("ys"),
+        F.when(is_empty, empty_i).when(usable, ring_sizes).alias("ring_sizes"),
+        F.when(is_empty, empty_i).when(usable, part_rings).alias("part_rings"),
     ))
 
 
-def parse(text: Column, srid: int = 3005) -> Column:
-    """Parse WKT text into the geometry struct described in the module doc.
+def with_parsed(df: DataFrame, text_col: str, out: str, srid: int = 3005) -> DataFrame:
+    """Add column ``out`` holding the parsed geometry of WKT column ``text_col``.
 
     Keywords are case-insensitive and spacing is free. The SRID is a label:
-    coordinates are never changed. Null text gives a null geometry. For
-    DataFrames prefer ``with_parsed``, which stages the work in projections
-    so no step is computed twice.
-    """
-    norm = normalize(text)
-    kind, body = _kind_of(norm), _body_of(norm)
-    ok = _grammar_ok(kind, body, _tokens(body))
-    return _assemble(text, kind, body, ok, _parts(kind, body, ok), srid)
+    coordinates are never changed. Null text gives a null geometry. The work
+    is staged over projections so no regular expression runs twice per row.
 
-
-def with_parsed(df, text_col: str, out: str, srid: int = 3005):
-    """Add column ``out`` holding the parsed geometry of WKT column ``text_col``."""
+    The result is guarded by ``spark_partition_id()``, which is always true
+    but non-deterministic: Catalyst never pushes a filter through a
+    non-deterministic projection, so predicates on the geometry stay above the
+    parse instead of having the whole parse inlined into each of them.
+    """
     t = F.col(text_col)
     df = df.withColumn("_wkt_norm", normalize(t))
     df = (df.withColumn("_wkt_kind", _kind_of(F.col("_wkt_norm")))
           .withColumn("_wkt_body", _body_of(F.col("_wkt_norm"))))
     df = df.withColumn("_wkt_tok", _tokens(F.col("_wkt_body")))
     df = df.withColumn("_wkt_ok", _grammar_ok(F.col("_wkt_kind"), F.col("_wkt_body"), F.col("_wkt_tok")))
-    df = df.withColumn("_wkt_parts", _parts(F.col("_wkt_kind"), F.col("_wkt_body"), F.col("_wkt_ok")))
-    df = df.withColumn(out, _assemble(t, F.col("_wkt_kind"), F.col("_wkt_body"), F.col("_wkt_ok"),
-                                      F.col("_wkt_parts"), srid))
-    return df.drop("_wkt_norm", "_wkt_kind", "_wkt_body", "_wkt_tok", "_wkt_ok", "_wkt_parts")
+    df = df.withColumn("_wkt_canon", _canonical(F.col("_wkt_kind"), F.col("_wkt_tok")))
+    geometry = _geometry(t, F.col("_wkt_kind"), F.col("_wkt_body"), F.col("_wkt_ok"), F.col("_wkt_canon"), srid)
+    df = df.withColumn(out, F.when(F.spark_partition_id() >= 0, geometry))
+    return df.drop("_wkt_norm", "_wkt_kind", "_wkt_body", "_wkt_tok", "_wkt_ok", "_wkt_canon")
 
 
 def is_usable(geom: Column) -> Column:
@@ -161,35 +151,32 @@ def is_usable(geom: Column) -> Column:
     return geom.isNotNull() & geom["valid"] & ~geom["empty"]
 
 
-def all_vertices(geom: Column) -> Column:
-    """Every vertex of the geometry as one flat array."""
-    return F.flatten(F.flatten(geom["parts"]))
-
-
 def num_parts(geom: Column) -> Column:
-    return F.size(geom["parts"])
+    return F.size(geom["part_rings"])
 
 
 def num_rings(geom: Column) -> Column:
     """Polygon rings including holes; zero for points and lines."""
-    rings = F.aggregate(geom["parts"], F.lit(0), lambda acc, p: acc + F.size(p))
-    return F.when(geom["kind"].isin("POLYGON", "MULTIPOLYGON"), rings).otherwise(F.lit(0))
+    return F.when(geom["kind"].isin("POLYGON", "MULTIPOLYGON"), F.size(geom["ring_sizes"])).otherwise(F.lit(0))
+
+
+def num_holes(geom: Column) -> Column:
+    """Interior rings over all polygons."""
+    return F.when(geom["kind"].isin("POLYGON", "MULTIPOLYGON"),
+                  F.size(geom["ring_sizes"]) - F.size(geom["part_rings"])).otherwise(F.lit(0))
 
 
 def num_points(geom: Column) -> Column:
-    return F.size(all_vertices(geom))
+    return F.size(geom["xs"])
 
 
 def bbox(geom: Column) -> Column:
     """struct<xmin, ymin, xmax, ymax>; null fields for an empty geometry."""
-    vs = all_vertices(geom)
-    xs = F.transform(vs, lambda v: v["x"])
-    ys = F.transform(vs, lambda v: v["y"])
-    return F.struct(F.array_min(xs).alias("xmin"), F.array_min(ys).alias("ymin"),
-                    F.array_max(xs).alias("xmax"), F.array_max(ys).alias("ymax"))
+    return F.struct(F.array_min(geom["xs"]).alias("xmin"), F.array_min(geom["ys"]).alias("ymin"),
+                    F.array_max(geom["xs"]).alias("xmax"), F.array_max(geom["ys"]).alias("ymax"))
 
 
-def with_shape_problem(df, text_col: str, out: str):
+def with_shape_problem(df: DataFrame, text_col: str, out: str) -> DataFrame:
     """Add the first problem that makes a WKT shape unusable, or null when fine.
 
     In order: ``unparsable`` (not WKT), ``too_few_points`` (a polygon ring under
@@ -222,49 +209,44 @@ def with_shape_problem(df, text_col: str, out: str):
                .when(too_few, F.lit("too_few_points"))
                .when(unclosed, F.lit("unclosed_ring"))
                .when(body == "EMPTY", F.lit("empty")))
-    df = df.withColumn(out, problem)
+    df = df.withColumn(out, F.when(F.spark_partition_id() >= 0, problem))
     return df.drop("_wkt_norm", "_wkt_kind", "_wkt_body", "_wkt_tok", "_wkt_ok", "_wkt_rings")
 
 
-def _fmt(v: Column) -> Column:
-    """Shortest round-trip text of a double, as Spark renders it."""
-    return v.cast("string")
-
-
-def to_wkt(geom: Column) -> Column:
-    """Render the geometry struct back to WKT (upper-case keywords).
-
-    Numbers keep full double precision, so parse(to_wkt(g)) == g.
-    """
-    def ring_text(r):
-        return F.concat(F.lit("("), F.array_join(
-            F.transform(r, lambda v: F.concat_ws(" ", _fmt(v["x"]), _fmt(v["y"]))), ","), F.lit(")"))
-
-    def poly_text(p):
-        return F.concat(F.lit("("), F.array_join(F.transform(p, ring_text), ","), F.lit(")"))
-
-    kind = geom["kind"]
-    parts = geom["parts"]
-    first_ring = F.element_at(F.element_at(parts, 1), 1)
-    body = (
-        F.when(kind.isin("POINT", "LINESTRING"), ring_text(first_ring))
-        .when(kind == "POLYGON", poly_text(F.element_at(parts, 1)))
-        .when(kind == "MULTIPOINT", F.concat(F.lit("("), F.array_join(
-            F.transform(parts, lambda p: ring_text(F.element_at(p, 1))), ","), F.lit(")")))
-        .when(kind == "MULTILINESTRING", F.concat(F.lit("("), F.array_join(
-            F.transform(parts, lambda p: ring_text(F.element_at(p, 1))), ","), F.lit(")")))
-        .when(kind == "MULTIPOLYGON", F.concat(F.lit("("), F.array_join(
-            F.transform(parts, poly_text), ","), F.lit(")")))
-    )
-    return (F.when(geom.isNull() | ~geom["valid"], F.lit(None))
-            .when(geom["empty"], F.concat(kind, F.lit(" EMPTY")))
+def _offsets(sizes: Column) -> Column:
+    """0-based start offsets of consecutive runs with the given sizes."""
+    return F.aggregate(sizes, F.array().cast("array<int>"), lambda acc, n: F.concat(acc, F.array(
+        F.when(F.size(acc) == 0, F.lit(0)).otherwise(
+            F.element_at(acc, -1) + F.element_at(sizes, F.size(acc))))))
+
+
+def with_wkt(df: DataFrame, geom: str, out: str) -> DataFrame:
+    """Add WKT text rendered from a parsed geometry (upper-case keywords, full
+    double precision), e.g. after its coordinates were transformed."""
+    g = F.col(geom)
+    df = df.withColumn("_wv", F.transform(F.arrays_zip(g["xs"], g["ys"]), lambda v: F.concat_ws(
+        " ", v.getField("xs").cast("string"), v.getField("ys").cast("string"))))
+    df = df.withColumn("_wro", _offsets(g["ring_sizes"])).withColumn("_wpo", _offsets(g["part_rings"]))
+    rings = F.transform(F.sequence(F.lit(1), F.size(g["ring_sizes"])), lambda i: F.concat(
+        F.lit("("), F.array_join(F.slice(F.col("_wv"), F.element_at(F.col("_wro"), i) + 1,
+                                         F.element_at(g["ring_sizes"], i)), ","), F.lit(")")))
+    df = df.withColumn("_wrt", F.when(F.size(g["ring_sizes"]) > 0, rings).otherwise(
+        F.array().cast("array<string>")))
+    polys = F.transform(F.sequence(F.lit(1), F.size(g["part_rings"])), lambda i: F.concat(
+        F.lit("("), F.array_join(F.slice(F.col("_wrt"), F.element_at(F.col("_wpo"), i) + 1,
+                                         F.element_at(g["part_rings"], i)), ","), F.lit(")")))
+    kind = g["kind"]
+    body = (F.when(kind.isin("POINT", "LINESTRING"), F.element_at(F.col("_wrt"), 1))
+            .when(kind == "MULTIPOLYGON", F.concat(F.lit("("), F.array_join(polys, ","), F.lit(")")))
+            .otherwise(F.concat(F.lit("("), F.array_join(F.col("_wrt"), ","), F.lit(")"))))
+    text = (F.when(g.isNull() | ~g["valid"], F.lit(None))
+            .when(g["empty"], F.concat(kind, F.lit(" EMPTY")))
             .otherwise(F.concat(kind, F.lit(" "), body)))
+    return df.withColumn(out, text).drop("_wv", "_wro", "_wpo", "_wrt")
 
 
-def map_vertices(geom: Column, fn) -> Column:
-    """Apply ``fn(vertex) -> struct<x, y>`` to every vertex, keeping structure."""
-    new_parts = F.transform(geom["parts"], lambda p: F.transform(
-        p, lambda r: F.transform(r, fn)))
-    return F.struct(geom["kind"].alias("kind"), geom["srid"].alias("srid"),
-                    geom["valid"].alias("valid"), geom["empty"].alias("empty"),
-                    new_parts.alias("parts"))
+def with_coordinates(geom: Column, xs: Column, ys: Column) -> Column:
+    """The same geometry with its coordinate arrays replaced."""
+    return F.struct(geom["kind"].alias("kind"), geom["srid"].alias("srid"), geom["valid"].alias("valid"),
+                    geom["empty"].alias("empty"), xs.alias("xs"), ys.alias("ys"),
+                    geom["ring_sizes"].alias("ring_sizes"), geom["part_rings"].alias("part_rings"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoferry.functions import albers, planar, udfs, wkt
+from geoferry.functions import albers, udfs, wkt
 from geoferry.operators import spatial
 from geoferry.operators.sizing import spread
 from geoferry.session import ship_package
@@ -99,10 +99,13 @@ def harvest_shape_lonlat(shapes: DataFrame) -> DataFrame:
 
 def with_lonlat_wkt(df: DataFrame, geom: str = "_g", out: str = "wkt_4326") -> DataFrame:
     """Add WKT of the same shape with every vertex converted to degrees."""
-    df = df.withColumn("_deg", wkt.map_vertices(F.col(geom), lambda v: albers.to_lonlat(v["x"], v["y"])))
-    df = df.withColumn("_deg", wkt.map_vertices(F.col("_deg"), lambda v: F.struct(
-        v["lon"].alias("x"), v["lat"].alias("y"))))
-    return df.withColumn(out, wkt.to_wkt(F.col("_deg"))).drop("_deg")
+    g = F.col(geom)
+    df = df.withColumn("_deg", F.transform(F.arrays_zip(g["xs"], g["ys"]),
+                                           lambda v: albers.to_lonlat(v.getField("xs"), v.getField("ys"))))
+    moved = wkt.with_coordinates(g, F.transform(F.col("_deg"), lambda d: d["lon"]),
+                                 F.transform(F.col("_deg"), lambda d: d["lat"]))
+    df = df.withColumn("_g_deg", moved)
+    return wkt.with_wkt(df, "_g_deg", out).drop("_deg", "_g_deg")
 
 
 def export_shapes_lonlat(shapes: DataFrame) -> DataFrame:
@@ -137,7 +140,7 @@ def load_boundary_layers(regions: DataFrame, districts: DataFrame) -> DataFrame:
         box = wkt.bbox(g)
         return with_geometry(df, geom_col).select(
             F.lit(layer).alias("layer"), F.col(name_col).alias("name"), g["kind"].alias("kind"),
-            wkt.num_parts(g).alias("num_parts"), planar.num_holes(g).alias("num_holes"),
+            wkt.num_parts(g).alias("num_parts"), wkt.num_holes(g).alias("num_holes"),
             udfs.area(udfs.flat(g)).alias("area_m2"), box["xmin"].alias("xmin"), box["ymin"].alias("ymin"),
             box["xmax"].alias("xmax"), box["ymax"].alias("ymax"))
     return summary(regions, "region", "REGION_NAME", "geometry").unionByName(
