@@ -60,14 +60,17 @@ def table_schema(spark: SparkSession, table: str) -> T.StructType:
     return read_table(spark, table).schema
 
 
-def commit(df: DataFrame, table: str) -> str:
+def commit(df: DataFrame, table: str, order_key: int | None = None) -> str:
     """Write ``df`` as a new version of ``table`` and publish it atomically.
 
-    Returns the version name. On failure the old version stays current and the
-    partial folder written by this call is removed.
+    Versions are ordered by ``order_key`` when given (a streaming batch id),
+    else by the time of the write. Returns the version name. On failure the
+    old version stays current and the partial folder written by this call is
+    removed.
     """
     spark = df.sparkSession
-    version = f"v-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:12]}"
+    key = order_key if order_key is not None else int(time.time() * 1000)
+    version = f"v-{key:015d}-{uuid.uuid4().hex[:12]}"
     folder = f"{table}/{version}"
     fs, _ = _fs(spark, table)
     jvm = spark.sparkContext._jvm
