@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from geoferry.functions import text
 from geoferry.operators import fuzzy, names
 from geoferry.operators.sizing import broadcast_if_small
-from geoferry.session import ship_package
+from geoferry.session import fresh_workspace, ship_package
+from geoferry.sources import sinks
 from geoferry.sources.tables import load_table
 
 ATS_COLUMNS = ["AUTHORIZATION_ID", "PROJECT_LOCATION", "PROJECT_NAME", "AUTHORIZATION_TYPE", "FILE_NUMBER",
@@ -94,10 +95,17 @@ def geocode_parcel(unmatched: DataFrame, parcels: DataFrame) -> DataFrame:
     return ids.join(first, "PID", "left").select("AUTHORIZATION_ID", "PROJECT_LOCATION", "parcel_id_9", "PID", "SHAPE")
 
 
-def geocode_all(ats: DataFrame, places: DataFrame, parcels: DataFrame) -> dict[str, DataFrame]:
-    """The three results of the cascade, sharing one remainder."""
+def geocode_all(ats: DataFrame, places: DataFrame, parcels: DataFrame,
+                materialize=None) -> dict[str, DataFrame]:
+    """The three results of the cascade, sharing one remainder.
+
+    ``materialize(name, df) -> df`` may write an intermediate once (the
+    remainder) and return it read back, so fuzzy and parcel matching reuse
+    it instead of recomputing the exact match."""
     exact = geocode_exact(ats, places)
     remainder = geocode_unmatched(ats, exact)
+    if materialize is not None:
+        remainder = materialize("remainder", remainder)
     candidates = fuzzy_name_candidates(remainder, places)
     return {"exact": exact, "remainder": remainder, "candidates": candidates,
             "fuzzy": geocode_fuzzy(candidates, places), "parcel": geocode_parcel(remainder, parcels)}
@@ -188,9 +196,19 @@ def geocode_parcel_job(spark, tables_dir):
     return geocode_all(ats, places, parcels)["parcel"]
 
 
-def geocode_locations_job(spark, tables_dir):
+def geocode_locations_job(spark, tables_dir, out_root: str | None = None):
+    """The whole cascade: the remainder is written once and reused, and the
+    exact, fuzzy and parcel results are written as three tables."""
     ats, places, parcels = _inputs(spark, tables_dir)
-    return geocode_locations(geocode_all(ats, places, parcels))
+    root = out_root or fresh_workspace(spark, "geocode")
+
+    def materialize(name, df):
+        sinks.commit(df, f"{root}/{name}")
+        return sinks.read_table(spark, f"{root}/{name}")
+
+    results = geocode_all(ats, places, parcels, materialize)
+    written = {k: materialize(k, results[k]) for k in ("exact", "fuzzy", "parcel")}
+    return geocode_locations(written)
 
 
 def geocode_match_flags_job(spark, tables_dir):
@@ -201,3 +219,57 @@ def geocode_match_flags_job(spark, tables_dir):
 def geocode_parcel_misses_job(spark, tables_dir):
     ats, places, parcels = _inputs(spark, tables_dir)
     return geocode_parcel_misses(geocode_all(ats, places, parcels)["parcel"], parcels)
+
+
+# --------------------------------------------------------------------------
+# reference SQL (DuckDB) for the queries whose result SQL states exactly
+
+GAZETTEER_FIRST_PER_NAME_SQL = """
+SELECT geographical_name, geographical_name_id, latitude, longitude
+FROM (SELECT *, row_number() OVER (PARTITION BY geographical_name ORDER BY geographical_name_id) AS rn
+      FROM place_names WHERE geographical_name IS NOT NULL)
+WHERE rn = 1
+"""
+
+_FIRST = "(" + GAZETTEER_FIRST_PER_NAME_SQL + ")"
+
+GEOCODE_EXACT_SQL = f"""
+SELECT a.AUTHORIZATION_ID, a.PROJECT_LOCATION, a.PROJECT_NAME, a.AUTHORIZATION_TYPE, a.FILE_NUMBER,
+       a.APPLICATION_STATUS, a.RECEIVED_DATE, a.REGION_NAME, g.latitude, g.longitude, 'exact' AS match_type
+FROM ats_records a JOIN {_FIRST} g ON a.PROJECT_LOCATION = g.geographical_name
+WHERE g.latitude IS NOT NULL
+"""
+
+GEOCODE_UNMATCHED_SQL = f"""
+SELECT a.AUTHORIZATION_ID, a.PROJECT_LOCATION, a.PROJECT_NAME, a.AUTHORIZATION_TYPE, a.FILE_NUMBER,
+       a.APPLICATION_STATUS, a.RECEIVED_DATE, a.REGION_NAME
+FROM ats_records a
+WHERE a.AUTHORIZATION_ID NOT IN (SELECT AUTHORIZATION_ID FROM ({GEOCODE_EXACT_SQL}))
+"""
+
+PARCEL_ID_EXTRACT_SQL = r"""
+SELECT AUTHORIZATION_ID, PROJECT_LOCATION, parcel_text, parcel_id_9,
+       CASE WHEN regexp_full_match(parcel_id_9, '[0-9]{9}') THEN CAST(parcel_id_9 AS BIGINT) END AS PID
+FROM (SELECT *, CASE WHEN length(replace(parcel_text, '-', '')) = 9 THEN replace(parcel_text, '-', '') END AS parcel_id_9
+      FROM (SELECT AUTHORIZATION_ID, PROJECT_LOCATION,
+                   CASE WHEN regexp_matches(PROJECT_LOCATION, 'Private Land - Parcel ID:([^\n]*?)- Legal Description:')
+                        THEN regexp_replace(regexp_extract(PROJECT_LOCATION,
+                             'Private Land - Parcel ID:([^\n]*?)- Legal Description:', 1), '^\s+|\s+$', '', 'g')
+                   END AS parcel_text
+            FROM ats_records))
+"""
+
+PARCEL_FIRST_PER_PID_SQL = """
+SELECT "PID", "SHAPE", "WHEN_UPDATED"
+FROM (SELECT *, row_number() OVER (PARTITION BY "PID" ORDER BY "WHEN_UPDATED", "SHAPE" IS NULL, "SHAPE") AS rn
+      FROM parcels WHERE "PID" IS NOT NULL)
+WHERE rn = 1
+"""
+
+GEOCODE_PARCEL_SQL = f"""
+SELECT e.AUTHORIZATION_ID, e.PROJECT_LOCATION, e.parcel_id_9, e.PID, p."SHAPE"
+FROM (SELECT * FROM ({PARCEL_ID_EXTRACT_SQL})
+      WHERE AUTHORIZATION_ID NOT IN (SELECT AUTHORIZATION_ID FROM ({GEOCODE_EXACT_SQL}))) e
+LEFT JOIN ({PARCEL_FIRST_PER_PID_SQL}) p ON e.PID = p."PID"
+WHERE e.parcel_id_9 IS NOT NULL
+"""

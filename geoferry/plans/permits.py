@@ -391,3 +391,45 @@ def district_feature_summary_job(spark, tables_dir):
 
 def feature_area_quantiles_job(spark, tables_dir):
     return feature_area_quantiles(*_load(spark, tables_dir, "harvest_shapes", "nr_boundaries"))
+
+
+# --------------------------------------------------------------------------
+# reference SQL (DuckDB)
+
+PLACE_NAME_AVERAGES_SQL = """
+SELECT geographical_name, avg(latitude) AS average_lat, avg(longitude) AS average_lon
+FROM place_names GROUP BY geographical_name
+"""
+
+LOCATION_ILIKE_MATCH_SQL = f"""
+SELECT p.authorization_id, p.location, g.geographical_name, g.average_lat, g.average_lon
+FROM permit_records p
+LEFT JOIN ({PLACE_NAME_AVERAGES_SQL}) g ON p.location ILIKE g.geographical_name ESCAPE '\\'
+"""
+
+PERMITS_LOCATED_BY_NAME_SQL = f"""
+SELECT p.authorization_id, p.source_system_acronym, p.location, g.geographical_name,
+       p.ats_region_name AS nr_region, CAST(NULL AS VARCHAR) AS nr_district,
+       g.average_lat AS latitude, g.average_lon AS longitude
+FROM permit_records p
+LEFT JOIN ({PLACE_NAME_AVERAGES_SQL}) g ON p.location ILIKE g.geographical_name ESCAPE '\\'
+WHERE p.hva_skey IS NULL AND p.road_section_guid IS NULL
+"""
+
+DUPLICATE_PERMIT_ROWS_SQL = f"""
+SELECT authorization_id, source_system_acronym, status_date, update_date, location, count(*) AS copies
+FROM permit_records
+GROUP BY {", ".join(PERMIT_COLUMNS)}
+HAVING count(*) >= 2
+"""
+
+PERMIT_ORPHAN_KEYS_SQL = """
+SELECT authorization_id, source_system_acronym, 'hva_skey' AS key_kind, CAST(hva_skey AS VARCHAR) AS key_value
+FROM permit_records p
+WHERE hva_skey IS NOT NULL AND NOT EXISTS (SELECT 1 FROM harvest_shapes h WHERE h."HVA_SKEY" = p.hva_skey)
+UNION ALL
+SELECT authorization_id, source_system_acronym, 'road_section_guid', lower(hex(road_section_guid))
+FROM permit_records p
+WHERE road_section_guid IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM road_sections r WHERE lower(r.road_section_guid) = lower(hex(p.road_section_guid)))
+"""

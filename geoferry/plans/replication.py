@@ -346,3 +346,57 @@ def custom_sql_extract_job(spark, tables_dir):
     return custom_sql_extracts(spark, load_table(spark, tables_dir, "cdc_master_table_list"),
                                FolderSource(tables_dir))
 
+
+
+# --------------------------------------------------------------------------
+# reference SQL (DuckDB)
+
+ACTIVE_TABLES_SQL = """
+SELECT CAST(rank() OVER (ORDER BY replication_order ASC NULLS LAST, source_table_name) AS INTEGER) AS position,
+       application_name, source_schema_name, source_table_name, target_schema_name, target_table_name,
+       truncate_flag, cdc_flag, full_inc_flag, cdc_column, replication_order, customsql_ind, customsql_query
+FROM cdc_master_table_list
+WHERE application_name = 'FTA' AND active_ind = 'Y'
+"""
+
+AUDIT_DAILY_SUMMARY_SQL = """
+SELECT application_name, batch_run_date, status, count(*) AS audit_rows, count(DISTINCT object_name) AS tables
+FROM audit_batch_status GROUP BY 1, 2, 3
+"""
+
+LAST_RUN_STATUS_SQL = """
+WITH a AS (SELECT * FROM audit_batch_status
+           WHERE application_name IS NOT NULL AND object_name IS NOT NULL AND batch_run_date IS NOT NULL),
+last AS (SELECT application_name, object_name, max(batch_run_date) AS last_run_date,
+                count(DISTINCT CASE WHEN status = 'failed' THEN batch_run_date END) AS failed_runs,
+                max(CASE WHEN status = 'success' THEN batch_run_date END) AS last_success_date
+         FROM a GROUP BY 1, 2)
+SELECT l.application_name, l.object_name, l.last_run_date,
+       CASE WHEN bool_or(a.status = 'failed') THEN 'failed' ELSE max(a.status) END AS last_status,
+       l.failed_runs, l.last_success_date
+FROM last l JOIN a ON a.application_name = l.application_name AND a.object_name = l.object_name
+                  AND a.batch_run_date = l.last_run_date
+GROUP BY l.application_name, l.object_name, l.last_run_date, l.failed_runs, l.last_success_date
+"""
+
+UNAUDITED_TABLES_SQL = """
+WITH d AS (SELECT max(batch_run_date) AS day FROM audit_batch_status WHERE application_name = 'FTA')
+SELECT DISTINCT c.application_name, c.source_table_name
+FROM cdc_master_table_list c
+WHERE c.application_name = 'FTA' AND c.active_ind = 'Y'
+  AND NOT EXISTS (SELECT 1 FROM audit_batch_status a, d
+                  WHERE a.application_name = 'FTA' AND a.object_name = c.source_table_name
+                    AND a.batch_run_date = d.day)
+"""
+
+STALE_REPLICAS_SQL = """
+WITH d AS (SELECT max(batch_run_date) AS day FROM audit_batch_status),
+c AS (SELECT DISTINCT application_name, source_table_name FROM cdc_master_table_list WHERE active_ind = 'Y'),
+s AS (SELECT a.application_name, a.object_name, max(a.batch_run_date) AS last_success
+      FROM audit_batch_status a, d WHERE a.status = 'success' AND a.batch_run_date <= d.day GROUP BY 1, 2)
+SELECT c.application_name, c.source_table_name, s.last_success,
+       CAST(d.day - s.last_success AS INTEGER) AS days_since
+FROM c CROSS JOIN d
+LEFT JOIN s ON s.application_name = c.application_name AND s.object_name = c.source_table_name
+WHERE s.last_success IS NULL OR d.day - s.last_success > 7
+"""
