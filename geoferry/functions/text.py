@@ -87,11 +87,16 @@ def jaro_within(a: str, b: str, num: int = 1, den: int = 20) -> bool:
 _JW = T.StructType([T.StructField("distance", T.DoubleType()), T.StructField("within", T.BooleanType())])
 
 
-@pandas_udf(_JW)
-def jaro_udf(a: pd.Series, b: pd.Series) -> pd.DataFrame:
-    """Jaro distance and the exact ``<= 0.05`` test for each pair of strings."""
+def _jaro_batch(a: pd.Series, b: pd.Series) -> pd.DataFrame:
     d, w = [], []
     for x, y in zip(a, b):
         d.append(jaro_distance(x, y))
         w.append(jaro_within(x, y))
     return pd.DataFrame({"distance": d, "within": w})
+
+
+# Jaro distance and the exact ``<= 0.05`` test for each pair of strings. The
+# UDF is declared non-deterministic only so that Catalyst keeps it where it is
+# written: filters on its result must not be pushed below the candidate
+# filters that run before it.
+jaro_udf = pandas_udf(_jaro_batch, _JW).asNondeterministic()

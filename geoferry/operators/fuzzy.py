@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from geoferry.functions.text import jaro_udf
-from geoferry.operators.sizing import broadcast_if_small
 
 MAX_DISTANCE = Fraction(1, 20)
 
@@ -56,8 +55,10 @@ def similar_pairs(left: DataFrame, left_col: str, right: DataFrame, right_col: s
 
     lt = _tokens(l, "_a")
     rt = _tokens(r, "_b")
+    # Token frequencies: one row per distinct (character, occurrence), so the
+    # table is bounded by the alphabet times the longest string; adaptive
+    # execution broadcasts it from its measured size.
     freq = lt.select("_tok").unionByName(rt.select("_tok")).groupBy("_tok").count()
-    freq = broadcast_if_small(freq)
 
     def prefix(tokens: DataFrame, col: str) -> DataFrame:
         ranked = tokens.join(freq, "_tok")
@@ -68,9 +69,21 @@ def similar_pairs(left: DataFrame, left_col: str, right: DataFrame, right_col: s
         return (ranked.withColumn("_rank", F.row_number().over(w))
                 .where(F.col("_rank") <= plen).select(col, "_tok"))
 
-    cand = prefix(lt, "_a").join(prefix(rt, "_b"), "_tok").select("_a", "_b").distinct()
     la, lb = F.length("_a"), F.length("_b")
-    cand = cand.where(F.least(la, lb) * F.lit(den) >= F.greatest(la, lb) * F.lit(num))
+    cand = (prefix(lt, "_a").join(prefix(rt, "_b"), "_tok").select("_a", "_b")
+            .where(F.least(la, lb) * F.lit(den) >= F.greatest(la, lb) * F.lit(num)).distinct())
+    # Exact count filter before the distance kernel: matched characters are
+    # equal characters, so the occurrence-numbered token sets must share at
+    # least ceil(keep * max(|a|, |b|)) tokens.
+    ta = lt.groupBy("_a").agg(F.collect_set("_tok").alias("_ta"))
+    tb = rt.groupBy("_b").agg(F.collect_set("_tok").alias("_tb"))
+    cand = cand.join(ta, "_a").join(tb, "_b")
+    overlap = F.size(F.array_intersect("_ta", "_tb"))
+    cand = cand.where(overlap * F.lit(den) >= F.greatest(la, lb) * F.lit(num)).select("_a", "_b")
+    # The distance kernel is CPU-bound while its input is small in bytes, so
+    # spread the candidates over every core instead of letting adaptive
+    # execution pack them into one partition.
+    cand = cand.repartition(cand.sparkSession.sparkContext.defaultParallelism)
     scored = cand.withColumn("_j", jaro_udf(F.col("_a"), F.col("_b")))
     if max_distance != MAX_DISTANCE:
         raise ValueError("only the 0.05 threshold is compiled into the exact test")

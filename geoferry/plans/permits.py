@@ -27,9 +27,9 @@ from pyspark.sql import functions as F
 
 from geoferry.functions import text, wkt
 from geoferry.operators import names, spatial
-from geoferry.operators.sizing import broadcast_if_small, spread
+from geoferry.operators.sizing import spread
 from geoferry.plans.shapes import (boundary_layer, with_geometry, with_lonlat, with_representative_point)
-from geoferry.session import fresh_workspace, ship_package
+from geoferry.session import fresh_workspace, materialize, ship_package
 from geoferry.sources import sinks
 from geoferry.sources.tables import load_table
 
@@ -88,7 +88,7 @@ def permit_shape_join(permits: DataFrame, harvest: DataFrame) -> DataFrame:
     hs = area_shapes(harvest).select(F.col("HVA_SKEY").alias("_hva"),
                                      F.col("MAP_FEATURE_ID").alias("shape_map_feature_id"),
                                      F.col("FEATURE_AREA").alias("feature_area"))
-    return (permits.join(broadcast_if_small(hs), permits["hva_skey"] == F.col("_hva"), "left")
+    return (permits.join(hs, permits["hva_skey"] == F.col("_hva"), "left")
             .select("authorization_id", "source_system_acronym", "hva_skey", "map_feature_id",
                     "shape_map_feature_id", "feature_area"))
 
@@ -110,8 +110,10 @@ def _merged(permits: DataFrame, harvest: DataFrame, roads: DataFrame) -> DataFra
     rs = road_rows(roads).select("_guid_lower", F.col("road_section_guid").alias("_rguid"), "_road_valid",
                                  F.col("geometry").alias("_road_wkt"))
     p = permits.withColumn("_guid_hex", text.hex_key(F.col("road_section_guid")))
-    p = p.join(broadcast_if_small(hs), p["hva_skey"] == F.col("_hva"), "left")
-    p = p.join(broadcast_if_small(rs), p["_guid_hex"] == F.col("_guid_lower"), "left")
+    # Shape tables are joined by key; adaptive execution broadcasts them when
+    # their measured size is small and otherwise splits skewed permit keys.
+    p = p.join(hs, p["hva_skey"] == F.col("_hva"), "left")
+    p = p.join(rs, p["_guid_hex"] == F.col("_guid_lower"), "left")
     src = (F.when(F.col("_mfid").isNotNull(), F.lit("area"))
            .when(F.col("_road_valid"), F.lit("road")))
     return p.withColumn("_src", src)
@@ -137,7 +139,6 @@ def _with_places(permits: DataFrame, harvest: DataFrame, roads: DataFrame, bound
               .drop("_mkey_area")
               .unionByName(road.withColumn("_mkey", F.col("_mkey_road")).withColumn("_msrc", F.lit("road"))
                            .drop("_mkey_road")))
-    places = broadcast_if_small(places)
     return m.join(places, (m["_mkey"] == places["_mkey"]) & (m["_src"] == places["_msrc"]), "left").drop(
         places["_mkey"])
 
@@ -266,7 +267,8 @@ def _feature_districts(harvest: DataFrame, boundaries: DataFrame) -> DataFrame:
     """(MAP_FEATURE_ID, FEATURE_AREA, boundary_id) for features whose
     representative point lies in a district's interior."""
     df = with_representative_point(with_geometry(spread(harvest), "GEOMETRY").where(wkt.is_usable(F.col("_g"))))
-    pts = df.select("MAP_FEATURE_ID", "FEATURE_AREA", F.col("_rp.x").alias("point_x"), F.col("_rp.y").alias("point_y"))
+    pts = materialize(df.select("MAP_FEATURE_ID", "FEATURE_AREA", F.col("_rp.x").alias("point_x"),
+                                F.col("_rp.y").alias("point_y")))
     hits = spatial.holding_point(pts, ["MAP_FEATURE_ID"], "point_x", "point_y", boundary_layer(boundaries),
                                  "boundary_id", "_bg")
     return pts.select("MAP_FEATURE_ID", "FEATURE_AREA").join(hits, "MAP_FEATURE_ID")

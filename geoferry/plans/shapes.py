@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from geoferry.functions import albers, udfs, wkt
 from geoferry.operators import spatial
 from geoferry.operators.sizing import spread
-from geoferry.session import ship_package
+from geoferry.session import materialize, ship_package
 from geoferry.sources.tables import load_table
 
 SRID = 3005
@@ -174,6 +174,7 @@ def shape_district_containment(shapes: DataFrame, boundaries: DataFrame) -> Data
 def _locate_points(points: DataFrame, keys: list[str], regions: DataFrame | None,
                    boundaries: DataFrame) -> DataFrame:
     """Attach region names and district rows whose interior holds (point_x, point_y)."""
+    points = materialize(points)
     out = points
     if regions is not None:
         rl = region_layer(regions)
@@ -242,7 +243,7 @@ def unassigned_shapes(harvest: DataFrame, roads: DataFrame, boundaries: DataFram
     keys = ["table_name", "row_key"]
     layer = boundary_layer(boundaries)
     contained = spatial.containing(feats, keys, "_g", layer, "boundary_id", "_bg").select(*keys).distinct()
-    loose = feats.join(contained, keys, "left_anti")
+    loose = materialize(feats.join(contained, keys, "left_anti"))
     met = spatial.meeting(loose, keys, "_g", layer, "boundary_id", "_bg")
     touched = met.groupBy(*keys).agg(F.count(F.lit(1)).cast("int").alias("districts_touched"))
     out = loose.select(*keys).join(touched, keys, "left").fillna(0, ["districts_touched"])

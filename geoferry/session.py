@@ -84,3 +84,15 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(root)))
     sc.addPyFile(local)
     _SHIPPED.add(app)
+
+
+def materialize(df):
+    """Cut the lineage of a frame that later steps read more than once.
+
+    Kernel results (points, containment matches) would otherwise be computed
+    again for every consumer. The rows are written by a reliable
+    ``checkpoint()`` into the shared folder named by ``spark.checkpoint.dir``,
+    so a lost executor never forces the kernels to run again.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
