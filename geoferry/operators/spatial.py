@@ -16,11 +16,14 @@ rows, so duplicate input rows and unmatched rows are kept by the caller.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geoferry.functions import udfs, wkt
-from geoferry.operators.sizing import broadcast_if_small
+from geoferry.operators.sizing import MAX_BROADCAST_BYTES, MAX_BROADCAST_ROWS
+from geoferry.session import materialize
 
 # Grid cell edge in layer units (metres for EPSG:3005). Districts span
 # hundreds of kilometres, so each covers a few dozen cells.
@@ -31,30 +34,50 @@ def _cell(v: Column, cell: float) -> Column:
     return F.floor(v / F.lit(cell)).cast("long")
 
 
-def layer_index(layer: DataFrame, key: str, geom: str, cell: float = DEFAULT_CELL) -> DataFrame:
-    """(cx, cy, key, box) for every grid cell a layer polygon's box covers."""
-    box = wkt.bbox(F.col(geom))
-    return (layer.where(wkt.is_usable(F.col(geom)))
-            .select(F.col(key).alias("_lk"), box.alias("_lbox"), F.col(geom)["srid"].alias("_lsrid"))
-            .withColumn("cx", F.explode(F.sequence(_cell(F.col("_lbox.xmin"), cell), _cell(F.col("_lbox.xmax"), cell))))
-            .withColumn("cy", F.explode(F.sequence(_cell(F.col("_lbox.ymin"), cell), _cell(F.col("_lbox.ymax"), cell)))))
+@dataclass
+class PreparedLayer:
+    """A polygon layer ready for spatial joins: the grid-cell index (keys and
+    boxes only) and the flattened shapes by key, each broadcast when the
+    measured layer is small."""
 
+    index: DataFrame
+    shapes: DataFrame
+    cell: float
 
-def _layer_shapes(layer: DataFrame, key: str, geom: str) -> DataFrame:
-    g = F.col(geom)
-    shapes = layer.where(wkt.is_usable(g)).select(F.col(key).alias("_lk"), udfs.flat(g).alias("_lflat"))
-    return broadcast_if_small(shapes, weight=F.size(F.col("_lflat.xs")) * 16 + 64)
 
+def prepare_layer(layer: DataFrame, key: str, geom: str, cell: float = DEFAULT_CELL) -> PreparedLayer:
+    """Parse-derived layer tables, written once and measured once.
 
-def _candidates(features: DataFrame, keys: list[str], anchor_x: Column, anchor_y: Column,
-                inner_box: Column, layer: DataFrame, key: str, geom: str, cell: float,
-                srid: Column | None) -> DataFrame:
-    idx = broadcast_if_small(layer_index(layer, key, geom, cell))
-    f = features.select(*keys, anchor_x.alias("_ax"), anchor_y.alias("_ay"), inner_box.alias("_fbox"),
+    One checkpoint cuts the parse out of every join that uses the layer, and
+    one aggregate sizes both the index and the shapes for the broadcast
+    decision.
+    """
+    g = F.col(geom)
+    base = materialize(layer.where(wkt.is_usable(g)).select(
+        F.col(key).alias("_lk"), udfs.flat(g).alias("_lflat"), wkt.bbox(g).alias("_lbox"),
+        g["srid"].alias("_lsrid")))
+    span = lambda lo, hi: _cell(F.col(f"_lbox.{hi}"), cell) - _cell(F.col(f"_lbox.{lo}"), cell) + 1
+    stats = base.agg(F.count(F.lit(1)).alias("n"), F.sum(F.size("_lflat.xs")).alias("v"),
+                     F.sum(span("xmin", "xmax") * span("ymin", "ymax")).alias("c")).first()
+    small = ((stats["n"] or 0) <= MAX_BROADCAST_ROWS and (stats["c"] or 0) <= MAX_BROADCAST_ROWS
+             and 16 * (stats["v"] or 0) <= MAX_BROADCAST_BYTES)
+    index = (base.select("_lk", "_lbox", "_lsrid")
+             .withColumn("cx", F.explode(F.sequence(_cell(F.col("_lbox.xmin"), cell), _cell(F.col("_lbox.xmax"), cell))))
+             .withColumn("cy", F.explode(F.sequence(_cell(F.col("_lbox.ymin"), cell), _cell(F.col("_lbox.ymax"), cell)))))
+    shapes = base.select("_lk", "_lflat")
+    if small:
+        index, shapes = F.broadcast(index), F.broadcast(shapes)
+    return PreparedLayer(index, shapes, cell)
+
+
+def _candidates(features: DataFrame, anchor_x: Column, anchor_y: Column, inner_box: Column,
+                layer: PreparedLayer, srid: Column | None) -> DataFrame:
+    cell = layer.cell
+    f = features.select(anchor_x.alias("_ax"), anchor_y.alias("_ay"), inner_box.alias("_fbox"),
                         *([srid.alias("_fsrid")] if srid is not None else []), "*")
     f = f.where(F.col("_ax").isNotNull() & F.col("_ay").isNotNull())
     f = f.withColumn("cx", _cell(F.col("_ax"), cell)).withColumn("cy", _cell(F.col("_ay"), cell))
-    j = f.join(idx, ["cx", "cy"])
+    j = f.join(layer.index, ["cx", "cy"])
     cond = ((F.col("_fbox.xmin") >= F.col("_lbox.xmin")) & (F.col("_fbox.xmax") <= F.col("_lbox.xmax"))
             & (F.col("_fbox.ymin") >= F.col("_lbox.ymin")) & (F.col("_fbox.ymax") <= F.col("_lbox.ymax")))
     if srid is not None:
@@ -62,48 +85,45 @@ def _candidates(features: DataFrame, keys: list[str], anchor_x: Column, anchor_y
     return j.where(cond)
 
 
-def containing(features: DataFrame, keys: list[str], geom: str, layer: DataFrame,
-               layer_key: str, layer_geom: str, cell: float = DEFAULT_CELL) -> DataFrame:
+def containing(features: DataFrame, keys: list[str], geom: str, layer: PreparedLayer,
+               layer_key: str) -> DataFrame:
     """(keys..., layer_key) for every layer polygon that contains the whole
     feature shape: no point of the shape outside it, and the interiors meet."""
     g = F.col(geom)
     usable = features.where(wkt.is_usable(g)).select(*keys, udfs.flat(g).alias("_fflat"),
                                                       wkt.bbox(g).alias("_ibox"), g["srid"].alias("_isrid"))
-    first = F.element_at(F.col("_fflat.xs"), 1), F.element_at(F.col("_fflat.ys"), 1)
-    cand = _candidates(usable, [], first[0], first[1], F.col("_ibox"), layer, layer_key, layer_geom,
-                       cell, F.col("_isrid"))
-    cand = cand.join(_layer_shapes(layer, layer_key, layer_geom), "_lk")
+    cand = _candidates(usable, F.element_at(F.col("_fflat.xs"), 1), F.element_at(F.col("_fflat.ys"), 1),
+                       F.col("_ibox"), layer, F.col("_isrid"))
+    cand = cand.join(layer.shapes, "_lk")
     hit = cand.where(udfs.contains_shape(F.col("_lflat"), F.col("_fflat")))
     return hit.select(*keys, F.col("_lk").alias(layer_key))
 
 
-def holding_point(points: DataFrame, keys: list[str], x: str, y: str, layer: DataFrame,
-                  layer_key: str, layer_geom: str, cell: float = DEFAULT_CELL) -> DataFrame:
+def holding_point(points: DataFrame, keys: list[str], x: str, y: str, layer: PreparedLayer,
+                  layer_key: str) -> DataFrame:
     """(keys..., layer_key) for every layer polygon whose interior holds the point."""
     pts = points.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(*keys, x, y)
     box = F.struct(F.col(x).alias("xmin"), F.col(y).alias("ymin"), F.col(x).alias("xmax"), F.col(y).alias("ymax"))
-    cand = _candidates(pts, [], F.col(x), F.col(y), box, layer, layer_key, layer_geom, cell, None)
-    cand = cand.join(_layer_shapes(layer, layer_key, layer_geom), "_lk")
+    cand = _candidates(pts, F.col(x), F.col(y), box, layer, None).join(layer.shapes, "_lk")
     hit = cand.where(udfs.point_in_interior(F.col(x), F.col(y), F.col("_lflat")))
     return hit.select(*keys, F.col("_lk").alias(layer_key))
 
 
-def meeting(features: DataFrame, keys: list[str], geom: str, layer: DataFrame,
-            layer_key: str, layer_geom: str, cell: float = DEFAULT_CELL) -> DataFrame:
+def meeting(features: DataFrame, keys: list[str], geom: str, layer: PreparedLayer, layer_key: str) -> DataFrame:
     """(keys..., layer_key) for every layer polygon whose interior the shape meets.
 
     A shape can meet a polygon anywhere along it, so here the shape's own box
     is exploded to cells too and pairs are de-duplicated before the exact test.
     """
+    cell = layer.cell
     g = F.col(geom)
     usable = features.where(wkt.is_usable(g)).select(*keys, udfs.flat(g).alias("_fflat"), wkt.bbox(g).alias("_ibox"))
-    idx = broadcast_if_small(layer_index(layer, layer_key, layer_geom, cell))
     cells = (usable.select(*keys, "_ibox")
              .withColumn("cx", F.explode(F.sequence(_cell(F.col("_ibox.xmin"), cell), _cell(F.col("_ibox.xmax"), cell))))
              .withColumn("cy", F.explode(F.sequence(_cell(F.col("_ibox.ymin"), cell), _cell(F.col("_ibox.ymax"), cell)))))
     overlap = ((F.col("_ibox.xmin") <= F.col("_lbox.xmax")) & (F.col("_ibox.xmax") >= F.col("_lbox.xmin"))
                & (F.col("_ibox.ymin") <= F.col("_lbox.ymax")) & (F.col("_ibox.ymax") >= F.col("_lbox.ymin")))
-    pairs = cells.join(idx, ["cx", "cy"]).where(overlap).select(*keys, "_lk").distinct()
-    cand = pairs.join(usable.select(*keys, "_fflat"), keys).join(_layer_shapes(layer, layer_key, layer_geom), "_lk")
+    pairs = cells.join(layer.index, ["cx", "cy"]).where(overlap).select(*keys, "_lk").distinct()
+    cand = pairs.join(usable.select(*keys, "_fflat"), keys).join(layer.shapes, "_lk")
     hit = cand.where(udfs.interiors_meet(F.col("_lflat"), F.col("_fflat")))
     return hit.select(*keys, F.col("_lk").alias(layer_key))

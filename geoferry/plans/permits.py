@@ -61,12 +61,12 @@ def road_rows(roads: DataFrame) -> DataFrame:
             .withColumn("_road_valid", F.coalesce(F.col("_g.valid"), F.lit(False))))
 
 
-def _shape_places(shapes: DataFrame, key: str, boundaries: DataFrame) -> DataFrame:
+def _shape_places(shapes: DataFrame, key: str, boundaries: DataFrame, layer) -> DataFrame:
     """Per shape: point in degrees plus each containing boundary (or one null row)."""
     pts = with_representative_point(shapes)
     pts = with_lonlat(pts.select(key, F.col("_rp.x").alias("_px"), F.col("_rp.y").alias("_py"), "_g"),
                       "_px", "_py", "_lon", "_lat")
-    inside = spatial.containing(pts, [key], "_g", boundary_layer(boundaries), "boundary_id", "_bg")
+    inside = spatial.containing(pts, [key], "_g", layer, "boundary_id")
     attrs = F.broadcast(boundaries.select("boundary_id", F.col("nr_region_boundary").alias("_b_region"),
                                           F.col("nr_district_boundary").alias("_b_district")))
     return (pts.select(key, "_lon", "_lat").join(inside, key, "left")
@@ -129,9 +129,10 @@ def permit_geometry_merge(permits: DataFrame, harvest: DataFrame, roads: DataFra
 def _with_places(permits: DataFrame, harvest: DataFrame, roads: DataFrame, boundaries: DataFrame) -> DataFrame:
     """Merged rows with the merged shape's point and containing boundaries."""
     m = _merged(permits, harvest, roads)
-    area = _shape_places(area_shapes(harvest), "MAP_FEATURE_ID", boundaries).withColumnRenamed(
+    layer = boundary_layer(boundaries)
+    area = _shape_places(area_shapes(harvest), "MAP_FEATURE_ID", boundaries, layer).withColumnRenamed(
         "MAP_FEATURE_ID", "_mkey_area")
-    road = _shape_places(road_rows(roads).where(F.col("_road_valid")), "road_section_guid", boundaries) \
+    road = _shape_places(road_rows(roads).where(F.col("_road_valid")), "road_section_guid", boundaries, layer) \
         .withColumnRenamed("road_section_guid", "_mkey_road")
     m = m.withColumn("_mkey", F.when(F.col("_src") == "area", F.col("_mfid").cast("string"))
                      .when(F.col("_src") == "road", F.col("_rguid")))
@@ -270,7 +271,7 @@ def _feature_districts(harvest: DataFrame, boundaries: DataFrame) -> DataFrame:
     pts = materialize(df.select("MAP_FEATURE_ID", "FEATURE_AREA", F.col("_rp.x").alias("point_x"),
                                 F.col("_rp.y").alias("point_y")))
     hits = spatial.holding_point(pts, ["MAP_FEATURE_ID"], "point_x", "point_y", boundary_layer(boundaries),
-                                 "boundary_id", "_bg")
+                                 "boundary_id")
     return pts.select("MAP_FEATURE_ID", "FEATURE_AREA").join(hits, "MAP_FEATURE_ID")
 
 

@@ -231,6 +231,41 @@ def replicate_audited(spark: SparkSession, control: DataFrame, application: str,
     return outcomes
 
 
+def manifest_work_list(spark: SparkSession, manifest_path: str) -> list[dict]:
+    """Tables of a JSON manifest, in list order: ``init.source_schema``,
+    ``init.target_schema`` and ``sor_object[{obj, cdc_column}]``. Source names
+    are upper-cased; target names are kept as written."""
+    m = spark.read.option("multiLine", True).json(manifest_path)
+    rows = m.select(F.col("init.source_schema").alias("s"), F.col("init.target_schema").alias("t"),
+                    F.posexplode("sor_object").alias("pos", "o")).orderBy("pos").collect()
+    return [{"application_name": None, "source_schema_name": r["s"], "source_table_name": r["o"]["obj"].upper(),
+             "target_schema_name": r["t"], "target_table": r["o"]["obj"], "customsql_ind": None}
+            for r in rows]
+
+
+def replicate_from_manifest(spark: SparkSession, manifest_path: str, source, target) -> DataFrame:
+    """Copy each manifest table in list order, one after another; a failed
+    table does not stop the rest. The target keeps the name as written."""
+    outcomes = []
+    for row in manifest_work_list(spark, manifest_path):
+        out = _load_one(spark, dict(row, source_table_name=row["source_table_name"]),
+                        source, _NamedTarget(target, row["target_table"]), False)
+        out["target_table"] = f"{row['target_schema_name']}.{row['target_table']}"
+        outcomes.append(out)
+    return spark.createDataFrame(outcomes, OUTCOME_SCHEMA)
+
+
+@dataclass
+class _NamedTarget:
+    """A target whose table name is fixed, whatever the source table is called."""
+
+    inner: FolderTarget
+    table: str
+
+    def path(self, schema: str, _table: str) -> str:
+        return self.inner.path(schema, self.table)
+
+
 # --------------------------------------------------------------------------
 # audit reports
 

@@ -151,20 +151,21 @@ def load_boundary_layers(regions: DataFrame, districts: DataFrame) -> DataFrame:
 # spatial joins
 
 
-def boundary_layer(boundaries: DataFrame) -> DataFrame:
-    return with_geometry(boundaries, "geom", "_bg")
+def boundary_layer(boundaries: DataFrame) -> spatial.PreparedLayer:
+    """The district boundaries prepared for spatial joins, keyed by boundary_id."""
+    return spatial.prepare_layer(with_geometry(boundaries, "geom", "_bg"), "boundary_id", "_bg")
 
 
-def region_layer(regions: DataFrame) -> DataFrame:
-    return with_geometry(regions, "geometry", "_bg")
+def region_layer(regions: DataFrame) -> spatial.PreparedLayer:
+    """The region layer prepared for spatial joins, keyed by region_id."""
+    return spatial.prepare_layer(with_geometry(regions, "geometry", "_bg"), "region_id", "_bg")
 
 
 def shape_district_containment(shapes: DataFrame, boundaries: DataFrame) -> DataFrame:
     """Each parsable harvest shape with every district boundary containing it
     wholly; one row with null boundary columns when none does."""
     feats = with_geometry(shapes, "GEOMETRY").where(F.col("_g.valid"))
-    layer = boundary_layer(boundaries)
-    hits = spatial.containing(feats, ["MAP_FEATURE_ID"], "_g", layer, "boundary_id", "_bg")
+    hits = spatial.containing(feats, ["MAP_FEATURE_ID"], "_g", boundary_layer(boundaries), "boundary_id")
     attrs = F.broadcast(boundaries.select("boundary_id", "nr_region_boundary", "nr_district_boundary"))
     return (feats.select("MAP_FEATURE_ID").join(hits, "MAP_FEATURE_ID", "left")
             .join(attrs, "boundary_id", "left")
@@ -177,12 +178,10 @@ def _locate_points(points: DataFrame, keys: list[str], regions: DataFrame | None
     points = materialize(points)
     out = points
     if regions is not None:
-        rl = region_layer(regions)
-        rh = spatial.holding_point(points, keys, "point_x", "point_y", rl, "region_id", "_bg")
+        rh = spatial.holding_point(points, keys, "point_x", "point_y", region_layer(regions), "region_id")
         rn = F.broadcast(regions.select("region_id", F.col("REGION_NAME").alias("NR_REGION")))
         out = out.join(rh.join(rn, "region_id").drop("region_id"), keys, "left")
-    bl = boundary_layer(boundaries)
-    bh = spatial.holding_point(points, keys, "point_x", "point_y", bl, "boundary_id", "_bg")
+    bh = spatial.holding_point(points, keys, "point_x", "point_y", boundary_layer(boundaries), "boundary_id")
     bn = F.broadcast(boundaries.select("boundary_id", "nr_region_boundary", "nr_district_boundary"))
     return out.join(bh.join(bn, "boundary_id"), keys, "left")
 
@@ -219,9 +218,8 @@ def locate_road_sections(roads: DataFrame, boundaries: DataFrame) -> DataFrame:
 
 def district_region_consistency(boundaries: DataFrame, regions: DataFrame) -> DataFrame:
     """Each district against the regions containing it and the region it names."""
-    feats = boundary_layer(boundaries).withColumnRenamed("_bg", "_g")
-    rl = region_layer(regions)
-    hits = spatial.containing(feats, ["boundary_id"], "_g", rl, "region_id", "_bg")
+    feats = with_geometry(boundaries, "geom", "_g")
+    hits = spatial.containing(feats, ["boundary_id"], "_g", region_layer(regions), "region_id")
     names = F.broadcast(regions.select("region_id", "REGION_NAME"))
     hits = hits.join(names, "region_id")
     per = boundaries.select("boundary_id", "nr_district_boundary", "nr_region_boundary").join(
@@ -242,9 +240,9 @@ def unassigned_shapes(harvest: DataFrame, roads: DataFrame, boundaries: DataFram
     feats = h.unionByName(r).where(wkt.is_usable(F.col("_g")))
     keys = ["table_name", "row_key"]
     layer = boundary_layer(boundaries)
-    contained = spatial.containing(feats, keys, "_g", layer, "boundary_id", "_bg").select(*keys).distinct()
+    contained = spatial.containing(feats, keys, "_g", layer, "boundary_id").select(*keys).distinct()
     loose = materialize(feats.join(contained, keys, "left_anti"))
-    met = spatial.meeting(loose, keys, "_g", layer, "boundary_id", "_bg")
+    met = spatial.meeting(loose, keys, "_g", layer, "boundary_id")
     touched = met.groupBy(*keys).agg(F.count(F.lit(1)).cast("int").alias("districts_touched"))
     out = loose.select(*keys).join(touched, keys, "left").fillna(0, ["districts_touched"])
     return out.withColumn("reason", F.when(F.col("districts_touched") > 0, F.lit("crosses_border"))

@@ -127,3 +127,20 @@ def test_control_rows_check(spark):
     got = sorted((r["source_table_name"], r["issue"]) for r in rp.control_rows_check(control).collect())
     assert got == [("t1", "inactive_near_miss"), ("t2", "custom_sql_missing"), ("t2", "target_name_ignored"),
                    ("t3", "custom_sql_ignored"), ("t3", "duplicate_active"), ("t3", "duplicate_active")]
+
+
+def test_replicate_from_manifest(spark, workdir):
+    src = f"{workdir}/source"
+    tables = data_dir("sf0.001")
+    for name in ("region", "nation"):
+        spark.read.parquet(f"{tables}/{name}.parquet").write.parquet(f"{src}/{name.upper()}.parquet")
+    manifest = f"{workdir}/manifest.json"
+    with open(manifest, "w") as fh:
+        fh.write('{"init": {"source_schema": "S", "target_schema": "t"}, "sor_object": ['
+                 '{"obj": "region", "cdc_column": "x"}, {"obj": "missing", "cdc_column": null},'
+                 '{"obj": "nation", "cdc_column": "y"}]}')
+    out = rp.replicate_from_manifest(spark, manifest, rp.FolderSource(src), rp.FolderTarget(f"{workdir}/tgt"))
+    got = [(r["source_table_name"], r["target_table"], r["status"], r["rows_loaded"]) for r in out.collect()]
+    assert got == [("REGION", "t.region", "success", 5), ("MISSING", "t.missing", "failed", None),
+                   ("NATION", "t.nation", "success", 25)]
+    assert sinks.read_table(spark, f"{workdir}/tgt/t/region").count() == 5
