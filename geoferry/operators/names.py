@@ -9,12 +9,13 @@ Spark cannot plan a pattern join as anything but a nested loop, so the names
 are split by shape and each group gets an equi-join key:
 
 * plain names (no unescaped wildcard) join on the lower-cased literal text;
-* names whose first unit is literal join on the location's lower-cased first
-  character, then filter with the pattern;
-* names starting with a wildcard but ending in a literal join on the last
-  character;
-* the rest (wildcards at both ends) carry no anchor; they are joined by a
-  broadcast nested loop, which is only allowed when their count is proven
+* names with ``_`` but no ``%`` match texts of exactly their length, so they
+  join on (length, first character), or (length, last character) when the
+  first is a wildcard, or length alone when both ends are wildcards;
+* names with ``%`` join on the first character when it is literal, else on
+  the last character;
+* names with ``%`` and wildcards at both ends carry no anchor; they are joined
+  by a broadcast nested loop, which is only allowed when their count is proven
   small.
 
 All matching runs on the distinct location texts, never on repeated rows.
@@ -64,7 +65,9 @@ def pattern_parts(name: Column) -> dict[str, Column]:
     first_char = F.when(F.substring(marked, 1, 1) == _ESC, F.substring(marked, 2, 1)).otherwise(F.substring(marked, 1, 1))
     last_literal = ~marked.rlike("(^|[^" + _ESC + "])[%_]$")
     last_char = F.substring(marked, -1, 1)
-    return {"wild": wild, "literal": literal, "pattern": spark_pattern,
+    open_ = marked.rlike("(^|[^" + _ESC + "])%")
+    units = F.length(F.regexp_replace(F.regexp_replace(marked, "(?<!" + _ESC + ")%", ""), _ESC, ""))
+    return {"wild": wild, "literal": literal, "pattern": spark_pattern, "open": open_, "units": units,
             "first_literal": first_literal, "first_char": F.lower(first_char),
             "last_literal": last_literal, "last_char": F.lower(last_char)}
 
@@ -86,19 +89,29 @@ def ilike_matches(texts: DataFrame, text_col: str, names: DataFrame, name_col: s
     plain = n.where(~F.col("_p_wild")).withColumn("_tl", F.lower(F.col("_p_literal")))
     plain_hits = t.join(broadcast_if_small(plain.select("_tl", *payload)), "_tl")
 
-    wild = n.where(F.col("_p_wild"))
+    wild = n.where(F.col("_p_wild")).withColumn("_p_pattern_l", F.lower(F.col("_p_pattern")))
     like = F.expr("_tl LIKE _p_pattern_l")
-    wild = wild.withColumn("_p_pattern_l", F.lower(F.col("_p_pattern")))
-    front = wild.where(F.col("_p_first_literal")).withColumn("_k", F.col("_p_first_char"))
-    front_hits = (t.withColumn("_k", F.substring(F.col("_tl"), 1, 1))
-                  .join(broadcast_if_small(front.select("_k", "_p_pattern_l", *payload)), "_k").where(like))
-    back = wild.where(~F.col("_p_first_literal") & F.col("_p_last_literal")).withColumn("_k", F.col("_p_last_char"))
-    back_hits = (t.withColumn("_k", F.substring(F.col("_tl"), -1, 1))
-                 .join(broadcast_if_small(back.select("_k", "_p_pattern_l", *payload)), "_k").where(like))
-    loose = wild.where(~F.col("_p_first_literal") & ~F.col("_p_last_literal")).select("_p_pattern_l", *payload)
+    anchor = (F.when(F.col("_p_first_literal"), F.concat(F.lit("f"), F.col("_p_first_char")))
+              .when(F.col("_p_last_literal"), F.concat(F.lit("l"), F.col("_p_last_char")))
+              .otherwise(F.lit("-")))
+    wild = wild.withColumn("_k", anchor)
+    # Texts offer every anchor they could meet: first character, last
+    # character, or none.
+    keyed = t.withColumn("_len", F.length("_tl")).withColumn("_k", F.explode(F.array(
+        F.concat(F.lit("f"), F.substring(F.col("_tl"), 1, 1)), F.concat(F.lit("l"), F.substring(F.col("_tl"), -1, 1)),
+        F.lit("-"))))
+
+    fixed = wild.where(~F.col("_p_open")).select(F.col("_p_units").alias("_len"), "_k", "_p_pattern_l", *payload)
+    fixed_hits = keyed.join(broadcast_if_small(fixed), ["_len", "_k"]).where(like)
+
+    opened = wild.where(F.col("_p_open"))
+    anchored = opened.where(F.col("_k") != "-").select("_k", "_p_units", "_p_pattern_l", *payload)
+    open_hits = (keyed.join(broadcast_if_small(anchored), "_k")
+                 .where((F.col("_len") >= F.col("_p_units")) & like))
+    loose = opened.where(F.col("_k") == "-").select("_p_pattern_l", *payload)
     if not fits_in_broadcast(loose, max_rows=MAX_UNANCHORED_PATTERNS):
         raise ValueError("too many names start and end with a wildcard to match them safely")
     loose_hits = t.join(F.broadcast(loose), like)
     cols = [text_col, *payload]
-    return (plain_hits.select(*cols).unionByName(front_hits.select(*cols))
-            .unionByName(back_hits.select(*cols)).unionByName(loose_hits.select(*cols)))
+    return (plain_hits.select(*cols).unionByName(fixed_hits.select(*cols))
+            .unionByName(open_hits.select(*cols)).unionByName(loose_hits.select(*cols)))

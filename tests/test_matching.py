@@ -46,17 +46,18 @@ def test_fuzzy_join_odd_strings(spark):
 def test_pattern_matches(spark):
     places = spark.createDataFrame([
         ("Hope", 1.0, 2.0), ("HOPE", 3.0, 4.0), ("Astir_Canyon", 5.0, 6.0), ("Lorith\\Canyon", 7.0, 8.0),
-        ("50%_Lake", 9.0, 10.0), ("%Bay", 11.0, 12.0), ("_x_", 13.0, 14.0), ("a\\%b", 15.0, 16.0)],
+        ("50%_Lake", 9.0, 10.0), ("%Bay", 11.0, 12.0), ("_x_", 13.0, 14.0), ("a\\%b", 15.0, 16.0),
+        ("%%ab%%", 17.0, 18.0)],
         "geographical_name string, latitude double, longitude double")
     texts = spark.createDataFrame([(t,) for t in [
         "hope", "near Hope", "astir canyon", "astirXcanyon", "lorithcanyon", "Lorith\\Canyon", "50 big Lake",
-        "50%ZLake", "sunny bay", "axa", "xx", "a%b", "aXb", None]], "location string")
+        "50%ZLake", "sunny bay", "axa", "xx", "a%b", "aXb", "ab", None]], "location string")
     got = {(r["location"], r["geographical_name"]) for r in
            names.ilike_matches(texts, "location", names.place_name_averages(places), "geographical_name").collect()}
     assert got == {("hope", "Hope"), ("hope", "HOPE"), ("astir canyon", "Astir_Canyon"),
                    ("astirXcanyon", "Astir_Canyon"), ("lorithcanyon", "Lorith\\Canyon"),
                    ("50%ZLake", "50%_Lake"), ("50 big Lake", "50%_Lake"), ("sunny bay", "%Bay"),
-                   ("axa", "_x_"), ("aXb", "_x_"), ("a%b", "a\\%b")}
+                   ("axa", "_x_"), ("aXb", "_x_"), ("a%b", "a\\%b"), ("ab", "%%ab%%")}
 
 
 def test_parcel_ids(spark):
