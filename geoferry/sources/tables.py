@@ -1,10 +1,35 @@
-"""Reading the landed tables by name."""
+"""Reading landed tables, JSON record files and boundary layers."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from geoferry.functions import wkt
 
 
 def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One landed table: ``<tables_dir>/<name>.parquet`` (a file or a folder)."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+
+
+def json_records(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """JSON record files (one array or object per file, pretty-printed or
+    not). Give a schema in production: inference reads the data twice."""
+    reader = spark.read.option("multiLine", True)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.json(path)
+
+
+def layer(spark: SparkSession, path: str, columns: dict[str, str], geometry: str, srid: int = 3005,
+          fmt: str = "parquet") -> DataFrame:
+    """A landed boundary, gazetteer or parcel layer: the wanted attribute
+    columns renamed (``{source: target}``) plus the parsed geometry in ``_g``."""
+    reader = spark.read.format(fmt)
+    if fmt == "json":
+        reader = reader.option("multiLine", True)
+    df = reader.load(path)
+    df = df.select(*[F.col(c).alias(t) for c, t in columns.items()], F.col(geometry).alias("_wkt"))
+    return wkt.with_parsed(df, "_wkt", "_g", srid)

@@ -34,8 +34,9 @@ ATS_SCHEMA = T.StructType([
 
 
 def landing_stream(spark: SparkSession, path: str, schema: T.StructType, base_path: str | None = None,
-                   files_per_batch: int = 1) -> DataFrame:
-    """A stream of the Parquet files arriving at ``path`` (a folder or glob)."""
+                   files_per_batch: int = 32) -> DataFrame:
+    """A stream of the Parquet files arriving at ``path`` (a folder or glob),
+    taken in arrival order, up to ``files_per_batch`` files per micro-batch."""
     r = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     if base_path:
         r = r.option("basePath", base_path)

@@ -144,3 +144,17 @@ def test_replicate_from_manifest(spark, workdir):
     assert got == [("REGION", "t.region", "success", 5), ("MISSING", "t.missing", "failed", None),
                    ("NATION", "t.nation", "success", 25)]
     assert sinks.read_table(spark, f"{workdir}/tgt/t/region").count() == 5
+
+
+def test_layer_and_json_sources(spark, workdir):
+    from geoferry.sources.tables import json_records, layer
+    tables = data_dir("sf0.01")
+    regions = layer(spark, f"{tables}/nr_regions.parquet", {"REGION_NAME": "NR_REGION"}, "geometry")
+    assert regions.columns == ["NR_REGION", "_wkt", "_g"]
+    assert regions.where("_g.valid").count() == regions.count() == 8
+    path = f"{workdir}/records.json"
+    with open(path, "w") as fh:
+        # invented records for the test
+        fh.write('[{"AUTHORIZATION_ID": 1, "PROJECT_LOCATION": "Hope"},\n {"AUTHORIZATION_ID": 2}]')
+    recs = json_records(spark, path)
+    assert sorted(r["AUTHORIZATION_ID"] for r in recs.collect()) == [1, 2]
