@@ -174,9 +174,18 @@ def locate_features_job(spark, tables_dir, out_root: str | None = None):
 
 
 def feature_exports_latest_job(spark, tables_dir, current_table: str | None = None):
+    """Upsert the exports into the current feature table one batch at a time,
+    a batch being one year of exports, in arrival order."""
     parsed, _ = parse_fta_exports(load_table(spark, tables_dir, "fta_exports"))
+    parsed = parsed.withColumn("_batch", F.year("exported_at"))
     table = current_table or f"{fresh_workspace(spark, 'features-current')}/current"
-    return merge_exports(spark, table, parsed).select(*LATEST_COLUMNS)
+    batches = [r["_batch"] for r in parsed.select("_batch").distinct().orderBy("_batch").collect()]
+    current = None
+    for b in batches:
+        current = merge_exports(spark, table, parsed.where(F.col("_batch").eqNullSafe(b)))
+    if current is None:
+        current = merge_exports(spark, table, parsed)
+    return current.select(*LATEST_COLUMNS)
 
 
 def replicate_geometry_job(spark, tables_dir, target_root: str | None = None):

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from geoferry.functions import albers, udfs, wkt
 from geoferry.operators import spatial
 from geoferry.operators.sizing import spread
-from geoferry.session import materialize, ship_package
+from geoferry.session import fresh_workspace, materialize, ship_package
+from geoferry.sources import sinks
 from geoferry.sources.tables import load_table
 
 SRID = 3005
@@ -262,8 +263,12 @@ def ingest_wkt_features_job(spark, tables_dir):
     return ingest_wkt_features(_t(spark, tables_dir, "harvest_shapes"))
 
 
-def shape_parse_check_job(spark, tables_dir):
-    return shape_parse_check(_t(spark, tables_dir, "harvest_shapes"), _t(spark, tables_dir, "road_sections"))
+def shape_parse_check_job(spark, tables_dir, quarantine_table: str | None = None):
+    """Write the shape quarantine report as a table and return its rows."""
+    report = shape_parse_check(_t(spark, tables_dir, "harvest_shapes"), _t(spark, tables_dir, "road_sections"))
+    table = quarantine_table or f"{fresh_workspace(spark, 'shape-quarantine')}/shape_quarantine"
+    sinks.commit(report, table)
+    return sinks.read_table(spark, table)
 
 
 def feature_centroids_job(spark, tables_dir):
