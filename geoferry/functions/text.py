@@ -11,7 +11,8 @@ from pyspark.sql.functions import pandas_udf
 # Parcel references in free text read "Private Land - Parcel ID: <id> - Legal Description: ...".
 PARCEL_PREFIX = "Private Land - Parcel ID:"
 PARCEL_SUFFIX = "- Legal Description:"
-_PARCEL_RE = "Private Land - Parcel ID:([^\\n]*?)- Legal Description:"
+# The shortest text between prefix and suffix, within one line.
+_PARCEL_RE = PARCEL_PREFIX + "([^\\n]*?)" + PARCEL_SUFFIX
 
 
 def hex_key(binary: Column) -> Column:

@@ -220,10 +220,15 @@ def audit_append(spark: SparkSession, audit_table: str, outcomes: DataFrame, app
     return sinks.read_table(spark, audit_table)
 
 
-def replicate_audited(spark: SparkSession, control: DataFrame, application: str, run_date: dt.date,
+def replicate_audited(spark: SparkSession, control: DataFrame, application: str, run_date: dt.date | None,
                       source, target, audit_table: str, parallelism: int = 4) -> DataFrame:
     """The default entry point: reset the day's audit rows, load every active
-    table (stored query when its indicator is exactly 'Y'), then audit."""
+    table (stored query when its indicator is exactly 'Y'), then audit.
+
+    Without a run date, the session's ``current_date()`` is read once, so the
+    reset and every audit row of the run carry the same day."""
+    if run_date is None:
+        run_date = spark.range(1).select(F.current_date()).first()[0]
     work = work_list(control, application)
     audit_rerun_reset(spark, audit_table, application, run_date)
     outcomes = replicate(spark, work, source, target, True, parallelism)

@@ -1,6 +1,5 @@
 """WKT parsing, representative points, containment and the projection."""
 
-import math
 
 import pytest
 from pyspark.sql import functions as F

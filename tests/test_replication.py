@@ -5,7 +5,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from geoferry.plans import replication as rp
@@ -158,3 +157,14 @@ def test_layer_and_json_sources(spark, workdir):
         fh.write('[{"AUTHORIZATION_ID": 1, "PROJECT_LOCATION": "Hope"},\n {"AUTHORIZATION_ID": 2}]')
     recs = json_records(spark, path)
     assert sorted(r["AUTHORIZATION_ID"] for r in recs.collect()) == [1, 2]
+
+
+def test_run_date_defaults_to_one_current_date(spark, workdir):
+    control = _control(spark, [dict(application_name="A", source_schema_name="S", source_table_name="region",
+                                    target_schema_name="t", replication_order=1, active_ind="Y")])
+    audit = f"{workdir}/audit"
+    sinks.commit(spark.createDataFrame([], rp.AUDIT_SCHEMA), audit)
+    rp.replicate_audited(spark, control, "A", None, rp.FolderSource(data_dir("sf0.001")),
+                         rp.FolderTarget(f"{workdir}/tgt"), audit)
+    days = {r["batch_run_date"] for r in sinks.read_table(spark, audit).collect()}
+    assert days == {dt.date.today()} or len(days) == 1
