@@ -61,15 +61,15 @@ def road_rows(roads: DataFrame) -> DataFrame:
             .withColumn("_road_valid", F.coalesce(F.col("_g.valid"), F.lit(False))))
 
 
-def _shape_places(shapes: DataFrame, key: str, boundaries: DataFrame, layer) -> DataFrame:
+def _shape_places(shapes: DataFrame, keys: list[str], boundaries: DataFrame, layer) -> DataFrame:
     """Per shape: point in degrees plus each containing boundary (or one null row)."""
     pts = with_representative_point(shapes)
-    pts = with_lonlat(pts.select(key, F.col("_rp.x").alias("_px"), F.col("_rp.y").alias("_py"), "_g"),
+    pts = with_lonlat(pts.select(*keys, F.col("_rp.x").alias("_px"), F.col("_rp.y").alias("_py"), "_g"),
                       "_px", "_py", "_lon", "_lat")
-    inside = spatial.containing(pts, [key], "_g", layer, "boundary_id")
+    inside = spatial.containing(pts, keys, "_g", layer, "boundary_id")
     attrs = F.broadcast(boundaries.select("boundary_id", F.col("nr_region_boundary").alias("_b_region"),
                                           F.col("nr_district_boundary").alias("_b_district")))
-    return (pts.select(key, "_lon", "_lat").join(inside, key, "left")
+    return (pts.select(*keys, "_lon", "_lat").join(inside, keys, "left")
             .join(attrs, "boundary_id", "left"))
 
 
@@ -127,19 +127,18 @@ def permit_geometry_merge(permits: DataFrame, harvest: DataFrame, roads: DataFra
 
 
 def _with_places(permits: DataFrame, harvest: DataFrame, roads: DataFrame, boundaries: DataFrame) -> DataFrame:
-    """Merged rows with the merged shape's point and containing boundaries."""
+    """Merged rows with the merged shape's point and containing boundaries.
+
+    Area and road shapes go through one per-shape pipeline, keyed by their
+    source and id, so each kernel stage runs once for both."""
     m = _merged(permits, harvest, roads)
-    layer = boundary_layer(boundaries)
-    area = _shape_places(area_shapes(harvest), "MAP_FEATURE_ID", boundaries, layer).withColumnRenamed(
-        "MAP_FEATURE_ID", "_mkey_area")
-    road = _shape_places(road_rows(roads).where(F.col("_road_valid")), "road_section_guid", boundaries, layer) \
-        .withColumnRenamed("road_section_guid", "_mkey_road")
+    shapes = (area_shapes(harvest).select(F.lit("area").alias("_msrc"),
+                                          F.col("MAP_FEATURE_ID").cast("string").alias("_mkey"), "_g")
+              .unionByName(road_rows(roads).where(F.col("_road_valid")).select(
+                  F.lit("road").alias("_msrc"), F.col("road_section_guid").alias("_mkey"), "_g")))
+    places = _shape_places(shapes, ["_msrc", "_mkey"], boundaries, boundary_layer(boundaries))
     m = m.withColumn("_mkey", F.when(F.col("_src") == "area", F.col("_mfid").cast("string"))
                      .when(F.col("_src") == "road", F.col("_rguid")))
-    places = (area.withColumn("_mkey", F.col("_mkey_area").cast("string")).withColumn("_msrc", F.lit("area"))
-              .drop("_mkey_area")
-              .unionByName(road.withColumn("_mkey", F.col("_mkey_road")).withColumn("_msrc", F.lit("road"))
-                           .drop("_mkey_road")))
     return m.join(places, (m["_mkey"] == places["_mkey"]) & (m["_src"] == places["_msrc"]), "left").drop(
         places["_mkey"])
 
