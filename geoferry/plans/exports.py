@@ -175,10 +175,17 @@ def locate_features_job(spark, tables_dir, out_root: str | None = None):
 
 def feature_exports_latest_job(spark, tables_dir, current_table: str | None = None):
     """Upsert the exports into the current feature table one batch at a time,
-    a batch being one year of exports, in arrival order."""
+    a batch being one year of exports, in arrival order.
+
+    The exports are parsed once and staged partitioned by batch, so each merge
+    reads only its own partition instead of parsing every export again.
+    """
     parsed, _ = parse_fta_exports(load_table(spark, tables_dir, "fta_exports"))
-    parsed = parsed.withColumn("_batch", F.year("exported_at"))
-    table = current_table or f"{fresh_workspace(spark, 'features-current')}/current"
+    workspace = fresh_workspace(spark, "features-current")
+    staged = f"{workspace}/staged"
+    parsed.withColumn("_batch", F.year("exported_at")).write.partitionBy("_batch").parquet(staged)
+    parsed = spark.read.parquet(staged)
+    table = current_table or f"{workspace}/current"
     batches = [r["_batch"] for r in parsed.select("_batch").distinct().orderBy("_batch").collect()]
     current = None
     for b in batches:

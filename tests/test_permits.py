@@ -120,3 +120,27 @@ def test_export_merge_is_order_independent(spark):
         from geoferry.sources import sinks
         results.append(sorted((r["MAP_FEATURE_ID"], r["record_no"]) for r in sinks.read_table(spark, table).collect()))
     assert results[0] == results[1] == [(7, 3), (8, 6)]
+
+
+def test_batched_export_merge_equals_brute_force(spark):
+    """The yearly-batch upsert over the whole export table keeps, per feature,
+    the record a plain sort of all its parsed records puts last."""
+    import os
+    import tempfile
+
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    got = sorted(tuple(r) for r in exports.feature_exports_latest_job(
+        spark, tables, tempfile.mkdtemp(prefix="geoferry-latest-") + "/current").collect())
+    parsed, _ = exports.parse_fta_exports(spark.read.parquet(os.path.join(tables, "fta_exports.parquet")))
+    oldest = dt.datetime.min
+    best = {}
+    for r in parsed.collect():
+        if r["MAP_FEATURE_ID"] is None:
+            continue
+        key = (r["UPDATE_TIMESTAMP"] is not None, r["UPDATE_TIMESTAMP"] or oldest, r["exported_at"] or oldest,
+               r["record_no"])
+        if r["MAP_FEATURE_ID"] not in best or key > best[r["MAP_FEATURE_ID"]][0]:
+            best[r["MAP_FEATURE_ID"]] = (key, tuple(r[c] for c in exports.LATEST_COLUMNS))
+    want = sorted(v[1] for v in best.values())
+    assert len(got) == len(want) > 0
+    assert got == want
