@@ -122,13 +122,14 @@ def test_export_merge_is_order_independent(spark):
     assert results[0] == results[1] == [(7, 3), (8, 6)]
 
 
-def test_batched_export_merge_equals_brute_force(spark):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_batched_export_merge_equals_brute_force(spark, scale):
     """The yearly-batch upsert over the whole export table keeps, per feature,
     the record a plain sort of all its parsed records puts last."""
     import os
     import tempfile
 
-    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     got = sorted(tuple(r) for r in exports.feature_exports_latest_job(
         spark, tables, tempfile.mkdtemp(prefix="geoferry-latest-") + "/current").collect())
     parsed, _ = exports.parse_fta_exports(spark.read.parquet(os.path.join(tables, "fta_exports.parquet")))
@@ -144,3 +145,20 @@ def test_batched_export_merge_equals_brute_force(spark):
     want = sorted(v[1] for v in best.values())
     assert len(got) == len(want) > 0
     assert got == want
+
+
+def test_batched_export_merge_keeps_exports_without_time(spark):
+    """Exports with no export time form their own batch and still take part."""
+    import tempfile
+
+    # invented export rows; record 3 has no export time
+    rows = [(1, dt.datetime(2019, 1, 1), "f", '{"MAP_FEATURE_ID": 7, "UPDATE_TIMESTAMP": "2019-01-01T00:00:00"}'),
+            (2, dt.datetime(2021, 1, 1), "f", '{"MAP_FEATURE_ID": 7, "UPDATE_TIMESTAMP": "2018-01-01T00:00:00"}'),
+            (3, None, "f", '{"MAP_FEATURE_ID": 8, "UPDATE_TIMESTAMP": "2020-01-01T00:00:00"}'),
+            (4, dt.datetime(2020, 1, 1), "f", '{"MAP_FEATURE_ID": 8, "UPDATE_TIMESTAMP": "2019-06-01T00:00:00"}'),
+            (5, None, "f", '{"MAP_FEATURE_ID": 9}')]
+    folder = tempfile.mkdtemp(prefix="geoferry-exports-")
+    spark.createDataFrame(rows, exports.EXPORT_SCHEMA).write.parquet(f"{folder}/fta_exports.parquet")
+    got = sorted((r["MAP_FEATURE_ID"], r["record_no"]) for r in
+                 exports.feature_exports_latest_job(spark, folder, f"{folder}/current").collect())
+    assert got == [(7, 1), (8, 3), (9, 5)]
