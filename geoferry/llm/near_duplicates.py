@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from geoferry.llm.components import components
 from geoferry.llm.text import stored, words_of
+from geoferry.operators.sizing import broadcast_if_small
 from geoferry.session import ship_package
 from geoferry.sources.tables import load_table
 
@@ -63,7 +64,7 @@ def min_hashes(shingles: np.ndarray) -> np.ndarray:
 
 
 def pack_set(shingles: np.ndarray) -> bytes:
-    """The upper 40 bits of each hash, in order."""
+    """The upper 40 bits of each hash, in order; enough to tell the runs of two documents apart."""
     return shingles.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 3:].tobytes()
 
 
@@ -106,8 +107,11 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * common >= percent * (len(a) + len(b) - common)
 
 
-def sketches(docs: DataFrame, width: int) -> DataFrame:
-    """``doc_id, n_shingles, node, signature, bands, shingles`` of whole texts; no node for an empty set."""
+def sketches(docs: DataFrame, width: int, whole_sets: bool = False) -> DataFrame:
+    """``doc_id, n_shingles, node, signature`` of whole texts; no node for an empty set.
+
+    The last column is ``bands`` (one key for each) or ``shingles``, the packed set.
+    """
     ship_package(docs.sparkSession)
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
@@ -119,20 +123,25 @@ def sketches(docs: DataFrame, width: int) -> DataFrame:
                 for text in few["text"]:
                     found = shingle_hashes(text.as_py(), width)
                     if not len(found):
-                        rows.append((0, None, None, None, None))
+                        rows.append((0, None, None, None))
                         continue
                     least = min_hashes(found)
+                    node = int.from_bytes(blake2b(found.tobytes(), digest_size=8).digest(), "little", signed=True)
+                    head = len(found), node, least.astype(np.uint8).tobytes()
+                    if whole_sets:
+                        rows.append((*head, pack_set(found)))
+                        continue
                     keys = (least.reshape(BANDS, ROWS) * mix).sum(1, dtype=np.uint64) ^ np.arange(BANDS, dtype=np.uint64)
                     keys = (keys ^ (keys >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-                    node = int.from_bytes(blake2b(found.tobytes(), digest_size=8).digest(), "little", signed=True)
-                    rows.append((len(found), node, least.astype(np.uint8).tobytes(), keys.view(np.int64), pack_set(found)))
-                kinds = [pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.binary()]
+                    rows.append((*head, keys.view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
                     [few["doc_id"], *(pa.array(c, t) for c, t in zip(zip(*rows), kinds))],
-                    ["doc_id", "n_shingles", "node", "signature", "bands", "shingles"])
+                    ["doc_id", "n_shingles", "node", "signature", last])
 
+    kinds = [pa.int64(), pa.int64(), pa.binary(), pa.binary() if whole_sets else pa.list_(pa.int64())]
+    last, last_type = ("shingles", "binary") if whole_sets else ("bands", "array<long>")
     return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(
-        sketch, f"doc_id {id_type}, n_shingles long, node long, signature binary, bands array<long>, shingles binary")
+        sketch, f"doc_id {id_type}, n_shingles long, node long, signature binary, {last} {last_type}")
 
 
 def _hub_links(percent: int):
@@ -212,22 +221,24 @@ def _pair_links(percent: int, exact: bool):
     return compare
 
 
-def _confirm(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """The pairs that are links: first by signature, then the survivors by their whole sets."""
-    for column, exact in (("signature", False), ("shingles", True)):
-        x = nodes.select(F.col("node").alias("a"), F.col(column).alias("x"))
-        y = nodes.select(F.col("node").alias("b"), F.col(column).alias("y"))
-        pairs = stored(pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y")
-                       .mapInArrow(_pair_links(percent, exact), "a long, b long"), "pairs")
-    return pairs
+def _keep_pairs(pairs: DataFrame, nodes: DataFrame, column: str, percent: int) -> DataFrame:
+    """The pairs that pass the test on ``column``: ``signature`` (promising) or ``shingles`` (similar)."""
+    x = nodes.select(F.col("node").alias("a"), F.col(column).alias("x"))
+    y = nodes.select(F.col("node").alias("b"), F.col(column).alias("y"))
+    return (pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y")
+            .mapInArrow(_pair_links(percent, column == "shingles"), "a long, b long"))
+
 
+def links(nodes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links ``a, b`` that connect the same nodes as all links of at least ``percent`` likeness do.
 
-def links(nodes: DataFrame, percent: int) -> DataFrame:
-    """Links ``a, b`` that connect the same nodes as all links of at least ``percent`` likeness do."""
+    ``nodes`` has ``node, signature, bands`` and the ``doc_id`` of one document.
+    Whole sets are made again for candidates only, far fewer than there are documents.
+    """
     banded = nodes.select("node", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count("*").alias("n"), F.min("node").alias("a"), F.max("node").alias("b")).where("n > 1")
     shared = stored(shared, "bands")
-    pairs = shared.where("n = 2").select("a", "b")
+    pairs = stored(_keep_pairs(shared.where("n = 2").select("a", "b").distinct(), nodes, "signature", percent), "pairs")
 
     # Hubs: in each larger band the node that meets most others, over all its bands.
     mates = stored(banded.join(shared.where("n > 2").select("band", "n"), "band"), "mates")
@@ -235,8 +246,14 @@ def links(nodes: DataFrame, percent: int) -> DataFrame:
     hubs = mates.join(met, "node").groupBy("band").agg(F.max(F.struct("met", "node")).alias("top"))
     placed = stored(mates.join(hubs, "band").groupBy("node").agg(F.max("top")["node"].alias("hub")), "clusters")
 
+    wanted = placed.select("node").union(pairs.select("a")).union(pairs.select("b")).distinct()
+    wanted = stored(wanted.join(nodes, "node").select("node", F.col("doc_id").alias("_doc_id")), "wanted")
+    again = docs.join(broadcast_if_small(wanted.select("_doc_id").distinct(), F.lit(64)),
+                      F.col("doc_id").eqNullSafe(F.col("_doc_id")), "left_semi")
+    kept = stored(sketches(again, width, whole_sets=True).join(wanted.select("node"), "node", "left_semi")
+                  .dropDuplicates(["node"]).select("node", "signature", "shingles"), "sets")
+
     sizes = placed.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("chunks"))
-    kept = nodes.select("node", "signature", "shingles")
     spread = F.pmod(F.xxhash64("node"), F.col("chunks")).cast("int")
     members = placed.where("node <> hub").join(sizes, "hub").withColumn("chunk", spread)
     centres = sizes.select("hub", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk"), F.col("hub").alias("node"))
@@ -270,7 +287,8 @@ def links(nodes: DataFrame, percent: int) -> DataFrame:
     one = seated.where("hub <> main").select("band", F.col("node").alias("a"), F.col("hub").alias("_hub"), F.col("label").alias("_label"))
     across = (one.join(seated, "band").where("hub <> _hub and label <> _label")
               .select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")))
-    return direct.union(within).union(_confirm(pairs.union(across).distinct(), nodes, percent))
+    across = stored(_keep_pairs(across.distinct(), kept, "signature", percent), "pairs")
+    return direct.union(within).union(_keep_pairs(pairs.union(across), kept, "shingles", percent))
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -285,9 +303,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     columns are ignored; an empty table gives no rows.
     """
     found = stored(sketches(docs, width), "sketches")
-    nodes = found.where("node is not null").dropDuplicates(["node"]).select("node", "signature", "bands", "shingles")
-    nodes = stored(nodes.select("node", "bands", "signature", "shingles"), "nodes")
-    roots = components(links(nodes, percent))
+    nodes = stored(found.where("node is not null").groupBy("node").agg(
+        F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"), F.first("bands").alias("bands")), "nodes")
+    roots = components(links(nodes, docs, width, percent))
     # Documents without runs stand alone, by their own id.
     rooted = (found.select("doc_id", "n_shingles", "node").join(roots, "node", "left")
               .withColumn("root", F.coalesce("root", "node")))
