@@ -16,7 +16,7 @@ from geoferry.llm.text import stored, words_of
 from geoferry.session import ship_package
 from geoferry.sources.tables import load_table
 
-# The most frequent words are looked up in memory by every task; all others are joined.
+# At most so many frequent words are looked up in memory by every task; all others are joined.
 FREQUENT = 200_000
 # A task passes its word counts on when it has so many distinct words.
 GATHERED = 500_000
@@ -180,6 +180,18 @@ def fit_pieces(counts: DataFrame, model_path: str, rounds: int = 2) -> tuple[lis
     return pieces, logs
 
 
+def most_frequent(weighed: DataFrame, most: int = FREQUENT) -> DataFrame:
+    """The words above the lowest step of frequency that leaves at most ``most``; a step is a twentieth of a power of ten."""
+    step = F.floor(F.col("base") * 20)
+    steps, total, least = weighed.groupBy(step.alias("step")).count().collect(), 0, None
+    for row in sorted(steps, reverse=True):
+        total += row["count"]
+        if total > most:
+            break
+        least = row["step"]
+    return weighed.where(step >= least if least is not None else F.lit(False))
+
+
 def score_texts(docs: DataFrame, model_path: str) -> DataFrame:
     """``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score`` of whole texts.
 
@@ -208,7 +220,7 @@ def score_texts(docs: DataFrame, model_path: str) -> DataFrame:
                  pa.array(lattice.scores(batch["word"].to_pylist()) / np.log(10))], ["word", "known", "base", "piece"])
 
     weighed = stored(counts.mapInArrow(weigh, "word binary, known boolean, base double, piece double"), "weighed")
-    top = weighed.where(F.col("word") != F.lit(END)).orderBy(F.desc("base"), "word").limit(FREQUENT).toPandas()
+    top = most_frequent(weighed.where(F.col("word") != F.lit(END))).toPandas()
     frequent = dict(zip(top["word"].map(bytes), zip(top["known"].astype(int), top["base"], top["piece"])))
     end = weighed.where(F.col("word") == F.lit(END)).first()
     end_log = np.log10(max(0.0, 1 - np.exp(model[1]).sum()) or 1e-9)
