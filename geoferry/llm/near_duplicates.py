@@ -205,6 +205,38 @@ def _block_links(percent: int):
     return compare
 
 
+def _block_pairs(percent: int):
+    """Promising pairs of nodes outside a band's main cluster (side 0) with nodes of other clusters (side 1).
+
+    A pair that shares several bands is returned in the first of them only.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, left, names, signatures = None, {}, [], None
+        for batch in batches:
+            out = []
+            for band, i, j, side, node, hub, label, signature, bands, main in zip(
+                    *(batch[c].to_pylist() for c in range(10))):
+                if (band, i, j) != block:
+                    block, left, signatures = (band, i, j), {}, None
+                signature = np.frombuffer(signature, np.uint8)
+                if not side:
+                    left[node] = hub, label, signature, bands
+                    continue
+                if signatures is None:
+                    names, signatures = list(left), np.stack([x[2] for x in left.values()]) if left else None
+                for at in promising(signature, signatures, percent) if left else ():
+                    other = left[names[at]]
+                    # Two nodes that are both outside meet twice; the smaller one's turn counts.
+                    if hub != other[0] and label != other[1] and (hub == main or node < names[at]):
+                        if next(x for x, y in zip(bands, other[3]) if x == y) == band:
+                            out.append((min(node, names[at]), max(node, names[at])))
+            if out:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)], ["a", "b"])
+
+    return compare
+
+
 def _pair_links(percent: int, exact: bool):
     """Keep pairs whose signatures are promising or, if ``exact``, whose sets are similar."""
 
@@ -284,10 +316,17 @@ def links(nodes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFr
     labels = labels.union(sizes.select("hub", "hub", "hub"))
     main = hubs.select("band", F.col("top")["node"].alias("node")).join(placed, "node").select("band", F.col("hub").alias("main"))
     seated = mates.select("band", "node").join(labels, "node").join(main, "band")
-    one = seated.where("hub <> main").select("band", F.col("node").alias("a"), F.col("hub").alias("_hub"), F.col("label").alias("_label"))
-    across = (one.join(seated, "band").where("hub <> _hub and label <> _label")
-              .select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")))
-    across = stored(_keep_pairs(across.distinct(), kept, "signature", percent), "pairs")
+    cells = seated.groupBy("band").agg(F.ceil(F.count_if(F.col("hub") != F.col("main")) / BLOCK).cast("int").alias("parts"),
+                                       F.ceil(F.count("*") / BLOCK).cast("int").alias("chunks")).where("parts > 0")
+    here = seated.join(cells, "band")
+    outside = (here.where("hub <> main").withColumn("i", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
+               .select("band", "i", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("j"), F.lit(0).alias("side"), "node", "hub", "label", "main"))
+    others = (here.withColumn("j", spread)
+              .select("band", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("i"), "j", F.lit(1).alias("side"), "node", "hub", "label", "main"))
+    meeting = (outside.union(others.select("band", "i", "j", "side", "node", "hub", "label", "main")).join(nodes.select("node", "signature", "bands"), "node")
+               .select("band", "i", "j", "side", "node", "hub", "label", "signature", "bands", "main"))
+    across = stored(meeting.repartition("band", "i", "j").sortWithinPartitions("band", "i", "j", "side")
+                    .mapInArrow(_block_pairs(percent), "a long, b long"), "pairs")
     return direct.union(within).union(_keep_pairs(pairs.union(across), kept, "shingles", percent))
 
 
