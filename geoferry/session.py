@@ -53,14 +53,27 @@ def fresh_workspace(spark: SparkSession, purpose: str) -> str:
 _SHIPPED: set[str] = set()
 
 
+def _workers_have_package(spark: SparkSession) -> bool:
+    """Whether a Python worker can import this package as things are."""
+    name = __package__
+
+    def found(_: int) -> bool:
+        import importlib.util
+
+        return importlib.util.find_spec(name) is not None
+
+    return spark.sparkContext.parallelize([0], 1).map(found).first()
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers.
 
-    Executors run the Arrow kernels in their own Python processes, so the
-    package is zipped once per application into the shared folder and added
-    with ``addPyFile``; that is the same path a ``--py-files`` submit takes.
-    Nothing happens when workers can already import it.
+    Executors run the Arrow kernels in their own Python processes. If these
+    can't import the package yet (installed, or sent with ``--py-files``), it is
+    zipped once per application into the shared folder, through the Hadoop file
+    system and so on any kind of store, and added with ``addPyFile``.
     """
+    import io
     import os
     import zipfile
 
@@ -68,21 +81,21 @@ def ship_package(spark: SparkSession) -> None:
     app = sc.applicationId
     if app in _SHIPPED:
         return
-    root = os.path.dirname(os.path.abspath(__file__))
-    target = f"{shared_dir(spark)}/geoferry-pkg-{app}-{uuid.uuid4().hex[:8]}.zip"
-    local = target[len("file:"):] if target.startswith("file:") else target
-    if "://" in local:
-        raise RuntimeError("ship the package with --py-files on clusters without a local shared folder")
-    os.makedirs(os.path.dirname(local), exist_ok=True)
-    with zipfile.ZipFile(local, "w", zipfile.ZIP_DEFLATED) as zf:
-        for folder, _dirs, files in os.walk(root):
-            if "__pycache__" in folder:
-                continue
-            for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
-                    full = os.path.join(folder, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
-    sc.addPyFile(local)
+    if not _workers_have_package(spark):
+        root = os.path.dirname(os.path.abspath(__file__))
+        packed = io.BytesIO()
+        with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as archive:
+            for folder, _dirs, files in os.walk(root):
+                for name in files:
+                    if name.endswith((".py", ".sql")):
+                        full = os.path.join(folder, name)
+                        archive.write(full, os.path.relpath(full, os.path.dirname(root)))
+        target = sc._jvm.org.apache.hadoop.fs.Path(f"{shared_dir(spark)}/geoferry-pkg-{app}-{uuid.uuid4().hex[:8]}.zip")
+        store = target.getFileSystem(sc._jsc.hadoopConfiguration())
+        out = store.create(target, False)
+        out.write(bytearray(packed.getvalue()))
+        out.close()
+        sc.addPyFile(store.makeQualified(target).toString())
     _SHIPPED.add(app)
 
 
