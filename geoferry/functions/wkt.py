@@ -70,7 +70,8 @@ def _skeleton_level(tokens: Column) -> Column:
 
 def _grammar_ok(kind: Column, body: Column, tokens: Column) -> Column:
     level = _skeleton_level(tokens)
-    shaped = (tokens.rlike(r"^[(),P]+$")
+    # Coordinates hold no letter but an exponent's E, so a P in the body isn't a marker.
+    shaped = (~body.rlike("[A-DF-Z]") & tokens.rlike(r"^[(),P]+$")
               & ~tokens.rlike(r",,|\(,|,\)|\(\)|P\(|\)P|\)\(|PP"))
     grammar_ok = (
         F.when(kind == "POINT", shaped & (level == "b") & ~tokens.contains(","))

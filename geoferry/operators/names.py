@@ -67,11 +67,26 @@ def pattern_parts(name: Column) -> dict[str, Column]:
     last_char = F.substring(marked, -1, 1)
     open_ = marked.rlike("(^|[^" + _ESC + "])%")
     units = F.length(F.regexp_replace(F.regexp_replace(marked, "(?<!" + _ESC + ")%", ""), _ESC, ""))
-    return {"wild": wild, "literal": literal, "pattern": spark_pattern, "open": open_, "units": units,
+    piece = F.coalesce(*(F.nullif(F.regexp_extract(marked, f"[^%_{_ESC}]{{{n}}}", 0), F.lit("")) for n in (3, 1)))
+    return {"piece": piece, "wild": wild, "literal": literal, "pattern": spark_pattern, "open": open_, "units": units,
             "first_literal": first_literal, "first_char": F.lower(first_char),
             "last_literal": last_literal, "last_char": F.lower(last_char)}
 
 
+def _by_piece(texts: DataFrame, patterns: DataFrame, like: Column) -> DataFrame:
+    """Matches of patterns without a fixed start or end, by a literal piece of three characters or one.
+
+    A pattern of wildcards alone has none and matches every text that is long enough.
+    """
+    letters = F.split("_tl", "")
+    runs = F.transform(F.sequence(F.lit(1), F.size("_letters")), lambda i: F.array_join(F.slice("_letters", i, 3), ""))
+    keyed = (texts.withColumn("_letters", letters)
+             .withColumn("_p_piece", F.explode(F.array_distinct(F.concat("_letters", runs)))).drop("_letters"))
+    found = keyed.join(patterns.where(F.col("_p_piece").isNotNull()), "_p_piece").where(like)
+    every = texts.join(patterns.where(F.col("_p_piece").isNull()), like)
+    return found.unionByName(every, allowMissingColumns=True)
+
+
 def ilike_matches(texts: DataFrame, text_col: str, names: DataFrame, name_col: str) -> DataFrame:
     """(text, every ``names`` row whose name matches it as a pattern).
 
@@ -80,7 +95,8 @@ def ilike_matches(texts: DataFrame, text_col: str, names: DataFrame, name_col: s
     """
     t = texts.select(text_col).where(F.col(text_col).isNotNull())
     t = t.withColumn("_tl", F.lower(F.col(text_col)))
-    parts = pattern_parts(F.col(name_col))
+    # Lower-casing can change a name's length, so its parts are those of the lower-case name.
+    parts = pattern_parts(F.lower(F.col(name_col)))
     n = names.where(F.col(name_col).isNotNull())
     for k, v in parts.items():
         n = n.withColumn(f"_p_{k}", v)
@@ -108,10 +124,11 @@ def ilike_matches(texts: DataFrame, text_col: str, names: DataFrame, name_col: s
     anchored = opened.where(F.col("_k") != "-").select("_k", "_p_units", "_p_pattern_l", *payload)
     open_hits = (keyed.join(broadcast_if_small(anchored), "_k")
                  .where((F.col("_len") >= F.col("_p_units")) & like))
-    loose = opened.where(F.col("_k") == "-").select("_p_pattern_l", *payload)
-    if not fits_in_broadcast(loose, max_rows=MAX_UNANCHORED_PATTERNS):
-        raise ValueError("too many names start and end with a wildcard to match them safely")
-    loose_hits = t.join(F.broadcast(loose), like)
+    loose = opened.where(F.col("_k") == "-").select("_p_piece", "_p_pattern_l", *payload)
+    if fits_in_broadcast(loose, max_rows=MAX_UNANCHORED_PATTERNS):
+        loose_hits = t.join(F.broadcast(loose), like)
+    else:
+        loose_hits = _by_piece(t, loose, like)
     cols = [text_col, *payload]
     return (plain_hits.select(*cols).unionByName(fixed_hits.select(*cols))
             .unionByName(open_hits.select(*cols)).unionByName(loose_hits.select(*cols)))

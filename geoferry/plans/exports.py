@@ -39,12 +39,14 @@ def _integer(text: F.Column) -> F.Column:
 
 def with_payload(exports: DataFrame) -> DataFrame:
     """Add ``_j`` (the parsed payload) and ``_malformed``."""
-    j = F.from_json("payload", PAYLOAD_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
-    df = exports.withColumn("_j", j)
+    # Read as the only element of an array, an object followed by more text isn't taken for one object.
+    strict = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    one = F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), T.ArrayType(PAYLOAD_SCHEMA), strict)
+    df = exports.withColumn("_all", one).withColumn("_j", F.get("_all", F.lit(0)))
     t = F.regexp_replace(F.col("payload"), r"(?U)^\s+|\s+$", "")
-    malformed = (F.col("_j").isNull() | F.col("_j._corrupt").isNotNull() | F.col("payload").isNull()
-                 | ~(t.startswith("{") & t.endswith("}")))
-    return df.withColumn("_malformed", malformed)
+    single = (F.size("_all") == 1) & F.col("_j").isNotNull() & t.startswith("{") & t.endswith("}")
+    malformed = ~F.coalesce(single, F.lit(False))
+    return df.withColumn("_malformed", malformed).drop("_all")
 
 
 def parsed_rows(df: DataFrame) -> DataFrame:

@@ -125,7 +125,7 @@ def feature_area_check(shapes: DataFrame, threshold: float = 0.01) -> DataFrame:
     g = F.col("_g")
     df = with_geometry(shapes, "GEOMETRY").where(
         F.col("FEATURE_AREA").isNotNull() & g["valid"] & g["kind"].isin("POLYGON", "MULTIPOLYGON"))
-    df = df.withColumn("computed_area_ha", udfs.area(udfs.flat(g)) / F.lit(10_000.0))
+    df = df.withColumn("computed_area_ha", F.when(g["empty"], F.lit(0.0)).otherwise(udfs.area(udfs.flat(g)) / F.lit(10_000.0)))
     recorded = F.col("FEATURE_AREA").cast("double")
     df = df.withColumn("rel_diff", F.when(recorded == 0, F.lit(None)).otherwise(
         F.abs(F.col("computed_area_ha") - recorded) / recorded))
