@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -67,37 +69,36 @@ def jaro(a: str, b: str) -> tuple[int, int, int, int]:
     return m, diff, la, lb
 
 
-def jaro_distance(a: str, b: str) -> float:
-    m, diff, la, lb = jaro(a, b)
-    if m == 0:
-        return 1.0
-    return 1.0 - (m / la + m / lb + (m - diff / 2.0) / m) / 3.0
+def _distance(m: int, diff: int, la: int, lb: int) -> float:
+    return 1.0 - (m / la + m / lb + (m - diff / 2.0) / m) / 3.0 if m else 1.0
 
 
-def jaro_within(a: str, b: str, num: int = 1, den: int = 20) -> bool:
-    """Exact test of distance <= num/den in integer arithmetic (threshold included)."""
-    m, diff, la, lb = jaro(a, b)
+def _within(m: int, diff: int, la: int, lb: int, num: int, den: int) -> bool:
     if m == 0:
         return num >= den
     # (m/la + m/lb + (m - diff/2)/m) / 3 >= 1 - num/den, scaled by 6*la*lb*m*den
-    lhs = den * (2 * m * m * lb + 2 * m * m * la + la * lb * (2 * m - diff))
-    rhs = 6 * la * lb * m * (den - num)
-    return lhs >= rhs
+    return den * (2 * m * m * (la + lb) + la * lb * (2 * m - diff)) >= 6 * la * lb * m * (den - num)
+
 
+def jaro_distance(a: str, b: str) -> float:
+    return _distance(*jaro(a, b))
+
+
+def jaro_within(a: str, b: str, num: int = 1, den: int = 20) -> bool:
+    """Exact test of distance <= num/den in integer arithmetic (threshold included)."""
+    return _within(*jaro(a, b), num, den)
 
-_JW = T.StructType([T.StructField("distance", T.DoubleType()), T.StructField("within", T.BooleanType())])
 
+def jaro_within_udf(max_distance: Fraction):
+    """Jaro distance of each pair of strings within ``max_distance``, else null.
 
-def _jaro_batch(a: pd.Series, b: pd.Series) -> pd.DataFrame:
-    d, w = [], []
-    for x, y in zip(a, b):
-        d.append(jaro_distance(x, y))
-        w.append(jaro_within(x, y))
-    return pd.DataFrame({"distance": d, "within": w})
+    The function is declared non-deterministic only so that Catalyst keeps it where it
+    is written: filters on its result must not be pushed below the steps before it.
+    """
+    num, den = max_distance.numerator, max_distance.denominator
 
+    def distances(a: pd.Series, b: pd.Series) -> pd.Series:
+        matches = [jaro(x, y) for x, y in zip(a, b)]
+        return pd.Series([_distance(*m) if _within(*m, num, den) else None for m in matches], dtype="float64")
 
-# Jaro distance and the exact ``<= 0.05`` test for each pair of strings. The
-# UDF is declared non-deterministic only so that Catalyst keeps it where it is
-# written: filters on its result must not be pushed below the candidate
-# filters that run before it.
-jaro_udf = pandas_udf(_jaro_batch, _JW).asNondeterministic()
+    return pandas_udf(distances, T.DoubleType()).asNondeterministic()

@@ -1,40 +1,54 @@
 """Similarity join on Jaro distance without comparing all pairs.
 
-Two strings within Jaro distance d share at least m >= (1 - 3d) * max(|a|, |b|)
-matched characters, and matched characters are equal characters, so:
-
-* their lengths satisfy ``min >= (1 - 3d) * max`` (a length band), and
-* their character multisets overlap in at least that many characters.
-
-The overlap bound gives a lossless prefix filter (Chaudhuri, Ganti and
-Kaushik, ICDE 2006): number repeated characters by occurrence ("a#1",
-"a#2"), order all such tokens globally from rarest to most common, and keep
-each string's first ``n - ceil((1 - 3d) * n) + 1`` tokens. Two strings that
-can be within d share a token in those prefixes, so an equi-join on prefix
-tokens yields every true pair and few others. Exact distances are then
-computed only for the candidates.
+Strings of lengths n and m within Jaro distance d match in at least
+``k = ceil((2 - 3d) * n * m / (n + m))`` characters. Matched characters are equal,
+so at most ``e = n + m - 2k`` characters of the two strings have no partner. Sort
+all characters into e + 1 classes: at least one class then holds the same
+characters in both strings. An equi-join on both lengths, the class and its sorted
+characters thus finds every true pair and few others; exact distances are
+computed for these alone.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from geoferry.functions.text import jaro_udf
+from geoferry.functions.text import jaro_within_udf
 
 MAX_DISTANCE = Fraction(1, 20)
 
 
-def _tokens(strings: DataFrame, col: str) -> DataFrame:
-    """(string, token) for every character occurrence: token = char + '#' + k."""
-    chars = strings.select(col, F.posexplode(F.split(F.col(col), "")).alias("_pos", "_ch"))
-    chars = chars.where(F.col("_ch") != "")
-    w = Window.partitionBy(col, "_ch").orderBy("_pos")
-    return chars.withColumn("_occ", F.row_number().over(w)).select(
-        col, F.concat(F.col("_ch"), F.lit("#"), F.col("_occ").cast("string")).alias("_tok"))
+def _keyed(strings: DataFrame, col: str, other_longest: int, max_distance: Fraction) -> DataFrame:
+    """(string, key) for every length a partner can have and every class of characters."""
+    keep = 1 - 3 * max_distance  # the shorter string has at least this part of the longer one's length
+    share = 2 - 3 * max_distance
+
+    def floored(value: Column, by: Fraction) -> Column:
+        return F.floor(value * F.lit(by.numerator) / F.lit(by.denominator)).cast("int")
+
+    n, m = F.col("_n"), F.col("_m")
+    shortest = -floored(-n, keep)
+    longest = F.least(floored(n, 1 / keep), F.lit(other_longest))
+    matched = F.ceil(n * m * F.lit(share.numerator) / ((n + m) * F.lit(share.denominator))).cast("int")
+    lengths = (strings.withColumn("_n", F.length(col))
+               .withColumn("_chars", F.array_sort(F.regexp_extract_all(col, F.lit("(?s)(.)"), F.lit(1))))
+               .where(shortest <= longest)
+               .withColumn("_m", F.explode(F.sequence(shortest, longest)))
+               .withColumn("_classes", n + m - 2 * matched + 1).where("_classes > 0"))
+    classes = lengths.withColumn("_class", F.explode(F.sequence(F.lit(0), F.col("_classes") - 1)))
+    held = F.filter("_chars", lambda ch: F.pmod(F.hash(ch), F.col("_classes")) == F.col("_class"))
+    return classes.select(col, n, m, "_class", F.array_join(held, "").alias("_held"))
+
+
+def candidate_pairs(left: DataFrame, right: DataFrame, max_distance: Fraction = MAX_DISTANCE) -> DataFrame:
+    """Pairs ``_a, _b`` that agree in a class of characters; a pair repeats for every such class."""
+    longest = [df.agg(F.max(F.length(col))).first()[0] or 0 for df, col in ((left, "_a"), (right, "_b"))]
+    a = _keyed(left, "_a", longest[1], max_distance).toDF("_a", "_len_a", "_len_b", "_class", "_held")
+    b = _keyed(right, "_b", longest[0], max_distance).toDF("_b", "_len_b", "_len_a", "_class", "_held")
+    return a.join(b, ["_len_a", "_len_b", "_class", "_held"]).select("_a", "_b")
 
 
 def similar_pairs(left: DataFrame, left_col: str, right: DataFrame, right_col: str,
@@ -42,50 +56,15 @@ def similar_pairs(left: DataFrame, left_col: str, right: DataFrame, right_col: s
     """Distinct (left text, right text, distance) pairs within Jaro ``max_distance``.
 
     Both inputs should hold distinct strings. Strings are compared as given
-    (callers lower-case them for case-insensitive matching).
+    (callers lower-case them for case-insensitive matching). From a distance of 1/3
+    on, lengths no longer bound the search, so such limits are refused.
     """
-    keep = 1 - 3 * max_distance  # minimal matched fraction of the longer string
-    num, den = keep.numerator, keep.denominator
-    l = left.select(F.col(left_col).alias("_a")).where(F.col("_a").isNotNull() & (F.length("_a") > 0))
-    r = right.select(F.col(right_col).alias("_b")).where(F.col("_b").isNotNull() & (F.length("_b") > 0))
-    # No left string longer than den/num times the longest right string can
-    # match anything; dropping those first keeps huge texts out of the token step.
-    longest = r.agg(F.max(F.length("_b"))).first()[0] or 0
-    l = l.where(F.length("_a") * F.lit(num) <= F.lit(den) * F.lit(longest))
-
-    lt = _tokens(l, "_a")
-    rt = _tokens(r, "_b")
-    # Token frequencies: one row per distinct (character, occurrence), so the
-    # table is bounded by the alphabet times the longest string; adaptive
-    # execution broadcasts it from its measured size.
-    freq = lt.select("_tok").unionByName(rt.select("_tok")).groupBy("_tok").count()
-
-    def prefix(tokens: DataFrame, col: str) -> DataFrame:
-        ranked = tokens.join(freq, "_tok")
-        n = F.length(F.col(col))
-        # prefix length n - ceil(keep * n) + 1, computed exactly in integers
-        plen = n - F.floor((n * F.lit(num) + F.lit(den - 1)) / F.lit(den)) + F.lit(1)
-        w = Window.partitionBy(col).orderBy("count", "_tok")
-        return (ranked.withColumn("_rank", F.row_number().over(w))
-                .where(F.col("_rank") <= plen).select(col, "_tok"))
-
-    la, lb = F.length("_a"), F.length("_b")
-    cand = (prefix(lt, "_a").join(prefix(rt, "_b"), "_tok").select("_a", "_b")
-            .where(F.least(la, lb) * F.lit(den) >= F.greatest(la, lb) * F.lit(num)).distinct())
-    # Exact count filter before the distance kernel: matched characters are
-    # equal characters, so the occurrence-numbered token sets must share at
-    # least ceil(keep * max(|a|, |b|)) tokens.
-    ta = lt.groupBy("_a").agg(F.collect_set("_tok").alias("_ta"))
-    tb = rt.groupBy("_b").agg(F.collect_set("_tok").alias("_tb"))
-    cand = cand.join(ta, "_a").join(tb, "_b")
-    overlap = F.size(F.array_intersect("_ta", "_tb"))
-    cand = cand.where(overlap * F.lit(den) >= F.greatest(la, lb) * F.lit(num)).select("_a", "_b")
-    # The distance kernel is CPU-bound while its input is small in bytes, so
-    # spread the candidates over every core instead of letting adaptive
-    # execution pack them into one partition.
-    cand = cand.repartition(cand.sparkSession.sparkContext.defaultParallelism)
-    scored = cand.withColumn("_j", jaro_udf(F.col("_a"), F.col("_b")))
-    if max_distance != MAX_DISTANCE:
-        raise ValueError("only the 0.05 threshold is compiled into the exact test")
-    return scored.where(F.col("_j.within")).select(
-        F.col("_a").alias(left_col), F.col("_b").alias(right_col), F.col("_j.distance").alias("distance"))
+    max_distance = Fraction(max_distance).limit_denominator(10_000)
+    if not 0 <= max_distance < Fraction(1, 3):
+        raise ValueError("max_distance must be at least 0 and below 1/3")
+    a = left.select(F.col(left_col).alias("_a")).where(F.length("_a") > 0)
+    b = right.select(F.col(right_col).alias("_b")).where(F.length("_b") > 0)
+    pairs = candidate_pairs(a, b, max_distance).distinct()
+    scored = pairs.withColumn("distance", jaro_within_udf(max_distance)("_a", "_b"))
+    return scored.where("distance is not null").select(
+        F.col("_a").alias(left_col), F.col("_b").alias(right_col), "distance")

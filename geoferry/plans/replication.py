@@ -168,18 +168,26 @@ def _load_one(spark, row: dict, source, target, custom_sql: bool) -> dict:
         else:
             out["status"], out["rows_loaded"] = "success", int(rows)
     except Exception as exc:
-        out["error"] = f"{type(exc).__name__}: {str(exc).splitlines()[0] if str(exc) else ''}"[:2000]
+        out["error"] = f"{type(exc).__name__}: {exc}"
     return out
 
 
 def replicate(spark: SparkSession, work: list[dict], source, target, custom_sql: bool,
               parallelism: int = 4) -> DataFrame:
     """Load each work row, starting them in list order with up to
-    ``parallelism`` tables in flight; returns one outcome row per work row."""
+    ``parallelism`` tables in flight; returns one outcome row per work row.
+
+    Rows that share a target load one after another, so it ends with the last one's rows."""
+    by_target: dict[str, list[int]] = {}
+    for i, row in enumerate(work):
+        by_target.setdefault(target.path(row["target_schema_name"], row["source_table_name"]), []).append(i)
+
+    def load(rows: list[int]) -> list[tuple[int, dict]]:
+        return [(i, _load_one(spark, work[i], source, target, custom_sql)) for i in rows]
+
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        futures = [pool.submit(_load_one, spark, r, source, target, custom_sql) for r in work]
-        outcomes = [f.result() for f in futures]
-    return spark.createDataFrame(outcomes, OUTCOME_SCHEMA)
+        loaded = dict(outcome for group in pool.map(load, by_target.values()) for outcome in group)
+    return spark.createDataFrame([loaded[i] for i in range(len(work))], OUTCOME_SCHEMA)
 
 
 def work_list(control: DataFrame, application: str) -> list[dict]:
@@ -198,11 +206,9 @@ def replicate_application(spark: SparkSession, control: DataFrame, application:
 def audit_rerun_reset(spark: SparkSession, audit_table: str, application: str, run_date: dt.date) -> DataFrame:
     """Delete one application's audit rows for the run date (rows with nulls
     in either column stay) by committing a new version of the audit table."""
-    audit = sinks.read_table(spark, audit_table)
     hit = (F.coalesce(F.col("application_name") == application, F.lit(False))
            & F.coalesce(F.col("batch_run_date") == F.lit(run_date), F.lit(False)))
-    sinks.commit(audit.where(~hit), audit_table)
-    return sinks.read_table(spark, audit_table)
+    return sinks.update(spark, audit_table, lambda audit: audit.where(~hit))
 
 
 def audit_rows(outcomes: DataFrame, application: str, run_date: dt.date) -> DataFrame:
@@ -215,9 +221,8 @@ def audit_rows(outcomes: DataFrame, application: str, run_date: dt.date) -> Data
 def audit_append(spark: SparkSession, audit_table: str, outcomes: DataFrame, application: str,
                  run_date: dt.date) -> DataFrame:
     """Append the run's audit rows, once per run, as a new audit version."""
-    audit = sinks.read_table(spark, audit_table)
-    sinks.commit(audit.unionByName(audit_rows(outcomes, application, run_date)), audit_table)
-    return sinks.read_table(spark, audit_table)
+    rows = audit_rows(outcomes, application, run_date)
+    return sinks.update(spark, audit_table, lambda audit: audit.unionByName(rows))
 
 
 def replicate_audited(spark: SparkSession, control: DataFrame, application: str, run_date: dt.date | None,
@@ -328,7 +333,7 @@ def custom_sql_extracts(spark: SparkSession, control: DataFrame, source) -> Data
             rec["extract_rows"] = source.query(spark, r["source_schema_name"], r["customsql_query"]).count()
             rec["status"] = "extracted"
         except Exception as exc:
-            rec["error"] = f"{type(exc).__name__}: {str(exc).splitlines()[0] if str(exc) else ''}"[:2000]
+            rec["error"] = f"{type(exc).__name__}: {exc}"
         out.append(rec)
     schema = T.StructType([T.StructField("application_name", T.StringType()),
                            T.StructField("source_table_name", T.StringType()),

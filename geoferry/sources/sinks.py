@@ -1,47 +1,86 @@
 """Tables with atomic full refresh, on any Hadoop file system.
 
-A table is a folder of immutable versions plus a commit log::
-
-    <table>/v-<millis>-<id>/          one complete Parquet copy of the rows
-    <table>/_commits/v-<millis>-<id>  empty marker, created after the copy
-
-A load writes a new version folder and then creates its marker; creating a
-file with a fresh name is atomic on HDFS, object stores and local disks alike,
-so readers (which take the newest marker) see either the old rows or all of
-the new ones, never a partial or empty table. A failed load leaves only an
-unreferenced folder, which this module removes because it created it.
-Nothing else is ever deleted: superseded versions stay until an operator
-prunes them.
+A table is a folder of complete copies and numbered commits::
+
+    <table>/v-<id>/            one complete Parquet copy of the rows
+    <table>/_commits/<number>  names the copy that became current with this number
+
+A load writes a new copy, then creates the commit with the next number. Only one
+writer can create it, so readers see either the old rows or all of the new
+ones, and no writer publishes over rows it has not seen (``update``). This needs a
+store that creates a file only if it is absent, as HDFS does; on others, keep one
+writer per table.
+
+Read tables with ``read_table``: the folder itself mixes all copies. A failed load
+removes its own copy. Nothing else is ever deleted; ``superseded_versions`` lists
+what an operator may prune once no reader is left.
 """
 
 from __future__ import annotations
 
+import threading
 import time
 import uuid
+from collections.abc import Callable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 COMMITS = "_commits"
+# A commit still empty after so many seconds was left by a writer that died.
+ABANDONED_AFTER = 5.0
+# Local disks check for a file before they create it; threads of one process take turns.
+_PUBLISHING = threading.Lock()
+
+
+class Superseded(Exception):
+    """Another writer published a newer version first."""
 
 
 def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def current_version(spark: SparkSession, table: str) -> str | None:
-    """Folder name of the newest committed version, or None for no table."""
-    fs, _ = _fs(spark, table)
-    jvm = spark.sparkContext._jvm
-    commits = jvm.org.apache.hadoop.fs.Path(f"{table}/{COMMITS}")
+def _commit_numbers(spark: SparkSession, table: str) -> list[int]:
+    """Numbers of all commits, newest first."""
+    fs, commits = _fs(spark, f"{table}/{COMMITS}")
     if not fs.exists(commits):
-        return None
-    names = [s.getPath().getName() for s in fs.listStatus(commits)]
-    names = [n for n in names if n.startswith("v-")]
-    return max(names) if names else None
+        return []
+    return sorted((int(s.getPath().getName()) for s in fs.listStatus(commits)), reverse=True)
+
+
+def _committed(spark: SparkSession, table: str, number: int) -> str | None:
+    """The version folder a commit names, or None for a commit left empty."""
+    fs, path = _fs(spark, f"{table}/{COMMITS}/{number:015d}")
+    deadline = time.monotonic() + ABANDONED_AFTER
+    while True:
+        stream = fs.open(path)
+        name = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        stream.close()
+        if name or time.monotonic() > deadline:
+            return name or None
+        time.sleep(0.1)
+
+
+def newest(spark: SparkSession, table: str) -> tuple[int, str | None]:
+    """Number of the newest commit (0 for none) and the current version folder."""
+    numbers = _commit_numbers(spark, table)
+    version = next((v for v in (_committed(spark, table, n) for n in numbers) if v), None)
+    return (numbers[0] if numbers else 0), version
+
+
+def current_version(spark: SparkSession, table: str) -> str | None:
+    """Folder name of the current version, or None for no table."""
+    return newest(spark, table)[1]
+
+
+def superseded_versions(spark: SparkSession, table: str) -> list[str]:
+    """Folder names of versions that were current once and no longer are, newest first."""
+    versions = [v for v in (_committed(spark, table, n) for n in _commit_numbers(spark, table)) if v]
+    return versions[1:]
 
 
 def exists(spark: SparkSession, table: str) -> bool:
@@ -60,32 +99,74 @@ def table_schema(spark: SparkSession, table: str) -> T.StructType:
     return read_table(spark, table).schema
 
 
-def commit(df: DataFrame, table: str, order_key: int | None = None) -> str:
+def _write(df: DataFrame, table: str) -> str:
+    """Write a copy that no commit names yet; a failed write leaves nothing."""
+    version = f"v-{uuid.uuid4().hex}"
+    try:
+        df.write.mode("errorifexists").parquet(f"{table}/{version}")
+    except Exception:
+        _discard(df.sparkSession, table, version)
+        raise
+    return version
+
+
+def _discard(spark: SparkSession, table: str, version: str) -> None:
+    fs, folder = _fs(spark, f"{table}/{version}")
+    if fs.exists(folder):
+        fs.delete(folder, True)
+
+
+def _publish(spark: SparkSession, table: str, version: str, base: int | None) -> None:
+    with _PUBLISHING:
+        while True:
+            number = (max(_commit_numbers(spark, table), default=0) if base is None else base) + 1
+            fs, path = _fs(spark, f"{table}/{COMMITS}/{number:015d}")
+            try:
+                out = fs.create(path, False)
+            except Py4JJavaError:
+                if not fs.exists(path):
+                    raise
+                if base is not None:
+                    raise Superseded(f"{table} has a commit {number} already") from None
+                continue
+            out.write(bytearray(version.encode()))
+            out.close()
+            return
+
+
+def commit(df: DataFrame, table: str, base: int | None = None) -> str:
     """Write ``df`` as a new version of ``table`` and publish it atomically.
 
-    Versions are ordered by ``order_key`` when given (a streaming batch id),
-    else by the time of the write. Returns the version name. On failure the
-    old version stays current and the partial folder written by this call is
-    removed.
+    With ``base``, the number of the commit the rows derive from, it raises
+    ``Superseded`` if a newer one exists; without, the last to publish wins. Returns
+    the version name. On failure the old version stays current.
     """
-    spark = df.sparkSession
-    key = order_key if order_key is not None else int(time.time() * 1000)
-    version = f"v-{key:015d}-{uuid.uuid4().hex[:12]}"
-    folder = f"{table}/{version}"
-    fs, _ = _fs(spark, table)
-    jvm = spark.sparkContext._jvm
+    version = _write(df, table)
     try:
-        df.write.mode("errorifexists").parquet(folder)
-    except Exception:
-        partial = jvm.org.apache.hadoop.fs.Path(folder)
-        if fs.exists(partial):
-            fs.delete(partial, True)
+        _publish(df.sparkSession, table, version, base)
+    except Superseded:
+        _discard(df.sparkSession, table, version)
         raise
-    marker = jvm.org.apache.hadoop.fs.Path(f"{table}/{COMMITS}/{version}")
-    fs.create(marker, False).close()
     return version
 
 
+def update(spark: SparkSession, table: str, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Replace a table's rows by ``change(rows)`` and return them.
+
+    If another writer publishes meanwhile, the change is made again to the newer
+    rows, so neither writer's work is lost.
+    """
+    while True:
+        number, version = newest(spark, table)
+        if version is None:
+            raise FileNotFoundError(f"no committed table at {table}")
+        try:
+            changed = commit(change(spark.read.parquet(f"{table}/{version}")), table, base=number)
+        except Superseded:
+            continue
+        return spark.read.parquet(f"{table}/{changed}")
+
+
 def bind_by_position(extract: DataFrame, target: T.StructType) -> DataFrame:
     """Bind extract columns to the target's columns by position.
 
@@ -116,27 +197,13 @@ def truncate_load(extract: DataFrame, table: str) -> int:
     """
     spark = extract.sparkSession
     if exists(spark, table):
-        bound = bind_by_position(extract, table_schema(spark, table))
-    else:
-        bound = extract
-    # The row count is observed while the version is written, so the extract is
-    # read once; an empty extract leaves an unreferenced version, removed here.
-    obs = Observation(f"load-{uuid.uuid4().hex[:8]}")
-    counted = bound.observe(obs, F.count(F.lit(1)).alias("rows"))
-    version = f"v-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:12]}"
-    folder = f"{table}/{version}"
-    fs, _ = _fs(spark, table)
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    try:
-        counted.write.mode("errorifexists").parquet(folder)
-    except Exception:
-        if fs.exists(path):
-            fs.delete(path, True)
-        raise
-    rows = int(obs.get.get("rows", 0))
+        extract = bind_by_position(extract, table_schema(spark, table))
+    # The row count is observed while the version is written, so the extract is read once.
+    seen = Observation(f"load-{uuid.uuid4().hex[:8]}")
+    version = _write(extract.observe(seen, F.count(F.lit(1)).alias("rows")), table)
+    rows = int(seen.get.get("rows", 0))
     if rows == 0:
-        fs.delete(path, True)
+        _discard(spark, table, version)
         return 0
-    fs.create(jvm.org.apache.hadoop.fs.Path(f"{table}/{COMMITS}/{version}"), False).close()
+    _publish(spark, table, version, None)
     return rows

@@ -95,27 +95,32 @@ COUNT_STATE = T.StructType([
 
 def audit_counts_stream(spark: SparkSession, landing: str, out_root: str, base_path: str | None = None) -> None:
     """Running audit outcome counts. Per batch, rows are counted per
-    (application, date, status, table) and merged into ``<out_root>/state``;
-    the rolled-up counts are committed to ``<out_root>/counts`` alongside. The
-    merge is keyed by batch id, so a replayed batch is never counted twice."""
+    (application, date, status, table) and merged into ``<out_root>/state``, which
+    ``audit_counts`` reads. Each batch is one commit, numbered after the batch, so
+    a stop at any point neither loses a batch nor counts it twice."""
+    state = f"{out_root}/state"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        key = ["application_name", "batch_run_date", "status", "object_name"]
-        part = batch.groupBy(*key).agg(F.count(F.lit(1)).alias("audit_rows"))
-        state_table = f"{out_root}/state"
-        done = sinks.current_version(spark, state_table)
-        if done is not None and done.startswith("v-") and int(done.split("-")[1]) >= batch_id:
+        done, version = sinks.newest(spark, state)
+        if done > batch_id:
             return
-        if done is not None:
-            part = sinks.read_table(spark, state_table).unionByName(part)
-        merged = part.groupBy(*key).agg(F.sum("audit_rows").cast("long").alias("audit_rows"))
-        version = sinks.commit(merged, state_table, order_key=batch_id)
-        state = spark.read.parquet(f"{state_table}/{version}")
-        sinks.commit(rollup(state), f"{out_root}/counts", order_key=batch_id)
+        key = ["application_name", "batch_run_date", "status", "object_name"]
+        counts = batch.groupBy(*key).agg(F.count(F.lit(1)).alias("audit_rows"))
+        if version is not None:
+            counts = sinks.read_table(spark, state).unionByName(counts)
+        merged = counts.groupBy(*key).agg(F.sum("audit_rows").cast("long").alias("audit_rows"))
+        sinks.commit(merged, state, base=batch_id)
 
     run_available(landing_stream(spark, landing, AUDIT_SCHEMA, base_path), handle, f"{out_root}/_checkpoint")
 
 
+def audit_counts(spark: SparkSession, out_root: str) -> DataFrame:
+    """The counts of all audit rows that have arrived so far."""
+    state = f"{out_root}/state"
+    return rollup(sinks.read_table(spark, state) if sinks.exists(spark, state)
+                  else spark.createDataFrame([], COUNT_STATE))
+
+
 def rollup(state: DataFrame) -> DataFrame:
     return state.groupBy("application_name", "batch_run_date", "status").agg(
         F.sum("audit_rows").cast("long").alias("audit_rows"), F.countDistinct("object_name").alias("tables"))
@@ -167,4 +172,4 @@ def stream_audit_status_counts_job(spark, tables_dir, out_root: str | None = Non
     out_root = out_root or fresh_workspace(spark, "audit-stream")
     path, base = _landing(tables_dir, "audit_batch_status")
     audit_counts_stream(spark, path, out_root, base)
-    return sinks.read_table(spark, f"{out_root}/counts")
+    return audit_counts(spark, out_root)

@@ -1,4 +1,6 @@
-"""Jaro distance, the prefix-filtered fuzzy join, pattern matching and parcel IDs."""
+"""Jaro distance, the fuzzy join, pattern matching and parcel IDs."""
+
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -34,12 +36,14 @@ def test_fuzzy_join_equals_brute_force(spark):
     assert got == want and want
 
 
-def test_fuzzy_join_odd_strings(spark):
+@pytest.mark.parametrize("limit", [Fraction(0), Fraction(1, 20), Fraction(1, 10), Fraction(1, 4)])
+def test_fuzzy_join_odd_strings(spark, limit):
     # invented strings: repeats, accents, near-threshold pairs and one long text
-    left = spark.createDataFrame([("abcdefghijklmnopq",), ("aaaa",), ("bélmra lake",), ("x" * 5000,), ("hope",)], "a string")
-    right = spark.createDataFrame([("abcdefghijklmnopqrst",), ("aaab",), ("bélmar lake",), ("hopes",), ("h",)], "b string")
-    got = {(r["a"], r["b"]) for r in fuzzy.similar_pairs(left, "a", right, "b").collect()}
-    want = {(x, y) for (x,) in left.collect() for (y,) in right.collect() if text.jaro_within(x, y)}
+    left = spark.createDataFrame([("abcdefghijklmnopq",), ("aaaa",), ("bélmra lake",), ("x" * 5000,), ("hope",), ("lake 🛶 x",)], "a string")
+    right = spark.createDataFrame([("abcdefghijklmnopqrst",), ("aaab",), ("bélmar lake",), ("hopes",), ("h",), ("lake 🛶 x",), ("lake a x",)], "b string")
+    got = {(r["a"], r["b"]) for r in fuzzy.similar_pairs(left, "a", right, "b", limit).collect()}
+    want = {(x, y) for (x,) in left.collect() for (y,) in right.collect()
+            if text.jaro_within(x, y, limit.numerator, limit.denominator)}
     assert got == want
 
 

@@ -168,3 +168,40 @@ def test_run_date_defaults_to_one_current_date(spark, workdir):
                          rp.FolderTarget(f"{workdir}/tgt"), audit)
     days = {r["batch_run_date"] for r in sinks.read_table(spark, audit).collect()}
     assert days == {dt.date.today()} or len(days) == 1
+
+
+def test_two_writers_of_one_audit_table_keep_each_others_rows(spark, workdir):
+    """Application B commits while A's reset is still being computed."""
+    audit, day = f"{workdir}/audit", dt.date(2026, 1, 2)
+    sinks.commit(spark.createDataFrame([("t", "A", "replication", "failed", day)], rp.AUDIT_SCHEMA), audit)
+    theirs = spark.createDataFrame([("u", "B", "replication", "success", day)], rp.AUDIT_SCHEMA)
+    seen = []
+
+    def reset(rows):
+        if not seen:
+            sinks.update(spark, audit, lambda old: old.unionByName(theirs))
+        seen.append(rows.count())
+        return rows.where("application_name <> 'A'")
+
+    assert [r["object_name"] for r in sinks.update(spark, audit, reset).collect()] == ["u"]
+    assert seen == [1, 2]
+    assert [r["object_name"] for r in sinks.read_table(spark, audit).collect()] == ["u"]
+
+
+def test_a_slow_clock_does_not_hide_a_load(spark, workdir, monkeypatch):
+    table = f"{workdir}/t"
+    old = sinks.commit(spark.createDataFrame([(1,)], "id long"), table)
+    monkeypatch.setattr("time.time", lambda: 0.0)
+    assert sinks.truncate_load(spark.createDataFrame([(2,)], "id long"), table) == 1
+    assert [r["id"] for r in sinks.read_table(spark, table).collect()] == [2]
+    assert sinks.superseded_versions(spark, table) == [old]
+
+
+def test_rows_with_one_target_load_in_turn(spark, workdir):
+    """A table listed with and without a stored query ends with the last row's extract."""
+    row = dict(application_name="A", source_schema_name="S", source_table_name="region", target_schema_name="t")
+    work = [dict(row, customsql_ind=None),
+            dict(row, customsql_ind="Y", customsql_query="SELECT * FROM region WHERE r_regionkey < 2")]
+    out = rp.replicate(spark, work, rp.FolderSource(data_dir("sf0.001")), rp.FolderTarget(workdir), True)
+    assert [r["rows_loaded"] for r in out.collect()] == [5, 2]
+    assert sinks.read_table(spark, f"{workdir}/t/region").count() == 2

@@ -4,9 +4,11 @@ import os
 import shutil
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from geoferry.plans import exports, replication
+from geoferry.sources import sinks
 from geoferry.streaming import jobs
 from geoferry.streaming.batches import read_batches
 from tests.compare import same_rows
@@ -49,14 +51,23 @@ def test_ingest_restart_no_loss_no_repeat(spark):
     assert ok, detail
 
 
-def test_audit_counts_stream_matches_batch(spark):
+def test_audit_counts_survive_a_stop_and_match_batch(spark, monkeypatch):
     tables = data_dir("sf0.01")
     flat = _landing_copy(spark, tables, "audit_batch_status", 3)
     out = tempfile.mkdtemp(prefix="geoferry-stream-out-")
+    publish = sinks._publish
+
+    def stop_after_commit(*args):
+        publish(*args)
+        raise InterruptedError("stopped before the batch was logged as done")
+
+    monkeypatch.setattr(sinks, "_publish", stop_after_commit)
+    with pytest.raises(Exception):
+        jobs.audit_counts_stream(spark, flat, out)
+    monkeypatch.setattr(sinks, "_publish", publish)
     jobs.audit_counts_stream(spark, flat, out)
     jobs.audit_counts_stream(spark, flat, out)
-    from geoferry.sources import sinks
-    got = sinks.read_table(spark, f"{out}/counts")
+    got = jobs.audit_counts(spark, out)
     want = replication.audit_daily_summary(spark.read.parquet(f"{tables}/audit_batch_status.parquet"))
     ok, detail = same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.select(*got.columns).collect()])
     assert ok, detail
