@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from geoferry.functions import wkt
 from geoferry.operators.sizing import spread
@@ -108,6 +109,32 @@ def latest_per_feature(records: DataFrame) -> DataFrame:
                        "_b.HARVEST_AUTH_STATUS_CODE", "_b.UPDATE_TIMESTAMP", "_b.GEOMETRY")
 
 
+def feature_status_history(records: DataFrame) -> DataFrame:
+    """Periods in which a feature kept one authority status, whatever order its exports arrived in.
+
+    Of records with one feature and UPDATE_TIMESTAMP, the latest exported counts.
+    The last period of a feature is open: its ``valid_to`` is null.
+    """
+    counted = (records.where("MAP_FEATURE_ID is not null and UPDATE_TIMESTAMP is not null")
+               .groupBy("MAP_FEATURE_ID", "UPDATE_TIMESTAMP")
+               .agg(F.max_by(F.struct("HARVEST_AUTH_STATUS_CODE"), F.struct("exported_at", "record_no")).alias("_s")))
+    feature = Window.partitionBy("MAP_FEATURE_ID")
+    in_time = feature.orderBy("UPDATE_TIMESTAMP")
+    numbered = counted.select("MAP_FEATURE_ID", "_s.HARVEST_AUTH_STATUS_CODE", "UPDATE_TIMESTAMP",
+                              F.row_number().over(in_time).alias("_row"), F.count("*").over(feature).alias("_rows"),
+                              F.lag("_s").over(in_time).alias("_before"))
+    starts = numbered.where(F.col("_before").isNull() | ~F.col("_before.HARVEST_AUTH_STATUS_CODE").eqNullSafe(
+        F.col("HARVEST_AUTH_STATUS_CODE")))
+    next_row = F.coalesce(F.lead("_row").over(in_time), F.col("_rows") + 1)
+    return starts.select("MAP_FEATURE_ID", "HARVEST_AUTH_STATUS_CODE", F.col("UPDATE_TIMESTAMP").alias("valid_from"),
+                         F.lead("UPDATE_TIMESTAMP").over(in_time).alias("valid_to"),
+                         (next_row - F.col("_row")).cast("long").alias("updates"))
+
+
+def feature_status_history_job(spark, tables_dir):
+    return feature_status_history(parse_fta_exports(load_table(spark, tables_dir, "fta_exports"))[0])
+
+
 def merge_exports(spark: SparkSession, current_table: str, batch: DataFrame) -> DataFrame:
     """Upsert a batch of parsed records into the current feature table.
 

@@ -22,8 +22,9 @@ checks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from geoferry.functions import text, wkt
 from geoferry.operators import names, spatial
@@ -435,3 +436,40 @@ FROM permit_records p
 WHERE road_section_guid IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM road_sections r WHERE lower(r.road_section_guid) = lower(hex(p.road_section_guid)))
 """
+
+
+# --------------------------------------------------------------------------
+# monthly trend
+
+
+def permit_backlog_monthly(permits: DataFrame) -> DataFrame:
+    """Applications received, closed and open at the end of each month, per source system.
+
+    Repeated rows count once. An application closes at its decision or rejection, whichever
+    comes first but not before it was received. Every system has a row for every month in which any
+    application could be received, quiet months too.
+    """
+    received = F.col("received_date")
+    closing = F.least(*[F.when(F.col(c) >= received, F.col(c)) for c in ("app_decision_date", "rejected_date")])
+
+    def event(at: Column, is_received: int) -> Column:
+        return F.struct(F.trunc(at.cast("date"), "month").alias("month"), F.lit(is_received).alias("received"),
+                        F.lit(1 - is_received).alias("closed"))
+
+    events = (permits.where(received.isNotNull()).select(*PERMIT_COLUMNS).distinct()
+              .select("source_system_acronym", F.explode(F.array(event(received, 1), event(closing, 0))).alias("_e"))
+              .select("source_system_acronym", "_e.*").where("month is not null"))
+    sums = [F.sum(c).cast("long").alias(c) for c in ("received", "closed")]
+    monthly = materialize(events.groupBy("source_system_acronym", "month").agg(*sums))
+    first, last = monthly.where("received > 0").agg(F.min("month"), F.max("month")).first()
+    months = F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"), F.expr("interval 1 month"))
+    quiet = monthly.select("source_system_acronym").distinct().select(
+        "source_system_acronym", F.explode(months).alias("month"), F.lit(0).alias("received"), F.lit(0).alias("closed"))
+    so_far = Window.partitionBy("source_system_acronym").orderBy("month")
+    return (monthly.unionByName(quiet).where(F.col("month") <= F.lit(last).cast("date"))
+            .groupBy("source_system_acronym", "month").agg(*sums)
+            .withColumn("open_at_end", F.sum(F.col("received") - F.col("closed")).over(so_far)))
+
+
+def permit_backlog_monthly_job(spark, tables_dir):
+    return permit_backlog_monthly(load_table(spark, tables_dir, "permit_records"))

@@ -7,7 +7,7 @@ number of distinct spellings or rows of one key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geoferry.sources.tables import load_table
@@ -75,3 +75,35 @@ def road_guid_case_duplicates_job(spark, tables_dir):
 
 def parcel_pid_duplicates_job(spark, tables_dir):
     return parcel_pid_duplicates(load_table(spark, tables_dir, "parcels"))
+
+
+def replica_differences(source: DataFrame, replica: DataFrame, table_name: str) -> DataFrame:
+    """One row per key (the first column) whose rows are missing in the replica, extra there or changed.
+
+    Null equals null. Of a key that repeats, the sets of distinct rows are compared,
+    and a column has changed if its set of values has.
+    """
+    key, *others = source.columns
+    sides = source.withColumn("_copy", F.lit(False)).unionByName(replica.withColumn("_copy", F.lit(True)))
+    row = F.struct(*others)
+    both = sides.groupBy(key).agg(F.array_sort(F.collect_set(F.when(~F.col("_copy"), row))).alias("_source"),
+                                  F.array_sort(F.collect_set(F.when(F.col("_copy"), row))).alias("_replica"))
+
+    def values(rows: str, col: str) -> Column:
+        return F.array_sort(F.array_distinct(F.transform(rows, lambda r: F.struct(r[col]))))
+
+    changed = F.array_compact(F.array(*[F.when(values("_source", c) != values("_replica", c), F.lit(c))
+                                        for c in others]))
+    difference = (F.when(F.size("_replica") == 0, "missing").when(F.size("_source") == 0, "extra")
+                  .otherwise("changed"))
+    return both.where("_source != _replica").select(
+        F.lit(table_name).alias("table_name"), F.col(key).cast("string").alias("row_key"),
+        difference.alias("difference"), F.when(difference == "changed", changed).alias("changed_columns"))
+
+
+def replica_differences_job(spark, tables_dir):
+    """Harvest shapes and road sections against their replicas."""
+    shapes, roads = (replica_differences(load_table(spark, tables_dir, name),
+                                         load_table(spark, tables_dir, f"{name}_replica"), name)
+                     for name in ("harvest_shapes", "road_sections"))
+    return shapes.unionByName(roads)

@@ -15,6 +15,7 @@ day (also after a stop part-way) ends as if one complete run had happened.
 from __future__ import annotations
 
 import datetime as dt
+import json
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -31,6 +32,10 @@ CONTROL_COLUMNS = ["application_name", "source_schema_name", "source_table_name"
                    "target_table_name", "truncate_flag", "cdc_flag", "full_inc_flag", "cdc_column",
                    "replication_order", "customsql_ind", "customsql_query"]
 
+# The tables that manifests may copy.
+MANIFEST_SOURCE_TABLES = ("harvest_shapes", "permit_records", "fta_exports", "road_sections", "parcels",
+                          "ats_records", "place_names", "nr_regions", "nr_boundaries")
+
 OUTCOME_SCHEMA = T.StructType([
     T.StructField("application_name", T.StringType()), T.StructField("source_table_name", T.StringType()),
     T.StructField("target_table", T.StringType()), T.StructField("status", T.StringType()),
@@ -110,6 +115,20 @@ class FolderSource:
         return session.sql(sql)
 
 
+@dataclass
+class ListedSource:
+    """The listed tables of a folder, found by name in any case."""
+
+    root: str
+    tables: tuple[str, ...]
+
+    def read(self, spark: SparkSession, schema: str, table: str) -> DataFrame:
+        name = {t.lower(): t for t in self.tables}.get(table.lower())
+        if name is None:
+            raise FileNotFoundError(f"no source table {schema}.{table}")
+        return load_table(spark, self.root, name)
+
+
 @dataclass
 class JdbcSource:
     """Tables read over JDBC, partitioned when a numeric column and bounds are given."""
@@ -152,9 +171,13 @@ class FolderTarget:
 # replication
 
 
+def _target_name(row: dict) -> str:
+    return row.get("target_table") or row["source_table_name"]
+
+
 def _load_one(spark, row: dict, source, target, custom_sql: bool) -> dict:
     app, schema, table = row["application_name"], row["source_schema_name"], row["source_table_name"]
-    tname = f"{row['target_schema_name']}.{table}"
+    tname = f"{row['target_schema_name']}.{_target_name(row)}"
     out = {"application_name": app, "source_table_name": table, "target_table": tname,
            "status": "failed", "rows_loaded": None, "error": None}
     try:
@@ -162,7 +185,7 @@ def _load_one(spark, row: dict, source, target, custom_sql: bool) -> dict:
             extract = source.query(spark, schema, row["customsql_query"])
         else:
             extract = source.read(spark, schema, table)
-        rows = sinks.truncate_load(extract, target.path(row["target_schema_name"], table))
+        rows = sinks.truncate_load(extract, target.path(row["target_schema_name"], _target_name(row)))
         if rows == 0:
             out["status"] = "skipped"
         else:
@@ -172,22 +195,27 @@ def _load_one(spark, row: dict, source, target, custom_sql: bool) -> dict:
     return out
 
 
-def replicate(spark: SparkSession, work: list[dict], source, target, custom_sql: bool,
-              parallelism: int = 4) -> DataFrame:
+def _load_all(spark, work: list[dict], source, target, custom_sql: bool, parallelism: int) -> list[dict]:
     """Load each work row, starting them in list order with up to
-    ``parallelism`` tables in flight; returns one outcome row per work row.
+    ``parallelism`` tables in flight; returns one outcome per work row.
 
     Rows that share a target load one after another, so it ends with the last one's rows."""
     by_target: dict[str, list[int]] = {}
     for i, row in enumerate(work):
-        by_target.setdefault(target.path(row["target_schema_name"], row["source_table_name"]), []).append(i)
+        by_target.setdefault(target.path(row["target_schema_name"], _target_name(row)), []).append(i)
 
     def load(rows: list[int]) -> list[tuple[int, dict]]:
         return [(i, _load_one(spark, work[i], source, target, custom_sql)) for i in rows]
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         loaded = dict(outcome for group in pool.map(load, by_target.values()) for outcome in group)
-    return spark.createDataFrame([loaded[i] for i in range(len(work))], OUTCOME_SCHEMA)
+    return [loaded[i] for i in range(len(work))]
+
+
+def replicate(spark: SparkSession, work: list[dict], source, target, custom_sql: bool,
+              parallelism: int = 4) -> DataFrame:
+    """Load each work row (see ``_load_all``); one outcome row each."""
+    return spark.createDataFrame(_load_all(spark, work, source, target, custom_sql, parallelism), OUTCOME_SCHEMA)
 
 
 def work_list(control: DataFrame, application: str) -> list[dict]:
@@ -241,39 +269,36 @@ def replicate_audited(spark: SparkSession, control: DataFrame, application: str,
     return outcomes
 
 
-def manifest_work_list(spark: SparkSession, manifest_path: str) -> list[dict]:
-    """Tables of a JSON manifest, in list order: ``init.source_schema``,
+def manifest_work_list(manifest_id: int, text: str | None) -> list[dict]:
+    """Tables of one JSON manifest, in list order: ``init.source_schema``,
     ``init.target_schema`` and ``sor_object[{obj, cdc_column}]``. Source names
-    are upper-cased; target names are kept as written."""
-    m = spark.read.option("multiLine", True).json(manifest_path)
-    rows = m.select(F.col("init.source_schema").alias("s"), F.col("init.target_schema").alias("t"),
-                    F.posexplode("sor_object").alias("pos", "o")).orderBy("pos").collect()
-    return [{"application_name": None, "source_schema_name": r["s"], "source_table_name": r["o"]["obj"].upper(),
-             "target_schema_name": r["t"], "target_table": r["o"]["obj"], "customsql_ind": None}
-            for r in rows]
-
-
-def replicate_from_manifest(spark: SparkSession, manifest_path: str, source, target) -> DataFrame:
-    """Copy each manifest table in list order, one after another; a failed
-    table does not stop the rest. The target keeps the name as written."""
-    outcomes = []
-    for row in manifest_work_list(spark, manifest_path):
-        out = _load_one(spark, dict(row, source_table_name=row["source_table_name"]),
-                        source, _NamedTarget(target, row["target_table"]), False)
-        out["target_table"] = f"{row['target_schema_name']}.{row['target_table']}"
-        outcomes.append(out)
-    return spark.createDataFrame(outcomes, OUTCOME_SCHEMA)
-
-
-@dataclass
-class _NamedTarget:
-    """A target whose table name is fixed, whatever the source table is called."""
-
-    inner: FolderTarget
-    table: str
-
-    def path(self, schema: str, _table: str) -> str:
-        return self.inner.path(schema, self.table)
+    are upper-cased; target names are kept as written. Raises ``ValueError`` for text that is not JSON."""
+    manifest = json.loads(text or "")
+    return [{"application_name": None, "source_schema_name": manifest["init"]["source_schema"],
+             "source_table_name": entry["obj"].upper(), "target_schema_name": manifest["init"]["target_schema"],
+             "target_table": entry["obj"], "manifest_id": manifest_id, "position": position}
+            for position, entry in enumerate(manifest["sor_object"], 1)]
+
+
+def replicate_from_manifests(spark: SparkSession, manifests: DataFrame, source, target,
+                             parallelism: int = 4) -> tuple[DataFrame, DataFrame]:
+    """Copy the tables that manifests (``manifest_id, manifest``) list, in order of id and list.
+
+    Returns one outcome per listed table, and the manifests that are not JSON with
+    the reason; these copy nothing. A failed table does not stop the rest.
+    """
+    work, rejected = [], []
+    for row in manifests.select("manifest_id", "manifest").orderBy("manifest_id").collect():
+        try:
+            work += manifest_work_list(row["manifest_id"], row["manifest"])
+        except ValueError as exc:
+            rejected.append((row["manifest_id"], str(exc)))
+    outcomes = [(row["manifest_id"], row["position"], f"{row['source_schema_name']}.{row['source_table_name']}",
+                 out["target_table"], out["status"], out["rows_loaded"], out["error"])
+                for row, out in zip(work, _load_all(spark, work, source, target, False, parallelism))]
+    return (spark.createDataFrame(outcomes, "manifest_id long, position int, source_table string, "
+                                            "target_table string, status string, rows_loaded long, error string"),
+            spark.createDataFrame(rejected, "manifest_id long, reason string"))
 
 
 # --------------------------------------------------------------------------
@@ -387,6 +412,15 @@ def replicate_application_job(spark, tables_dir, application: str = "FTA", targe
                                  FolderSource(tables_dir), target)
 
 
+def replicate_from_manifest_job(spark, tables_dir, target_root: str | None = None):
+    """Outcomes of all manifests; those that are not JSON go to ``<target_root>/_rejected_manifests``."""
+    root = target_root or fresh_workspace(spark, "manifest-replica")
+    outcomes, rejected = replicate_from_manifests(spark, load_table(spark, tables_dir, "replication_manifests"),
+                                                  ListedSource(tables_dir, MANIFEST_SOURCE_TABLES), FolderTarget(root))
+    sinks.commit(rejected, f"{root}/_rejected_manifests")
+    return outcomes
+
+
 def custom_sql_extract_job(spark, tables_dir):
     return custom_sql_extracts(spark, load_table(spark, tables_dir, "cdc_master_table_list"),
                                FolderSource(tables_dir))

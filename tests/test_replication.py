@@ -128,21 +128,19 @@ def test_control_rows_check(spark):
                    ("t3", "custom_sql_ignored"), ("t3", "duplicate_active"), ("t3", "duplicate_active")]
 
 
-def test_replicate_from_manifest(spark, workdir):
-    src = f"{workdir}/source"
-    tables = data_dir("sf0.001")
-    for name in ("region", "nation"):
-        spark.read.parquet(f"{tables}/{name}.parquet").write.parquet(f"{src}/{name.upper()}.parquet")
-    manifest = f"{workdir}/manifest.json"
-    with open(manifest, "w") as fh:
-        fh.write('{"init": {"source_schema": "S", "target_schema": "t"}, "sor_object": ['
-                 '{"obj": "region", "cdc_column": "x"}, {"obj": "missing", "cdc_column": null},'
-                 '{"obj": "nation", "cdc_column": "y"}]}')
-    out = rp.replicate_from_manifest(spark, manifest, rp.FolderSource(src), rp.FolderTarget(f"{workdir}/tgt"))
-    got = [(r["source_table_name"], r["target_table"], r["status"], r["rows_loaded"]) for r in out.collect()]
-    assert got == [("REGION", "t.region", "success", 5), ("MISSING", "t.missing", "failed", None),
-                   ("NATION", "t.nation", "success", 25)]
-    assert sinks.read_table(spark, f"{workdir}/tgt/t/region").count() == 5
+def test_replicate_from_manifests(spark, workdir):
+    manifests = spark.createDataFrame([
+        (2, '{"init": {"source_schema": "s", "target_schema": "t"}, "sor_object": [{"obj": "Nation"}]}'),
+        (1, '{"init": {"source_schema": "S", "target_schema": "t"}, "sor_object": ['
+            '{"obj": "region", "cdc_column": "x"}, {"obj": "part", "cdc_column": null}, {"obj": "region"}]}'),
+        (3, '{"init": {"source_schema": "S"'), (4, None)], "manifest_id long, manifest string")
+    out, rejected = rp.replicate_from_manifests(
+        spark, manifests, rp.ListedSource(data_dir("sf0.001"), ("region", "nation")), rp.FolderTarget(workdir))
+    assert [tuple(r)[:6] for r in out.collect()] == [
+        (1, 1, "S.REGION", "t.region", "success", 5), (1, 2, "S.PART", "t.part", "failed", None),
+        (1, 3, "S.REGION", "t.region", "success", 5), (2, 1, "s.NATION", "t.Nation", "success", 25)]
+    assert [r["manifest_id"] for r in rejected.collect()] == [3, 4]
+    assert sinks.read_table(spark, f"{workdir}/t/region").count() == 5
 
 
 def test_layer_and_json_sources(spark, workdir):
