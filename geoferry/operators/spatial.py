@@ -7,8 +7,9 @@ Spark has no spatial index, so each join is an equi-join on grid cells:
 * each feature is keyed by the cell of one anchor point. A polygon that
   contains the feature contains that point, so its box covers that cell: no
   match is lost and no pair is produced twice;
-* boxes filter the candidates, and only then does the exact predicate run,
-  in an Arrow-batched kernel with the layer's rings attached by key.
+* a feature whose box lies in a cell that the polygon fills needs no more;
+* boxes filter the other candidates, and only then does the exact predicate
+  run, in an Arrow-batched kernel with the layer's rings attached by key.
 
 Features must carry a unique key; callers join the matches back to their own
 rows, so duplicate input rows and unmatched rows are kept by the caller.
@@ -26,19 +27,30 @@ from geoferry.operators.sizing import MAX_BROADCAST_BYTES, MAX_BROADCAST_ROWS
 from geoferry.session import materialize
 
 # Grid cell edge in layer units (metres for EPSG:3005). Districts span
-# hundreds of kilometres, so each covers a few dozen cells.
-DEFAULT_CELL = 50_000.0
+# hundreds of kilometres, so each covers a few dozen cells and fills many.
+DEFAULT_CELL = 40_000.0
+# A filled cell stays inside its polygon by so many units, clear of the border.
+MARGIN = 1.0
 
 
 def _cell(v: Column, cell: float) -> Column:
     return F.floor(v / F.lit(cell)).cast("long")
 
 
+def _square(cx: str, cy: str, cell: float) -> Column:
+    """A grid cell and its margin as a flattened polygon."""
+    left, low = F.col(cx) * cell - MARGIN, F.col(cy) * cell - MARGIN
+    right, high = left + cell + 2 * MARGIN, low + cell + 2 * MARGIN
+    return F.struct(F.lit("POLYGON").alias("kind"), F.array(left, right, right, left, left).alias("xs"),
+                    F.array(low, low, high, high, low).alias("ys"), F.array(F.lit(5)).alias("ring_sizes"),
+                    F.array(F.lit(1)).alias("part_rings"))
+
+
 @dataclass
 class PreparedLayer:
-    """A polygon layer ready for spatial joins: the grid-cell index (keys and
-    boxes only) and the flattened shapes by key, each broadcast when the
-    measured layer is small."""
+    """A polygon layer ready for spatial joins: the grid-cell index (keys, boxes
+    and whether the polygon fills the cell) and the flattened shapes by key,
+    each broadcast when the measured layer is small."""
 
     index: DataFrame
     shapes: DataFrame
@@ -61,9 +73,10 @@ def prepare_layer(layer: DataFrame, key: str, geom: str, cell: float = DEFAULT_C
                      F.sum(span("xmin", "xmax") * span("ymin", "ymax")).alias("c")).first()
     small = ((stats["n"] or 0) <= MAX_BROADCAST_ROWS and (stats["c"] or 0) <= MAX_BROADCAST_ROWS
              and 16 * (stats["v"] or 0) <= MAX_BROADCAST_BYTES)
-    index = (base.select("_lk", "_lbox", "_lsrid")
-             .withColumn("cx", F.explode(F.sequence(_cell(F.col("_lbox.xmin"), cell), _cell(F.col("_lbox.xmax"), cell))))
+    cells = (base.withColumn("cx", F.explode(F.sequence(_cell(F.col("_lbox.xmin"), cell), _cell(F.col("_lbox.xmax"), cell))))
              .withColumn("cy", F.explode(F.sequence(_cell(F.col("_lbox.ymin"), cell), _cell(F.col("_lbox.ymax"), cell)))))
+    filled = F.coalesce(udfs.contains_shape(F.col("_lflat"), _square("cx", "cy", cell)), F.lit(False))
+    index = materialize(cells.select("_lk", "_lbox", "_lsrid", "cx", "cy", filled.alias("_filled")))
     shapes = base.select("_lk", "_lflat")
     if small:
         index, shapes = F.broadcast(index), F.broadcast(shapes)
@@ -72,6 +85,7 @@ def prepare_layer(layer: DataFrame, key: str, geom: str, cell: float = DEFAULT_C
 
 def _candidates(features: DataFrame, anchor_x: Column, anchor_y: Column, inner_box: Column,
                 layer: PreparedLayer, srid: Column | None) -> DataFrame:
+    """Features beside the polygons that may hold them. ``_sure`` ones do; the others have the rings."""
     cell = layer.cell
     f = features.select(anchor_x.alias("_ax"), anchor_y.alias("_ay"), inner_box.alias("_fbox"),
                         *([srid.alias("_fsrid")] if srid is not None else []), "*")
@@ -82,7 +96,11 @@ def _candidates(features: DataFrame, anchor_x: Column, anchor_y: Column, inner_b
             & (F.col("_fbox.ymin") >= F.col("_lbox.ymin")) & (F.col("_fbox.ymax") <= F.col("_lbox.ymax")))
     if srid is not None:
         cond = cond & (F.col("_fsrid") == F.col("_lsrid"))
-    return j.where(cond)
+    sure = (F.col("_filled") & (_cell(F.col("_fbox.xmin"), cell) == _cell(F.col("_fbox.xmax"), cell))
+            & (_cell(F.col("_fbox.ymin"), cell) == _cell(F.col("_fbox.ymax"), cell)))
+    # Rings are attached only where the kernel has to decide.
+    unsure = j.where(cond).withColumn("_sure", sure).withColumn("_ask", F.when(~F.col("_sure"), F.col("_lk")))
+    return unsure.join(layer.shapes.withColumnRenamed("_lk", "_ring_key"), F.col("_ask") == F.col("_ring_key"), "left")
 
 
 def containing(features: DataFrame, keys: list[str], geom: str, layer: PreparedLayer,
@@ -94,8 +112,8 @@ def containing(features: DataFrame, keys: list[str], geom: str, layer: PreparedL
                                                       wkt.bbox(g).alias("_ibox"), g["srid"].alias("_isrid"))
     cand = _candidates(usable, F.element_at(F.col("_fflat.xs"), 1), F.element_at(F.col("_fflat.ys"), 1),
                        F.col("_ibox"), layer, F.col("_isrid"))
-    cand = cand.join(layer.shapes, "_lk")
-    hit = cand.where(udfs.contains_shape(F.col("_lflat"), F.col("_fflat")))
+    asked = F.when(~F.col("_sure"), F.col("_fflat"))
+    hit = cand.where(F.col("_sure") | udfs.contains_shape(F.col("_lflat"), asked))
     return hit.select(*keys, F.col("_lk").alias(layer_key))
 
 
@@ -104,8 +122,8 @@ def holding_point(points: DataFrame, keys: list[str], x: str, y: str, layer: Pre
     """(keys..., layer_key) for every layer polygon whose interior holds the point."""
     pts = points.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(*keys, x, y)
     box = F.struct(F.col(x).alias("xmin"), F.col(y).alias("ymin"), F.col(x).alias("xmax"), F.col(y).alias("ymax"))
-    cand = _candidates(pts, F.col(x), F.col(y), box, layer, None).join(layer.shapes, "_lk")
-    hit = cand.where(udfs.point_in_interior(F.col(x), F.col(y), F.col("_lflat")))
+    cand = _candidates(pts, F.col(x), F.col(y), box, layer, None)
+    hit = cand.where(F.col("_sure") | udfs.point_in_interior(F.col(x), F.col(y), F.col("_lflat")))
     return hit.select(*keys, F.col("_lk").alias(layer_key))
 
 

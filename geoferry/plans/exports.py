@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 
 from geoferry.functions import wkt
 from geoferry.operators.sizing import spread
-from geoferry.plans.shapes import _locate_points, with_geometry, with_lonlat, with_representative_point
+from geoferry.plans.shapes import SRID, _locate_points, with_geometry, with_lonlat, with_representative_point
 from geoferry.session import fresh_workspace, ship_package
 from geoferry.sources import sinks
 from geoferry.sources.tables import load_table
@@ -157,7 +157,8 @@ GEOMETRY_SOURCE_COLUMNS = ["HVA_SKEY", "MAP_FEATURE_ID", "FEATURE_AREA", "FEATUR
 def replicate_geometry(spark: SparkSession, source: DataFrame, target_root: str, source_table: str = "harvest_shapes",
                        columns: list[str] = GEOMETRY_SOURCE_COLUMNS, geometry: str = "GEOMETRY"):
     """Copy a feature table through WKT into ``<target_root>/<lower-cased
-    table>`` with lower-cased columns, tagged EPSG:3005.
+    table>`` with lower-cased columns. The target's ``geometry`` column names
+    its reference system, EPSG:3005, in its metadata (``srid``).
 
     Rows without a shape are skipped; the target is replaced even when no row
     has one. If any shape is not WKT the load fails, the target keeps its old
@@ -168,7 +169,7 @@ def replicate_geometry(spark: SparkSession, source: DataFrame, target_root: str,
     target = f"{target_root}/{source_table.lower()}"
     if rejects.limit(1).count() > 0:
         return (sinks.read_table(spark, target) if sinks.exists(spark, target) else None), rejects
-    rows = g.select(wkt.normalize(F.col(geometry)).alias("geometry"),
+    rows = g.select(wkt.normalize(F.col(geometry)).alias("geometry", metadata={"srid": SRID}),
                     *[F.col(c).alias(c.lower()) for c in columns])
     sinks.commit(rows, target)
     return sinks.read_table(spark, target), rejects

@@ -62,23 +62,29 @@ def road_rows(roads: DataFrame) -> DataFrame:
             .withColumn("_road_valid", F.coalesce(F.col("_g.valid"), F.lit(False))))
 
 
-def _shape_places(shapes: DataFrame, keys: list[str], boundaries: DataFrame, layer) -> DataFrame:
-    """Per shape: point in degrees plus each containing boundary (or one null row)."""
-    pts = with_representative_point(shapes)
-    pts = with_lonlat(pts.select(*keys, F.col("_rp.x").alias("_px"), F.col("_rp.y").alias("_py"), "_g"),
-                      "_px", "_py", "_lon", "_lat")
-    inside = spatial.containing(pts, keys, "_g", layer, "boundary_id")
-    attrs = F.broadcast(boundaries.select("boundary_id", F.col("nr_region_boundary").alias("_b_region"),
-                                          F.col("nr_district_boundary").alias("_b_district")))
-    return (pts.select(*keys, "_lon", "_lat").join(inside, keys, "left")
-            .join(attrs, "boundary_id", "left"))
+def shape_points(harvest: DataFrame, roads: DataFrame) -> DataFrame:
+    """Every parsable area shape and every road row, with its point in degrees.
+
+    ``_hva`` or ``_guid_lower`` is what permits name the shape by; ``_shape``
+    numbers the rows, so repeated ids stay apart. The rows are written once:
+    permits and boundaries are both joined to them, and neither join parses a
+    shape again.
+    """
+    areas = area_shapes(harvest).select(F.col("HVA_SKEY").alias("_hva"), F.lit(None).cast("string").alias("_guid_lower"),
+                                        F.lit(True).alias("_parsed"), "_g")
+    lines = road_rows(roads).select(F.lit(None).cast(harvest.schema["HVA_SKEY"].dataType).alias("_hva"), "_guid_lower",
+                                    F.col("_road_valid").alias("_parsed"), "_g")
+    pts = (with_representative_point(areas.withColumn("_area", F.lit(True)).unionByName(lines.withColumn("_area", F.lit(False))))
+           .withColumns({"_px": F.col("_rp.x"), "_py": F.col("_rp.y"), "_shape": F.monotonically_increasing_id()}))
+    return materialize(with_lonlat(pts, "_px", "_py", "_lon", "_lat").drop("_rp", "_px", "_py"))
 
 
 def location_matches(permits: DataFrame, places: DataFrame) -> DataFrame:
     """(location, geographical_name, average_lat, average_lon) for every
     distinct location text and every place-name average it matches."""
-    locs = permits.select("location").where(F.col("location").isNotNull()).distinct()
-    return names.ilike_matches(locs, "location", names.place_name_averages(places), "geographical_name")
+    locs = materialize(permits.select("location").where(F.col("location").isNotNull()).distinct())
+    averages = materialize(names.place_name_averages(places))
+    return names.ilike_matches(locs, "location", averages, "geographical_name")
 
 
 # --------------------------------------------------------------------------
@@ -103,45 +109,42 @@ def permit_road_join(permits: DataFrame, roads: DataFrame) -> DataFrame:
                     F.col("_rid").alias("road_section_id"), F.col("_road_valid").alias("has_geometry")))
 
 
-def _merged(permits: DataFrame, harvest: DataFrame, roads: DataFrame) -> DataFrame:
+def _merged(permits: DataFrame, areas: DataFrame, roads: DataFrame) -> DataFrame:
     """Permit rows times matching area shapes times matching road rows, with
-    the merged shape chosen: ``_src`` is 'area', 'road' or null."""
-    hs = area_shapes(harvest).select(F.col("HVA_SKEY").alias("_hva"), F.col("MAP_FEATURE_ID").alias("_mfid"),
-                                     F.col("GEOMETRY").alias("_area_wkt"))
-    rs = road_rows(roads).select("_guid_lower", F.col("road_section_guid").alias("_rguid"), "_road_valid",
-                                 F.col("geometry").alias("_road_wkt"))
+    the merged shape chosen: ``_src`` is 'area', 'road' or null.
+
+    ``areas`` has ``_hva, _area_shape`` and ``roads`` ``_guid_lower,
+    _road_shape``, null where a road's shape doesn't parse; ``_merged_shape`` is
+    the chosen one's.
+    """
     p = permits.withColumn("_guid_hex", text.hex_key(F.col("road_section_guid")))
     # Shape tables are joined by key; adaptive execution broadcasts them when
     # their measured size is small and otherwise splits skewed permit keys.
-    p = p.join(hs, p["hva_skey"] == F.col("_hva"), "left")
-    p = p.join(rs, p["_guid_hex"] == F.col("_guid_lower"), "left")
-    src = (F.when(F.col("_mfid").isNotNull(), F.lit("area"))
-           .when(F.col("_road_valid"), F.lit("road")))
-    return p.withColumn("_src", src)
+    p = p.join(areas, p["hva_skey"] == F.col("_hva"), "left")
+    p = p.join(roads, p["_guid_hex"] == F.col("_guid_lower"), "left")
+    src = (F.when(F.col("_area_shape").isNotNull(), F.lit("area"))
+           .when(F.col("_road_shape").isNotNull(), F.lit("road")))
+    return p.withColumn("_src", src).withColumn("_merged_shape", F.coalesce("_area_shape", "_road_shape"))
 
 
 def permit_geometry_merge(permits: DataFrame, harvest: DataFrame, roads: DataFrame) -> DataFrame:
-    m = _merged(permits, harvest, roads)
-    geom = F.when(F.col("_src") == "area", F.col("_area_wkt")).when(F.col("_src") == "road", F.col("_road_wkt"))
+    m = _merged(permits, area_shapes(harvest).select(F.col("HVA_SKEY").alias("_hva"), F.col("GEOMETRY").alias("_area_shape")),
+                road_rows(roads).select("_guid_lower", F.when(F.col("_road_valid"), F.col("geometry")).alias("_road_shape")))
     return m.select("authorization_id", "hva_skey", F.col("_guid_hex").alias("guid_hex"),
-                    F.col("_src").alias("geometry_source"), geom.alias("geometry"))
+                    F.col("_src").alias("geometry_source"), F.col("_merged_shape").alias("geometry"))
 
 
 def _with_places(permits: DataFrame, harvest: DataFrame, roads: DataFrame, boundaries: DataFrame) -> DataFrame:
-    """Merged rows with the merged shape's point and containing boundaries.
-
-    Area and road shapes go through one per-shape pipeline, keyed by their
-    source and id, so each kernel stage runs once for both."""
-    m = _merged(permits, harvest, roads)
-    shapes = (area_shapes(harvest).select(F.lit("area").alias("_msrc"),
-                                          F.col("MAP_FEATURE_ID").cast("string").alias("_mkey"), "_g")
-              .unionByName(road_rows(roads).where(F.col("_road_valid")).select(
-                  F.lit("road").alias("_msrc"), F.col("road_section_guid").alias("_mkey"), "_g")))
-    places = _shape_places(shapes, ["_msrc", "_mkey"], boundaries, boundary_layer(boundaries))
-    m = m.withColumn("_mkey", F.when(F.col("_src") == "area", F.col("_mfid").cast("string"))
-                     .when(F.col("_src") == "road", F.col("_rguid")))
-    return m.join(places, (m["_mkey"] == places["_mkey"]) & (m["_src"] == places["_msrc"]), "left").drop(
-        places["_mkey"])
+    """Merged rows with the merged shape's point and containing boundaries."""
+    shapes = shape_points(harvest, roads)
+    m = _merged(permits, shapes.where("_area").select("_hva", F.col("_shape").alias("_area_shape")),
+                shapes.where("not _area").select("_guid_lower", F.when(F.col("_parsed"), F.col("_shape")).alias("_road_shape")))
+    inside = spatial.containing(shapes, ["_shape"], "_g", boundary_layer(boundaries), "boundary_id")
+    attrs = boundaries.select("boundary_id", F.col("nr_region_boundary").alias("_b_region"),
+                              F.col("nr_district_boundary").alias("_b_district"))
+    places = (shapes.where("_parsed").select("_shape", "_lon", "_lat").join(inside, "_shape", "left")
+              .join(attrs, "boundary_id", "left"))
+    return m.join(places, F.col("_merged_shape") == F.col("_shape"), "left")
 
 
 def permit_boundaries(permits: DataFrame, harvest: DataFrame, roads: DataFrame, boundaries: DataFrame) -> DataFrame:
