@@ -14,9 +14,8 @@ are split by shape and each group gets an equi-join key:
   first is a wildcard, or length alone when both ends are wildcards;
 * names with ``%`` join on the first character when it is literal, else on
   the last character;
-* names with ``%`` and wildcards at both ends carry no anchor; they are joined
-  by a broadcast nested loop, which is only allowed when their count is proven
-  small.
+* names with ``%`` and wildcards at both ends carry no anchor; few of them are
+  joined by a broadcast nested loop, many by a literal piece of the name.
 
 All matching runs on the distinct location texts, never on repeated rows.
 """
@@ -32,7 +31,7 @@ from geoferry.operators.sizing import broadcast_if_small, fits_in_broadcast
 # cannot occur in text that reached us through Parquet strings as a name.
 _ESC = "\u0000"
 
-# Unanchored patterns are matched by a nested loop; refuse beyond this many.
+# Up to this many unanchored patterns are matched by a nested loop, more by a literal piece.
 MAX_UNANCHORED_PATTERNS = 10_000
 
 
