@@ -1,4 +1,4 @@
-"""Passages that repeat across documents, found by content-defined chunks."""
+"""Passages that repeat across documents, found by shared seeds and confirmed on the texts."""
 
 from __future__ import annotations
 
@@ -6,100 +6,134 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoferry.llm.text import stored
 from geoferry.session import ship_package
 from geoferry.sources.tables import load_table
 
-# The rolling hash covers 32 bytes: older ones have been shifted out of it.
-GEAR = np.random.default_rng(5).integers(0, 1 << 32, 256, np.uint64).astype(np.uint32)
-# A chunk ends where the hash is the lowest within so many bytes on both sides.
-REACH = 24
+# A seed is a run of so many bytes; of so many neighbouring runs at least one is a seed. So a passage of
+# 101 bytes has one wherever it stands, and 51 words of a single letter are as long.
+SEED, WINDOW = 32, 70
+# Seeds of a document are compared in stretches of so many characters, with so many around them.
+STRETCH, AROUND = 1024, 256
+BYTES = np.random.default_rng(5).integers(0, 1 << 63, 256, np.uint64)
 
 
-def chunk_ends(text: np.ndarray) -> np.ndarray:
-    """Where the chunks of UTF-8 bytes end; each end depends on the bytes around it alone.
+def lowest(values: np.ndarray, size: int) -> np.ndarray:
+    """The minimum of every ``size`` neighbouring values."""
+    width = 1
+    while 2 * width <= size:
+        values = np.minimum(values[:-width], values[width:])
+        width *= 2
+    rest = size - width
+    return np.minimum(values[:len(values) - rest], values[rest:])
 
-    Chunks are over ``REACH`` bytes long, but for the last, and 49 on average,
-    so an insertion changes one or two of them. Ends are moved to the next character.
-    """
-    hashes = GEAR[text]
-    for shift in (1, 2, 4, 8, 16):  # adds up the table values of 32 bytes, each shifted by its age
-        older = np.zeros_like(hashes)
-        older[shift:] = hashes[:-shift] << np.uint32(shift)
-        hashes = hashes + older
-    lowest, size = hashes, 1
-    padded = np.pad(lowest, (REACH, REACH), constant_values=0xFFFFFFFF)
-    while 2 * size <= 2 * REACH + 1:
-        padded = np.minimum(padded[:-size], padded[size:])
-        size *= 2
-    rest = 2 * REACH + 1 - size
-    lowest = np.minimum(padded[:len(hashes)], padded[rest:rest + len(hashes)])
-    ends = np.flatnonzero(hashes == lowest) + 1
-    ends = ends[np.diff(ends, prepend=-REACH) > REACH]  # of equal hashes side by side the first counts
-    starts = np.flatnonzero((text & 0xC0) != 0x80)
-    ends = np.append(starts, len(text))[np.searchsorted(starts, ends)]
-    return np.unique(np.append(ends[ends < len(text)], len(text)))
 
+def seeds(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the seeds of UTF-8 bytes begin, and their hashes.
 
-def chunks(docs: DataFrame) -> DataFrame:
-    """``doc_id, start, end, words, digest`` of every chunk of whole texts; places are in code points."""
+    Those runs are chosen whose hash is the lowest of ``WINDOW`` neighbouring
+    ones, which depends on the text nearby alone.
+    """
+    hashes, size = BYTES[text], 1
+    while size < SEED and len(hashes) > size:
+        hashes = hashes[:-size] * np.uint64(0x9E3779B97F4A7C15) + hashes[size:]
+        hashes ^= hashes >> np.uint64(29)
+        size *= 2
+    if size < SEED or len(hashes) < WINDOW:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    low = np.pad(~lowest(hashes, WINDOW), WINDOW - 1, constant_values=np.uint64(0xFFFFFFFFFFFFFFFF))
+    at = np.flatnonzero(hashes == ~lowest(low, WINDOW))
+    # Text that repeats itself at once has the same seed again and again: one in each window is enough.
+    again = (np.diff(hashes[at]) == 0) & (np.diff(at) <= SEED) & (np.diff(at // WINDOW) == 0)
+    at = at[np.append(True, ~again)]
+    return at, hashes[at]
+
+
+def document_seeds(docs: DataFrame) -> DataFrame:
+    """``doc_id, place, digest`` of every seed of whole texts; places are in code points."""
     ship_package(docs.sparkSession)
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from xxhash import xxh3_64_intdigest
-
         for batch in batches:
             for few in (batch.slice(at, 500) for at in range(0, batch.num_rows, 500)):
-                owners, columns = [], [[], [], [], []]
+                owners, places, digests = [], [], []
                 for row, text in enumerate(few["text"]):
-                    text = text.as_py()
-                    if not text:
-                        continue
-                    codes = np.frombuffer(text, np.uint8)
-                    ends = chunk_ends(codes)
-                    starts = np.append(0, ends[:-1])
-                    places = np.append(0, np.cumsum((codes & 0xC0) != 0x80))
-                    blank = (codes == 32) | ((codes >= 9) & (codes <= 13))
-                    words = np.append(0, np.cumsum(~blank & np.append(True, blank[:-1])))
-                    owners.append(np.full(len(ends), row))
-                    digests = [xxh3_64_intdigest(text[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
-                    for column, values in zip(columns, (places[starts], places[ends], words[ends] - words[starts],
-                                                        np.array(digests, np.uint64).view(np.int64))):
-                        column.append(values)
+                    codes = np.frombuffer(text.as_py() or b"", np.uint8)
+                    at, hashes = seeds(codes)
+                    if len(at):
+                        owners.append(np.full(len(at), row))
+                        places.append(np.append(0, np.cumsum((codes & 0xC0) != 0x80))[at])
+                        digests.append(hashes.view(np.int64))
                 if owners:
-                    ids = few["doc_id"].take(pa.array(np.concatenate(owners)))
-                    yield pa.RecordBatch.from_arrays([ids, *(pa.array(np.concatenate(c).astype(np.int64)) for c in columns)],
-                                                     ["doc_id", "start", "end", "words", "digest"])
+                    yield pa.RecordBatch.from_arrays(
+                        [few["doc_id"].take(pa.array(np.concatenate(owners))), pa.array(np.concatenate(places).astype(np.int64)),
+                         pa.array(np.concatenate(digests))], ["doc_id", "place", "digest"])
 
     return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(
-        cut, f"doc_id {id_type}, start long, end long, words long, digest long")
+        cut, f"doc_id {id_type}, place long, digest long")
+
+
+def equal_stretches(text: str, other: str, at: int, least_words: int) -> Iterator[tuple[int, int]]:
+    """Start and end in ``text`` of what it shares with ``other``, laid on it from ``at`` on, in ``least_words`` words or more."""
+    piece = text[at:at + len(other)]
+    one, two = (np.frombuffer(x.encode("utf-32-le", "surrogatepass"), np.uint32) for x in (piece, other[:len(piece)]))
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], one == two, [False]]).astype(np.int8)))
+    for start, end in edges.reshape(-1, 2).tolist():
+        if end - start >= 2 * least_words - 1 and len(piece[start:end].encode("utf-8", "surrogatepass").split()) >= least_words:
+            yield at + start, at + end
 
 
 def repeated_passages(docs: DataFrame, least_words: int = 25) -> DataFrame:
     """``doc_id, start, end, words, first_doc_id``: passages that a document with a smaller id has too.
 
-    Neighbouring chunks that both occur elsewhere make one passage; those under
-    ``least_words`` are left out. A repeated passage shows but for its
-    edges, which share a chunk with other text: one of over 50 words always
-    keeps enough. ``first_doc_id`` is the smallest id that has the passage's
-    first chunk. Text that repeats within one document only, in null texts or in rows
-    without an id isn't reported; repeated rows count once. Other columns are ignored.
+    Every seed is looked up in the document with the smallest id that has it, and
+    the two texts are compared outwards from there, so passages are reported
+    up to their last common character. Those under ``least_words`` are left
+    out; those that overlap make one, with the ``first_doc_id`` of its start. Text that
+    repeats within one document only, in null texts or in rows without an id isn't
+    reported; repeated rows count once. Other columns are ignored.
     """
-    cut = stored(chunks(docs.where(F.col("doc_id").isNotNull())), "chunks")
-    shared = (cut.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("_last"))
-              .where("first_doc_id < _last").drop("_last"))
-    later = cut.join(shared, "digest").where("doc_id > first_doc_id").drop("digest").distinct()
-    order = Window.partitionBy("doc_id").orderBy("start", "end")
-    begins = F.coalesce(F.lag("end").over(order) != F.col("start"), F.lit(True))
-    runs = later.withColumn("_begins", begins.cast("int")).withColumn("_run", F.sum("_begins").over(order))
-    return (runs.groupBy("doc_id", "_run")
-            .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"),
-                 F.min_by("first_doc_id", "start").alias("first_doc_id"))
-            .where(F.col("words") >= least_words).drop("_run"))
+    docs = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    found = stored(document_seeds(docs), "seeds")
+    firsts = (found.groupBy("digest").agg(F.min(F.struct("doc_id", "place")).alias("_first"), F.max("doc_id").alias("_last"))
+              .where("_first.doc_id < _last").select("digest", F.col("_first.doc_id").alias("first_doc_id"), F.col("_first.place").alias("_from")))
+    # Seeds at the same distance from their first place are compared together.
+    pairs = (found.join(firsts, "digest").where("doc_id > first_doc_id")
+             .groupBy("doc_id", "first_doc_id", (F.col("place") - F.col("_from")).alias("_shift"), F.floor(F.col("place") / STRETCH).alias("_part"))
+             .agg(F.min("place").alias("_low"), F.max("place").alias("_high")))
+    pairs = stored(pairs, "pairs")
+    before = F.least(F.lit(AROUND), F.col("_low"), F.col("_low") - F.col("_shift"))
+    start, size = F.col("_low") - before, F.col("_high") - F.col("_low") + before + SEED + AROUND
+    others = (pairs.join(docs.withColumnRenamed("doc_id", "first_doc_id"), "first_doc_id")
+              .select("doc_id", F.struct(start.alias("at"), "first_doc_id", F.substring(
+                  "text", (start - F.col("_shift") + 1).cast("int"), size.cast("int")).alias("text")).alias("_other"))
+              .groupBy("doc_id").agg(F.collect_list("_other").alias("_others")))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for doc_id, text, others in zip(batch["doc_id"], batch["text"], batch["_others"]):
+                doc_id, text = doc_id.as_py(), text.as_py() or ""
+                passages: list[list] = []
+                for start, first, end in sorted({(a, o["first_doc_id"], b) for o in others.as_py()
+                                                 for a, b in equal_stretches(text, o["text"], o["at"], least_words)}):
+                    if passages and start < passages[-1][1]:
+                        passages[-1][1] = max(end, passages[-1][1])
+                    else:
+                        passages.append([start, end, first])
+                rows += [(doc_id, a, b, len(text[a:b].encode("utf-8", "surrogatepass").split()), first) for a, b, first in passages]
+            if rows:
+                ids = batch.schema.field("doc_id").type
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (ids, pa.int64(), pa.int64(), pa.int64(), ids))],
+                                                 ["doc_id", "start", "end", "words", "first_doc_id"])
+
+    return docs.join(others, "doc_id").mapInArrow(
+        compare, f"doc_id {id_type}, start long, end long, words long, first_doc_id {id_type}").distinct()
 
 
 def document_passages(spark: SparkSession, tables: str) -> DataFrame:

@@ -103,6 +103,25 @@ def test_repeated_passage_is_found_once(docs):
     assert text[got[0]["start"]:got[0]["end"]] in docs.where("doc_id = 7").first()["text"]
 
 
+def test_every_passage_of_51_short_words_is_found_whole(spark):
+    chance = random.Random(4)
+
+    def short(size: int, letters: int) -> str:
+        return " ".join("".join(chance.choices("abcdefghij", k=chance.randint(1, letters))) for _ in range(size))
+
+    rows, places = [], {}
+    for i in range(400):
+        passage = short(51, 1 + i % 4)
+        for doc_id in (i, 1000 + i):
+            before = short(chance.randrange(90), 6) + f" <{doc_id}> "
+            rows.append((doc_id, f"{before}{passage} <{doc_id}> {short(chance.randrange(90), 6)}"))
+        places[1000 + i] = (len(before), len(before) + len(passage), i)
+    got = repeated_passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    found = {r["doc_id"]: r for r in got}
+    assert len(got) == len(found) and set(found) == set(places)
+    assert all(found[d]["start"] <= a and b <= found[d]["end"] and found[d]["first_doc_id"] == first for d, (a, b, first) in places.items())
+
+
 def test_neighbours_reach_nine_in_ten(spark):
     points = np.random.default_rng(1).normal(size=(600, 16))
     rows = [(i, p.tolist()) for i, p in enumerate(points)] + [(700, None), (701, [0.0] * 16), (702, [float("nan")] * 16)]
