@@ -26,15 +26,16 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 LOOKALIKES = dict(zip("АВЕКМНОРСТХаеорсухіјѕΑΒΕΖΗΙΚΜΝΟΡΤΥΧο", "ABEKMHOPCTXaeopcyxijsABEZHIKMNOPTYXo"))
 DIGITS = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6",
           "seven": "7", "eight": "8", "nine": "9"}
-SPELLED = "|".join(DIGITS)
-# Seven or more digits of which some are spelled, perhaps after a plus.
-NUMBER = re.compile(rf"(?:\bplus[ -]+|\+)?(?:\b(?:{SPELLED})\b|[0-9])(?:[ ().-]{{0,3}}(?:\b(?:{SPELLED})\b|[0-9])){{6,}}", re.I)
-NUMBER_PART = re.compile(rf"plus[ -]+|{SPELLED}", re.I)
-TWO_SPELLED = re.compile(rf"\b(?:{SPELLED})[ -]+(?:{SPELLED})\b", re.I)
-# Bracketed signs, or plain words for both: "name at host dot com" but not "look at host.com".
+SPELLED = rf"(?<![^\W\d_])(?:{'|'.join(DIGITS)})(?![^\W\d_])"
+# Signs in brackets count anywhere, as does a plain " dot "; a plain " at " only before a name with a disguised
+# dot: "name at host dot com" but not "look at host.com".
 BRACKETED = re.compile(r"\s?[(\[{<]\s?(at|dot)\s?[)\]}>]\s?", re.I)
-WORDED = re.compile(r"[\w.+-]+( at )[\w-]+(?: dot [\w-]+)+", re.I)
 DOT = re.compile(" dot ", re.I)
+ANY_DOT = r"(?: dot |\s?[(\[{<]\s?dot\s?[)\]}>]\s?)"
+AT = re.compile(rf" at (?=[\w.-]+{ANY_DOT}[\w-])", re.I)
+# Four or more digits, as the shortest address has, of which some are spelled, perhaps after a plus.
+NUMBER = re.compile(rf"(?:\bplus[ -]+|\+)?(?:[0-9]|{SPELLED})(?:(?:[ ().-]{{0,3}}|{ANY_DOT})(?:[0-9]|{SPELLED})){{3,}}", re.I)
+NUMBER_PART = re.compile(rf"plus[ -]+|{SPELLED}", re.I)
 
 
 class Lookalikes(dict):
@@ -82,13 +83,12 @@ def identifiers(text: str) -> list[tuple[int, int, int]]:
 
 def replacements(text: str) -> list[tuple[int, int, str]]:
     """Disguised signs and digits: start, end and what they stand for, in order, without overlaps."""
-    found = [(*m.span(), "@" if m[1].lower() == "at" else ".") for m in BRACKETED.finditer(text)] if BRACKETED.search(text) else []
-    if " dot " in text or DOT.search(text):
-        for m in WORDED.finditer(text):
-            found += [(*m.span(1), "@"), *((*d.span(), ".") for d in DOT.finditer(text, m.end(1), m.end()))]
-    if TWO_SPELLED.search(text):
-        for m in NUMBER.finditer(text):
-            found += [(*d.span(), DIGITS.get(d[0].lower(), "+")) for d in NUMBER_PART.finditer(text, *m.span())]
+    found = [(*m.span(), "@" if m[1].lower() == "at" else ".") for m in BRACKETED.finditer(text)]
+    found += [(*m.span(), ".") for m in DOT.finditer(text)]
+    if found:
+        found += [(*m.span(), "@") for m in AT.finditer(text)]
+    for m in NUMBER.finditer(text):
+        found += [(*d.span(), DIGITS.get(d[0].lower(), "+")) for d in NUMBER_PART.finditer(text, *m.span())]
     kept: list[tuple[int, int, str]] = []
     for one in sorted(found):
         if not kept or one[0] >= kept[-1][1]:

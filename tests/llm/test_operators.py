@@ -96,6 +96,14 @@ def test_disguised_identifiers_map_back_to_the_source(spark):
         ["4111 1111 1111 1111"], ["10.0.0.1"], [], []]
 
 
+def test_partly_disguised_identifiers_are_found(spark):
+    texts = ["jo@host dot example", "jo [at] host dot example", "192 dot 168 dot 0 dot 1", "10 dot zero dot zero dot one",
+             "+1 415 five 5 five 0 one 2 three"]  # made up for the test
+    rows = spark.createDataFrame([(i, f"see {text}, a polka dot dress at noon") for i, text in enumerate(texts)], "doc_id long, text string")
+    got = personal_data.personal_data(rows, redact=True).orderBy("doc_id").collect()
+    assert [r["text"] for r in got] == [f"see <{kind}>, a polka dot dress at noon" for kind in ("email", "email", "ip", "ip", "phone")]
+
+
 def test_repeated_passage_is_found_once(docs):
     got = repeated_passages.repeated_passages(docs.where("doc_id in (7, 8, 9)")).collect()
     assert [(r["doc_id"], r["first_doc_id"]) for r in got] == [(8, 7)]
