@@ -20,9 +20,13 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Set ``lang`` to the language found; texts without a letter go."""
-    found = language.predict(docs.select(*COLUMNS), language.fit(docs))
-    return found.where(F.col("lang_pred") != language.UNKNOWN).withColumn("lang", F.col("lang_pred")).select(*COLUMNS)
+    """Set ``lang`` to the language found; null texts and those without a letter go.
+
+    If no text has a label to learn from, ``lang`` stays as it is.
+    """
+    written = docs.select(*COLUMNS).where(F.col("text").rlike(language.LETTER))
+    found = language.predict(written, language.fit(docs))
+    return found.withColumn("lang", F.when(F.col("score") > 0, F.col("lang_pred")).otherwise(F.col("lang"))).select(*COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

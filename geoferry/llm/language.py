@@ -16,6 +16,7 @@ BUCKETS = 1 << 16
 # Texts are handled in slices of so many characters, which bounds the memory of a task.
 SLICE = 1 << 20
 UNKNOWN = "und"
+LETTER = r"\p{L}"
 
 
 def gram_buckets(text: str) -> list[np.ndarray]:
@@ -117,7 +118,7 @@ def predict(docs: DataFrame, model: tuple[list[str], np.ndarray, np.ndarray]) ->
     schema = docs.select("*", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema
     for field in schema:
         field.nullable = True
-    return docs.withColumn("_letters", F.col("text").rlike(r"\p{L}")).mapInArrow(score, schema)
+    return docs.withColumn("_letters", F.col("text").rlike(LETTER)).mapInArrow(score, schema)
 
 
 def held_out(doc_id: Column, parts: int, part: int) -> Column:

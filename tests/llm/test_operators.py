@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from geoferry.llm import (dialogues, fingerprints, language, mixing, near_duplicates, nearest, packing, personal_data,
                           repeated_passages, scoring)
 
@@ -87,6 +88,12 @@ def test_language_of_held_out_texts(spark):
     assert {got[100]["lang_pred"], got[101]["lang_pred"]} == {"und"}
 
 
+def test_texts_without_any_label_stay_in_the_corpus(spark):
+    rows = [(1, "some words", None, "a", 10), (2, "12 34", None, "a", 5), (3, None, "xx", "a", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    assert [tuple(r) for r in corpus_pipeline.identify_language(spark, docs, "").collect()] == rows[:1]
+
+
 def test_disguised_identifiers_map_back_to_the_source(spark):
     texts = ["mail jo.doe@host.example now", "mail jo (at) host (dot) example now", "call +1 five five five one two three four five six",
              "card 4111 1111 1111 1111, not 4111 1111 1111 1112", "at 10.0.0.1 or 10.0.0.999", "look at host.example", None]
