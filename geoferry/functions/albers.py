@@ -1,7 +1,7 @@
-"""Inverse BC Albers (EPSG:3005) projection as native column expressions.
+"""BC Albers (EPSG:3005) projection, both ways, as native column expressions.
 
-EPSG:3005 is an Albers equal-area conic on the GRS80 ellipsoid. The inverse
-follows Snyder, *Map Projections: A Working Manual* (1987), chapter 14, with
+EPSG:3005 is an Albers equal-area conic on the GRS80 ellipsoid. Both directions
+follow Snyder, *Map Projections: A Working Manual* (1987), chapter 14, with
 latitude recovered from q by the Newton iteration of equation 3-16, run a
 fixed number of times inside one ``aggregate`` so the whole conversion stays
 in the JVM. NAD83 is taken as WGS84 (a metre or two), so no datum shift.
@@ -75,6 +75,18 @@ def to_lonlat(x: Column, y: Column) -> Column:
         F.struct(F.degrees(lam).alias("lon"), F.degrees(phi).alias("lat")))
 
 
+def from_lonlat(lon: Column, lat: Column) -> Column:
+    """struct<x: double, y: double> in EPSG:3005 metres for degrees; null if either is null."""
+    s = F.sin(F.radians(lat))
+    q = F.lit(1 - _E2) * (s / (F.lit(1.0) - F.lit(_E2) * s * s)
+                          - F.lit(1 / (2 * _E)) * F.log((F.lit(1.0) - F.lit(_E) * s) / (F.lit(1.0) + F.lit(_E) * s)))
+    rho = F.lit(SEMI_MAJOR / _N) * F.sqrt(F.lit(_C) - F.lit(_N) * q)
+    theta = F.lit(_N) * (F.radians(lon) - F.lit(_LAM0))
+    return F.when(lon.isNotNull() & lat.isNotNull(), F.struct(
+        (F.lit(FALSE_EASTING) + rho * F.sin(theta)).alias("x"),
+        (F.lit(FALSE_NORTHING + _RHO0) - rho * F.cos(theta)).alias("y")))
+
+
 def to_lonlat_py(x: float, y: float) -> tuple[float, float]:
     """The same inverse in plain Python, for checking single points."""
     dx = x - FALSE_EASTING

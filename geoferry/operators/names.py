@@ -14,8 +14,8 @@ are split by shape and each group gets an equi-join key:
   first is a wildcard, or length alone when both ends are wildcards;
 * names with ``%`` join on the first character when it is literal, else on
   the last character;
-* names with ``%`` and wildcards at both ends carry no anchor; few of them are
-  joined by a broadcast nested loop, many by a literal piece of the name.
+* names with ``%`` and wildcards at both ends carry no anchor; they join on a
+  literal piece of the name. Only names of nothing but wildcards meet every text.
 
 All matching runs on the distinct location texts, never on repeated rows.
 """
@@ -25,15 +25,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geoferry.operators.sizing import broadcast_if_small, fits_in_broadcast
+from geoferry.operators.sizing import broadcast_if_small
 
 # Marker placed before each escaped character while names are analysed; it
 # cannot occur in text that reached us through Parquet strings as a name.
 _ESC = "\u0000"
 
-# Up to this many unanchored patterns are matched by a nested loop, more by a literal piece.
-MAX_UNANCHORED_PATTERNS = 10_000
-
 
 def place_name_averages(places: DataFrame) -> DataFrame:
     """One row per exact name with the mean of its non-null coordinates."""
@@ -124,10 +121,7 @@ def ilike_matches(texts: DataFrame, text_col: str, names: DataFrame, name_col: s
     open_hits = (keyed.join(broadcast_if_small(anchored), "_k")
                  .where((F.col("_len") >= F.col("_p_units")) & like))
     loose = opened.where(F.col("_k") == "-").select("_p_piece", "_p_pattern_l", *payload)
-    if fits_in_broadcast(loose, max_rows=MAX_UNANCHORED_PATTERNS):
-        loose_hits = t.join(F.broadcast(loose), like)
-    else:
-        loose_hits = _by_piece(t, loose, like)
+    loose_hits = _by_piece(t, loose, like)
     cols = [text_col, *payload]
     return (plain_hits.select(*cols).unionByName(fixed_hits.select(*cols))
             .unionByName(open_hits.select(*cols)).unionByName(loose_hits.select(*cols)))

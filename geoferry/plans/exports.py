@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 
 from geoferry.functions import wkt
 from geoferry.operators.sizing import spread
-from geoferry.plans.shapes import SRID, _locate_points, with_geometry, with_lonlat, with_representative_point
+from geoferry.plans.shapes import SRID, Districts, _locate_points, with_geometry, with_lonlat, with_representative_point
 from geoferry.session import fresh_workspace, ship_package
 from geoferry.sources import sinks
 from geoferry.sources.tables import load_table
@@ -40,25 +40,27 @@ def _integer(text: F.Column) -> F.Column:
 
 def with_payload(exports: DataFrame) -> DataFrame:
     """Add ``_j`` (the parsed payload) and ``_malformed``."""
-    # Read as the only element of an array, an object followed by more text isn't taken for one object.
+    # The payload is read as the first of two array elements. The second holds its hash, so a payload that
+    # closes the array itself, or holds more than one object, can't be taken for one object.
     strict = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    one = F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), T.ArrayType(PAYLOAD_SCHEMA), strict)
-    df = exports.withColumn("_all", one).withColumn("_j", F.get("_all", F.lit(0)))
-    t = F.regexp_replace(F.col("payload"), r"(?U)^\s+|\s+$", "")
-    single = (F.size("_all") == 1) & F.col("_j").isNotNull() & t.startswith("{") & t.endswith("}")
+    seal = F.sha2("payload", 256)
+    sealed = F.concat(F.lit("["), "payload", F.lit(', {"HVA_SKEY": "'), seal, F.lit('"}]'))
+    df = exports.withColumn("_all", F.from_json(sealed, T.ArrayType(PAYLOAD_SCHEMA), strict)).withColumn("_j", F.get("_all", F.lit(0)))
+    single = ((F.size("_all") == 2) & (F.get("_all", F.lit(1))["HVA_SKEY"] == seal) & F.col("_j").isNotNull()
+              & F.col("payload").rlike(r"(?U)^\s*\{"))
     malformed = ~F.coalesce(single, F.lit(False))
     return df.withColumn("_malformed", malformed).drop("_all")
 
 
-def parsed_rows(df: DataFrame) -> DataFrame:
-    """Typed columns of well-formed payloads (after ``with_payload``)."""
+def parsed_rows(df: DataFrame, *more: str) -> DataFrame:
+    """Typed columns of well-formed payloads (after ``with_payload``), and ``more`` columns of the exports."""
     j = F.col("_j")
     return df.where(~F.col("_malformed")).select(
         "record_no", "exported_at",
         _integer(j["HVA_SKEY"]).alias("HVA_SKEY"), _integer(j["MAP_FEATURE_ID"]).alias("MAP_FEATURE_ID"),
         j["FOREST_FILE_ID"].alias("FOREST_FILE_ID"), j["CUTTING_PERMIT_ID"].alias("CUTTING_PERMIT_ID"),
         j["HARVEST_AUTH_STATUS_CODE"].alias("HARVEST_AUTH_STATUS_CODE"), j["FILE_TYPE_CODE"].alias("FILE_TYPE_CODE"),
-        j["UPDATE_TIMESTAMP"].try_cast("timestamp_ntz").alias("UPDATE_TIMESTAMP"), j["GEOMETRY"].alias("GEOMETRY"))
+        j["UPDATE_TIMESTAMP"].try_cast("timestamp_ntz").alias("UPDATE_TIMESTAMP"), j["GEOMETRY"].alias("GEOMETRY"), *more)
 
 
 def parse_fta_exports(exports: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -81,19 +83,22 @@ def fta_export_quarantine(exports: DataFrame) -> DataFrame:
     return bad.unionByName(shapes)
 
 
-def locate_features(records: DataFrame, regions: DataFrame, boundaries: DataFrame) -> DataFrame:
+def locate_features(records: DataFrame, regions: DataFrame, boundaries: DataFrame,
+                    prepared: Districts | None = None) -> DataFrame:
     """Parsed records with a usable shape, reduced to a point in degrees and
     labelled with the regions and districts whose interior holds it."""
     g = with_geometry(records, "GEOMETRY").where(wkt.is_usable(F.col("_g")))
     g = with_representative_point(g)
     pts = g.select("record_no", "HVA_SKEY", "MAP_FEATURE_ID", "HARVEST_AUTH_STATUS_CODE", "FILE_TYPE_CODE",
                    "UPDATE_TIMESTAMP", F.col("_rp.x").alias("point_x"), F.col("_rp.y").alias("point_y"))
-    located = with_lonlat(_locate_points(pts, ["record_no"], regions, boundaries), "point_x", "point_y")
+    located = with_lonlat(_locate_points(pts, ["record_no"], regions, boundaries, prepared), "point_x", "point_y")
     return located.select("record_no", "HVA_SKEY", "MAP_FEATURE_ID", "HARVEST_AUTH_STATUS_CODE", "FILE_TYPE_CODE",
                           "UPDATE_TIMESTAMP", "NR_REGION", F.col("nr_district_boundary").alias("NR_DISTRICT"),
                           "longitude", "latitude")
 
 
+# Of two records of a feature the later one in this order is current; a null sorts before any time.
+NEWEST = ("UPDATE_TIMESTAMP", "exported_at", "record_no")
 LATEST_COLUMNS = ["MAP_FEATURE_ID", "record_no", "HVA_SKEY", "HARVEST_AUTH_STATUS_CODE", "UPDATE_TIMESTAMP", "GEOMETRY"]
 
 
@@ -101,10 +106,9 @@ def latest_per_feature(records: DataFrame) -> DataFrame:
     """One row per MAP_FEATURE_ID: latest UPDATE_TIMESTAMP (null oldest), then
     latest exported_at, then largest record_no. ``max_by`` reduces partially
     on each executor, so a feature exported many times costs no skew."""
-    order = F.struct(F.col("UPDATE_TIMESTAMP").isNotNull(), "UPDATE_TIMESTAMP", "exported_at", "record_no")
     keep = F.struct("record_no", "exported_at", "HVA_SKEY", "HARVEST_AUTH_STATUS_CODE", "UPDATE_TIMESTAMP", "GEOMETRY")
     best = records.where(F.col("MAP_FEATURE_ID").isNotNull()).groupBy("MAP_FEATURE_ID").agg(
-        F.max_by(keep, order).alias("_b"))
+        F.max_by(keep, F.struct(*NEWEST)).alias("_b"))
     return best.select("MAP_FEATURE_ID", "_b.record_no", "_b.exported_at", "_b.HVA_SKEY",
                        "_b.HARVEST_AUTH_STATUS_CODE", "_b.UPDATE_TIMESTAMP", "_b.GEOMETRY")
 
@@ -135,20 +139,63 @@ def feature_status_history_job(spark, tables_dir):
     return feature_status_history(parse_fta_exports(load_table(spark, tables_dir, "fta_exports"))[0])
 
 
-def merge_exports(spark: SparkSession, current_table: str, batch: DataFrame) -> DataFrame:
-    """Upsert a batch of parsed records into the current feature table.
+CURRENT_COLUMNS = ["MAP_FEATURE_ID", "record_no", "exported_at", "HVA_SKEY", "HARVEST_AUTH_STATUS_CODE", "UPDATE_TIMESTAMP",
+                   "GEOMETRY"]
+
+
+def merge_exports(current_table: str, batch: DataFrame, parts: int = 64) -> DataFrame:
+    """Upsert a batch of parsed records into the current feature table and return the table.
 
     The merge keeps, per feature, the newest record of the old rows and the
     batch together, so applying batches in any order or twice gives the same
-    table; late exports never overwrite newer ones.
+    table; late exports never overwrite newer ones. Only those of the table's
+    ``parts`` are rewritten that hold features of the batch.
+    """
+    incoming = latest_per_feature(batch).select(*CURRENT_COLUMNS)
+    return sinks.merge(current_table, incoming, ["MAP_FEATURE_ID"],
+                       lambda old, new: latest_per_feature(old.select(*CURRENT_COLUMNS).unionByName(new)), parts)
+
+
+def merge_history(records: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Merge records file by file into current features, for all files in one job.
+
+    ``records`` are parsed records with their ``source_file``, ``files`` has the
+    ``source_file`` of every batch; batches merge in that order. Features don't
+    depend on each other, so each one is merged batch by batch on its own: what is current
+    after a batch is the newer of the batch's best record and what was current before.
+
+    Returns one row per batch (``source_file, records, inserted, updated, unchanged,
+    features_after, matches_one_shot``), and the merged table's history: per feature
+    and change the ``source_file`` since which a ``record_no`` is current. The last column of
+    the batches tells whether the table after the batch equals one merge of
+    all records up to it, which is worked out from the single records.
     """
-    cols = ["MAP_FEATURE_ID", "record_no", "exported_at", "HVA_SKEY", "HARVEST_AUTH_STATUS_CODE",
-            "UPDATE_TIMESTAMP", "GEOMETRY"]
-    incoming = batch.select(*cols)
-    if sinks.exists(spark, current_table):
-        incoming = sinks.read_table(spark, current_table).select(*cols).unionByName(incoming)
-    sinks.commit(latest_per_feature(incoming), current_table)
-    return sinks.read_table(spark, current_table)
+    newest = F.struct(*NEWEST)
+    records = records.where("MAP_FEATURE_ID is not null")
+    in_order = Window.partitionBy("MAP_FEATURE_ID").orderBy("source_file")
+    merged = (records.groupBy("MAP_FEATURE_ID", "source_file").agg(F.count("*").alias("records"), F.max(newest).alias("_best"))
+              .withColumn("_now", F.max("_best").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+              .withColumn("_before", F.lag("_now").over(in_order)))
+    # The same table from one merge of all records up to each file: the frame takes in whole files.
+    at_once = (records.withColumn("_all", F.max(newest).over(in_order.rangeBetween(Window.unboundedPreceding, Window.currentRow)))
+               .groupBy("MAP_FEATURE_ID", "source_file").agg(F.max("_all.record_no").alias("_one_shot")))
+    steps = merged.join(at_once, ["MAP_FEATURE_ID", "source_file"], "left").select(
+        "MAP_FEATURE_ID", "source_file", "records", F.col("_now.record_no").alias("record_no"),
+        F.col("_before").isNull().alias("_new"), (~F.col("_now.record_no").eqNullSafe(F.col("_before.record_no"))).alias("_changed"),
+        (~F.col("_now.record_no").eqNullSafe(F.col("_one_shot"))).cast("int").alias("_differs"))
+    # A feature differs until a later batch sets it right.
+    steps = steps.withColumn("_turned", F.col("_differs") - F.coalesce(F.lag("_differs").over(in_order), F.lit(0)))
+    number = lambda column: F.coalesce(F.sum(column), F.lit(0)).cast("long")
+    per_file = files.select("source_file").distinct().join(steps, "source_file", "left").groupBy("source_file").agg(
+        number("records").alias("records"), number(F.col("_new").cast("int")).alias("inserted"),
+        number((F.col("_changed") & ~F.col("_new")).cast("int")).alias("updated"),
+        number((~F.col("_changed")).cast("int")).alias("unchanged"), number("_turned").alias("_turned"))
+    # One row per file is left, few enough for running totals over all of them.
+    so_far = Window.orderBy("source_file").rowsBetween(Window.unboundedPreceding, 0)
+    batches = per_file.select("source_file", "records", "inserted", "updated", "unchanged",
+                              F.sum("inserted").over(so_far).alias("features_after"),
+                              (F.sum("_turned").over(so_far) == 0).alias("matches_one_shot"))
+    return batches, steps.where("_changed").select("MAP_FEATURE_ID", "source_file", "record_no")
 
 
 GEOMETRY_SOURCE_COLUMNS = ["HVA_SKEY", "MAP_FEATURE_ID", "FEATURE_AREA", "FEATURE_PERIMETER"]
@@ -203,7 +250,7 @@ def locate_features_job(spark, tables_dir, out_root: str | None = None):
     return sinks.read_table(spark, f"{root}/located")
 
 
-def feature_exports_latest_job(spark, tables_dir, current_table: str | None = None):
+def feature_exports_latest_job(spark, tables_dir, current_table: str | None = None, parts: int = 16):
     """Upsert the exports into the current feature table one batch at a time,
     a batch being one year of exports, in arrival order.
 
@@ -216,15 +263,23 @@ def feature_exports_latest_job(spark, tables_dir, current_table: str | None = No
     parsed.withColumn("_batch", F.year("exported_at")).write.partitionBy("_batch").parquet(staged)
     parsed = spark.read.parquet(staged)
     table = current_table or f"{workspace}/current"
-    batches = [r["_batch"] for r in parsed.select("_batch").distinct().orderBy("_batch").collect()]
-    current = None
-    for b in batches:
-        current = merge_exports(spark, table, parsed.where(F.col("_batch").eqNullSafe(b)))
-    if current is None:
-        current = merge_exports(spark, table, parsed)
+    current = merge_exports(table, parsed.limit(0), parts)
+    for batch in [r["_batch"] for r in parsed.select("_batch").distinct().orderBy("_batch").collect()]:
+        current = merge_exports(table, parsed.where(F.col("_batch").eqNullSafe(batch)), parts)
     return current.select(*LATEST_COLUMNS)
 
 
+def feature_export_batches_job(spark, tables_dir, history_table: str | None = None):
+    """Merge the exports file by file, keep the merged table with its history, and report on every file."""
+    workspace = fresh_workspace(spark, "feature-batches")
+    exports = load_table(spark, tables_dir, "fta_exports")
+    with_payload(exports).transform(parsed_rows, "source_file").select(
+        "MAP_FEATURE_ID", "source_file", *NEWEST).write.parquet(f"{workspace}/records")
+    batches, history = merge_history(spark.read.parquet(f"{workspace}/records"), exports)
+    sinks.commit(history, history_table or f"{workspace}/history")
+    return batches
+
+
 def replicate_geometry_job(spark, tables_dir, target_root: str | None = None):
     root = target_root or fresh_workspace(spark, "geometry-replica")
     rows, rejects = replicate_geometry(spark, load_table(spark, tables_dir, "harvest_shapes"), root)

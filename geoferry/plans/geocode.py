@@ -111,6 +111,18 @@ def geocode_all(ats: DataFrame, places: DataFrame, parcels: DataFrame,
             "fuzzy": geocode_fuzzy(candidates, places), "parcel": geocode_parcel(remainder, parcels)}
 
 
+def write_cascade(ats: DataFrame, places: DataFrame, parcels: DataFrame, out_root: str | None = None) -> dict[str, DataFrame]:
+    """The exact, fuzzy and parcel results, each written once as a table under ``out_root`` and read back."""
+    root = out_root or fresh_workspace(ats.sparkSession, "geocode")
+
+    def written(name: str, df: DataFrame) -> DataFrame:
+        sinks.commit(df, f"{root}/{name}")
+        return sinks.read_table(df.sparkSession, f"{root}/{name}")
+
+    results = geocode_all(ats, places, parcels, written)
+    return {name: written(name, results[name]) for name in ("exact", "fuzzy", "parcel")}
+
+
 def geocode_locations(results: dict[str, DataFrame]) -> DataFrame:
     """The three results in one frame, tagged by match_type and never merged."""
     cols = ["match_type", "AUTHORIZATION_ID", "PROJECT_LOCATION", "name", "latitude", "longitude",
@@ -199,21 +211,12 @@ def geocode_parcel_job(spark, tables_dir):
 def geocode_locations_job(spark, tables_dir, out_root: str | None = None):
     """The whole cascade: the remainder is written once and reused, and the
     exact, fuzzy and parcel results are written as three tables."""
-    ats, places, parcels = _inputs(spark, tables_dir)
-    root = out_root or fresh_workspace(spark, "geocode")
-
-    def materialize(name, df):
-        sinks.commit(df, f"{root}/{name}")
-        return sinks.read_table(spark, f"{root}/{name}")
-
-    results = geocode_all(ats, places, parcels, materialize)
-    written = {k: materialize(k, results[k]) for k in ("exact", "fuzzy", "parcel")}
-    return geocode_locations(written)
+    return geocode_locations(write_cascade(*_inputs(spark, tables_dir), out_root))
 
 
 def geocode_match_flags_job(spark, tables_dir):
     ats, places, parcels = _inputs(spark, tables_dir)
-    return geocode_match_flags(ats, geocode_all(ats, places, parcels))
+    return geocode_match_flags(ats, write_cascade(ats, places, parcels))
 
 
 def geocode_parcel_misses_job(spark, tables_dir):

@@ -17,15 +17,17 @@ from __future__ import annotations
 import datetime as dt
 import json
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from geoferry.session import fresh_workspace
-from geoferry.sources import sinks
+from geoferry.session import fresh_workspace, materialize
+from geoferry.sources import audit_log, sinks
 from geoferry.sources.tables import load_table
 
 CONTROL_COLUMNS = ["application_name", "source_schema_name", "source_table_name", "target_schema_name",
@@ -41,12 +43,6 @@ OUTCOME_SCHEMA = T.StructType([
     T.StructField("target_table", T.StringType()), T.StructField("status", T.StringType()),
     T.StructField("rows_loaded", T.LongType()), T.StructField("error", T.StringType())])
 
-AUDIT_SCHEMA = T.StructType([
-    T.StructField("object_name", T.StringType()), T.StructField("application_name", T.StringType()),
-    T.StructField("etl_layer", T.StringType()), T.StructField("status", T.StringType()),
-    T.StructField("batch_run_date", T.DateType())])
-
-
 # --------------------------------------------------------------------------
 # the control table
 
@@ -131,30 +127,36 @@ class ListedSource:
 
 @dataclass
 class JdbcSource:
-    """Tables read over JDBC, partitioned when a numeric column and bounds are given."""
+    """Tables read over JDBC. ``split_columns`` names a numeric, date or timestamp column for each table
+    (``SCHEMA.TABLE``) that tasks should read in ranges; its bounds are measured before each read."""
 
     url: str
     properties: dict
-    partition_column: str | None = None
-    lower_bound: int | None = None
-    upper_bound: int | None = None
-    num_partitions: int | None = None
+    split_columns: dict[str, str] = field(default_factory=dict)
+    rows_per_task: int = 1_000_000
     fetch_size: int = 10_000
 
-    def _reader(self, spark: SparkSession):
-        r = spark.read.format("jdbc").option("url", self.url).option("fetchsize", str(self.fetch_size))
-        for k, v in self.properties.items():
-            r = r.option(k, v)
-        if self.partition_column:
-            r = (r.option("partitionColumn", self.partition_column).option("lowerBound", str(self.lower_bound))
-                 .option("upperBound", str(self.upper_bound)).option("numPartitions", str(self.num_partitions)))
-        return r
+    def _load(self, spark: SparkSession, options: dict) -> DataFrame:
+        options = {"url": self.url, "fetchsize": self.fetch_size, **self.properties, **options}
+        return spark.read.format("jdbc").options(**options).load()
+
+    def split_options(self, column: str, low, high, rows: int) -> dict:
+        """Options that read a table in ranges of ``column``; rows outside of the bounds, nulls included, are read as well."""
+        tasks = -(-rows // self.rows_per_task)
+        if tasks < 2 or low is None or low == high:
+            return {}
+        return {"partitionColumn": column, "lowerBound": low, "upperBound": high, "numPartitions": tasks}
 
     def read(self, spark: SparkSession, schema: str, table: str) -> DataFrame:
-        return self._reader(spark).option("dbtable", f"{schema}.{table}").load()
+        name = f"{schema}.{table}"
+        column, options = self.split_columns.get(name), {}
+        if column:
+            bounds = self._load(spark, {"dbtable": f"(SELECT MIN({column}) AS low, MAX({column}) AS high, COUNT(*) AS n FROM {name}) b"})
+            options = self.split_options(column, *bounds.first())
+        return self._load(spark, {"dbtable": name, **options})
 
     def query(self, spark: SparkSession, schema: str, sql: str) -> DataFrame:
-        return self._reader(spark).option("dbtable", f"({sql}) q").load()
+        return self._load(spark, {"dbtable": f"({sql}) q"})
 
 
 @dataclass
@@ -233,10 +235,9 @@ def replicate_application(spark: SparkSession, control: DataFrame, application:
 
 def audit_rerun_reset(spark: SparkSession, audit_table: str, application: str, run_date: dt.date) -> DataFrame:
     """Delete one application's audit rows for the run date (rows with nulls
-    in either column stay) by committing a new version of the audit table."""
-    hit = (F.coalesce(F.col("application_name") == application, F.lit(False))
-           & F.coalesce(F.col("batch_run_date") == F.lit(run_date), F.lit(False)))
-    return sinks.update(spark, audit_table, lambda audit: audit.where(~hit))
+    in either column stay) and return the audit table."""
+    audit_log.reset(spark, audit_table, application, run_date)
+    return audit_log.read(spark, audit_table)
 
 
 def audit_rows(outcomes: DataFrame, application: str, run_date: dt.date) -> DataFrame:
@@ -248,9 +249,9 @@ def audit_rows(outcomes: DataFrame, application: str, run_date: dt.date) -> Data
 
 def audit_append(spark: SparkSession, audit_table: str, outcomes: DataFrame, application: str,
                  run_date: dt.date) -> DataFrame:
-    """Append the run's audit rows, once per run, as a new audit version."""
-    rows = audit_rows(outcomes, application, run_date)
-    return sinks.update(spark, audit_table, lambda audit: audit.unionByName(rows))
+    """Append the run's audit rows, once per run, and return the audit table."""
+    audit_log.append(audit_rows(outcomes, application, run_date), audit_table, application, run_date)
+    return audit_log.read(spark, audit_table)
 
 
 def replicate_audited(spark: SparkSession, control: DataFrame, application: str, run_date: dt.date | None,
@@ -272,7 +273,8 @@ def replicate_audited(spark: SparkSession, control: DataFrame, application: str,
 def manifest_work_list(manifest_id: int, text: str | None) -> list[dict]:
     """Tables of one JSON manifest, in list order: ``init.source_schema``,
     ``init.target_schema`` and ``sor_object[{obj, cdc_column}]``. Source names
-    are upper-cased; target names are kept as written. Raises ``ValueError`` for text that is not JSON."""
+    are upper-cased; target names are kept as written. Raises ``ValueError`` for text that is not JSON,
+    ``LookupError``, ``TypeError`` or ``AttributeError`` for JSON that lacks a part."""
     manifest = json.loads(text or "")
     return [{"application_name": None, "source_schema_name": manifest["init"]["source_schema"],
              "source_table_name": entry["obj"].upper(), "target_schema_name": manifest["init"]["target_schema"],
@@ -284,15 +286,15 @@ def replicate_from_manifests(spark: SparkSession, manifests: DataFrame, source,
                              parallelism: int = 4) -> tuple[DataFrame, DataFrame]:
     """Copy the tables that manifests (``manifest_id, manifest``) list, in order of id and list.
 
-    Returns one outcome per listed table, and the manifests that are not JSON with
-    the reason; these copy nothing. A failed table does not stop the rest.
+    Returns one outcome per listed table, and the manifests that are not JSON or incomplete with
+    the reason; these copy nothing. A failed table or manifest does not stop the rest.
     """
     work, rejected = [], []
     for row in manifests.select("manifest_id", "manifest").orderBy("manifest_id").collect():
         try:
             work += manifest_work_list(row["manifest_id"], row["manifest"])
-        except ValueError as exc:
-            rejected.append((row["manifest_id"], str(exc)))
+        except (ValueError, LookupError, TypeError, AttributeError) as exc:
+            rejected.append((row["manifest_id"], f"{type(exc).__name__}: {exc}"))
     outcomes = [(row["manifest_id"], row["position"], f"{row['source_schema_name']}.{row['source_table_name']}",
                  out["target_table"], out["status"], out["rows_loaded"], out["error"])
                 for row, out in zip(work, _load_all(spark, work, source, target, False, parallelism))]
@@ -301,6 +303,69 @@ def replicate_from_manifests(spark: SparkSession, manifests: DataFrame, source,
             spark.createDataFrame(rejected, "manifest_id long, reason string"))
 
 
+# --------------------------------------------------------------------------
+# incremental replication
+
+
+def merge_newer_rows(source: DataFrame, table: str, key: list[str], changed_at: str | None,
+                     propagate_deletes: bool, parts: int = 64) -> DataFrame:
+    """Bring a replica up to date with the source rows changed since its last copy.
+
+    Source rows with a later ``changed_at`` than any in the replica replace the
+    row with their key or are added; all do if the replica is empty or
+    ``changed_at`` is None. If a key has several such rows, the latest counts. With
+    ``propagate_deletes``, rows whose key is in no source row go. Null keys equal
+    each other. Only those of the table's ``parts`` are rewritten that changed.
+
+    Returns the replica's rows with ``_action``: ``inserted``, ``updated`` or ``kept``.
+    """
+    spark, columns = source.sparkSession, source.columns
+    old = sinks.read_table(spark, table)
+    mark = old.agg(F.max(changed_at)).first()[0] if changed_at else None
+    newer = source if mark is None else source.where(F.col(changed_at) > F.lit(mark))
+    order = F.struct(F.col(changed_at) if changed_at else F.lit(0), F.xxhash64(*columns))
+    newer = newer.groupBy(*key).agg(F.max_by(F.struct(*columns), order).alias("_row")).select("_row.*", F.lit(False).alias("_gone"))
+
+    def same(other: DataFrame):
+        """The columns of a key under other names, and the condition that joins them."""
+        named = other.select(*(F.col(k).alias(f"_key_{k}") for k in key)).distinct()
+        return named, reduce(and_, (F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in key))
+
+    changes = newer
+    if propagate_deletes:
+        gone = old.join(*same(source), "left_anti").select(*columns, F.lit(True).alias("_gone"))
+        changes = newer.unionByName(gone)
+
+    def resolve(rows: DataFrame, changes: DataFrame) -> DataFrame:
+        return rows.select(*columns).join(*same(changes), "left_anti").unionByName(changes.where("not _gone").select(*columns))
+
+    changes = materialize(changes)
+    merged = sinks.merge(table, changes, key, resolve, parts)
+    fresh, is_fresh = same(changes.where("not _gone"))
+    known = old.select(*key).distinct().withColumn("_known", F.lit(True))
+    fresh = fresh.join(known, reduce(and_, (F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in key)), "left")
+    fresh = fresh.select(*(f"_key_{k}" for k in key), F.when(F.col("_known"), "updated").otherwise("inserted").alias("_action"))
+    return merged.join(fresh, is_fresh, "left").select(*columns, F.coalesce("_action", F.lit("kept")).alias("_action"))
+
+
+def merge_replicas(spark: SparkSession, keys: DataFrame, source, target_root: str, geometry: dict[str, str]) -> DataFrame:
+    """Incremental replication of the tables in ``geometry``, which names the shape column of each.
+
+    ``keys`` (``source_table_name, key_columns, cdc_column, propagate_deletes``) says how each table is merged into
+    its replica at ``<target_root>/<table>``. Returns one row per replica row with what happened to it.
+    """
+    rules = {r["source_table_name"]: r for r in keys.where(F.col("source_table_name").isin(*geometry)).collect()}
+    merged = []
+    for table, shape in geometry.items():
+        rule = rules[table]
+        rows = merge_newer_rows(source.read(spark, "", table), f"{target_root}/{table}", rule["key_columns"], rule["cdc_column"],
+                                rule["propagate_deletes"])
+        changed_at = F.col(rule["cdc_column"]) if rule["cdc_column"] else F.lit(None)
+        merged.append(rows.select(F.lit(table).alias("table_name"), F.concat_ws("|", *(F.col(k).cast("string") for k in rule["key_columns"])).alias("row_key"),
+                                  changed_at.cast("timestamp_ntz").alias("updated_at"), F.col(shape).alias("geometry"), F.col("_action").alias("action")))
+    return reduce(DataFrame.unionByName, merged)
+
+
 # --------------------------------------------------------------------------
 # audit reports
 
@@ -413,7 +478,7 @@ def replicate_application_job(spark, tables_dir, application: str = "FTA", targe
 
 
 def replicate_from_manifest_job(spark, tables_dir, target_root: str | None = None):
-    """Outcomes of all manifests; those that are not JSON go to ``<target_root>/_rejected_manifests``."""
+    """Outcomes of all manifests; those that are not JSON or incomplete go to ``<target_root>/_rejected_manifests``."""
     root = target_root or fresh_workspace(spark, "manifest-replica")
     outcomes, rejected = replicate_from_manifests(spark, load_table(spark, tables_dir, "replication_manifests"),
                                                   ListedSource(tables_dir, MANIFEST_SOURCE_TABLES), FolderTarget(root))

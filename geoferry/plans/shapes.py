@@ -9,6 +9,8 @@ small and broadcast behind a size check.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -167,23 +169,39 @@ def shape_district_containment(shapes: DataFrame, boundaries: DataFrame) -> Data
     wholly; one row with null boundary columns when none does."""
     feats = with_geometry(shapes, "GEOMETRY").where(F.col("_g.valid"))
     hits = spatial.containing(feats, ["MAP_FEATURE_ID"], "_g", boundary_layer(boundaries), "boundary_id")
-    attrs = F.broadcast(boundaries.select("boundary_id", "nr_region_boundary", "nr_district_boundary"))
+    attrs = boundaries.select("boundary_id", "nr_region_boundary", "nr_district_boundary")
     return (feats.select("MAP_FEATURE_ID").join(hits, "MAP_FEATURE_ID", "left")
             .join(attrs, "boundary_id", "left")
             .select("MAP_FEATURE_ID", "boundary_id", "nr_region_boundary", "nr_district_boundary"))
 
 
+@dataclass
+class Districts:
+    """The boundary layers beside their prepared forms, for jobs that locate points again and again."""
+
+    regions: DataFrame
+    boundaries: DataFrame
+    region_layer: spatial.PreparedLayer
+    boundary_layer: spatial.PreparedLayer
+
+
+def prepare_districts(regions: DataFrame, boundaries: DataFrame) -> Districts:
+    return Districts(regions, boundaries, region_layer(regions), boundary_layer(boundaries))
+
+
 def _locate_points(points: DataFrame, keys: list[str], regions: DataFrame | None,
-                   boundaries: DataFrame) -> DataFrame:
+                   boundaries: DataFrame, prepared: Districts | None = None) -> DataFrame:
     """Attach region names and district rows whose interior holds (point_x, point_y)."""
     points = materialize(points)
     out = points
     if regions is not None:
-        rh = spatial.holding_point(points, keys, "point_x", "point_y", region_layer(regions), "region_id")
-        rn = F.broadcast(regions.select("region_id", F.col("REGION_NAME").alias("NR_REGION")))
+        rh = spatial.holding_point(points, keys, "point_x", "point_y",
+                                   prepared.region_layer if prepared else region_layer(regions), "region_id")
+        rn = regions.select("region_id", F.col("REGION_NAME").alias("NR_REGION"))
         out = out.join(rh.join(rn, "region_id").drop("region_id"), keys, "left")
-    bh = spatial.holding_point(points, keys, "point_x", "point_y", boundary_layer(boundaries), "boundary_id")
-    bn = F.broadcast(boundaries.select("boundary_id", "nr_region_boundary", "nr_district_boundary"))
+    bh = spatial.holding_point(points, keys, "point_x", "point_y",
+                               prepared.boundary_layer if prepared else boundary_layer(boundaries), "boundary_id")
+    bn = boundaries.select("boundary_id", "nr_region_boundary", "nr_district_boundary")
     return out.join(bh.join(bn, "boundary_id"), keys, "left")
 
 
@@ -221,7 +239,7 @@ def district_region_consistency(boundaries: DataFrame, regions: DataFrame) -> Da
     """Each district against the regions containing it and the region it names."""
     feats = with_geometry(boundaries, "geom", "_g")
     hits = spatial.containing(feats, ["boundary_id"], "_g", region_layer(regions), "region_id")
-    names = F.broadcast(regions.select("region_id", "REGION_NAME"))
+    names = regions.select("region_id", "REGION_NAME")
     hits = hits.join(names, "region_id")
     per = boundaries.select("boundary_id", "nr_district_boundary", "nr_region_boundary").join(
         hits, "boundary_id", "left")

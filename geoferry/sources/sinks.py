@@ -1,42 +1,36 @@
-"""Tables with atomic full refresh, on any Hadoop file system.
+"""Tables that are replaced whole or in parts, on any Hadoop file system.
 
-A table is a folder of complete copies and numbered commits::
+A table is a folder of immutable Parquet copies and small numbered files that name the current ones::
 
-    <table>/v-<id>/            one complete Parquet copy of the rows
-    <table>/_commits/<number>  names the copy that became current with this number
+    <table>/v-<id>/            rows of one load
+    <table>/_current/<number>  the folders that make up the table since this number
 
-A load writes a new copy, then creates the commit with the next number. Only one
-writer can create it, so readers see either the old rows or all of the new
-ones, and no writer publishes over rows it has not seen (``update``). This needs a
-store that creates a file only if it is absent, as HDFS does; on others, keep one
-writer per table.
+A load writes its rows first, then the numbered file under a hidden name, and
+publishes it by one rename, which fails if another writer took the number. So
+readers see the old rows or all of the new ones, however long a writer stalls. The store must
+refuse to rename over a file, as HDFS does; on local disks only the threads of
+one process are kept apart.
 
-Read tables with ``read_table``: the folder itself mixes all copies. A failed load
-removes its own copy. Nothing else is ever deleted; ``superseded_versions`` lists
-what an operator may prune once no reader is left.
+Read tables with ``read_table``: the folder itself mixes all copies. A failed
+load removes its own copy, nothing else is ever deleted.
 """
 
 from __future__ import annotations
 
 import threading
-import time
 import uuid
 from collections.abc import Callable
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-COMMITS = "_commits"
-# A commit still empty after so many seconds was left by a writer that died.
-ABANDONED_AFTER = 5.0
-# Local disks check for a file before they create it; threads of one process take turns.
+CURRENT = "_current"
 _PUBLISHING = threading.Lock()
 
 
 class Superseded(Exception):
-    """Another writer published a newer version first."""
+    """Another writer published first."""
 
 
 def _fs(spark: SparkSession, path: str):
@@ -44,127 +38,121 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _commit_numbers(spark: SparkSession, table: str) -> list[int]:
-    """Numbers of all commits, newest first."""
-    fs, commits = _fs(spark, f"{table}/{COMMITS}")
-    if not fs.exists(commits):
-        return []
-    return sorted((int(s.getPath().getName()) for s in fs.listStatus(commits)), reverse=True)
+def newest(spark: SparkSession, table: str) -> tuple[int, list[str]]:
+    """Number of the last publication (0 for none) and the folders that make up the table."""
+    fs, folder = _fs(spark, f"{table}/{CURRENT}")
+    names = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+    number = max((int(n) for n in names if n.isdigit()), default=0)
+    if not number:
+        return 0, []
+    stream = fs.open(_fs(spark, f"{table}/{CURRENT}/{number:015d}")[1])
+    text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    stream.close()
+    return number, text.split("\n")
 
 
-def _committed(spark: SparkSession, table: str, number: int) -> str | None:
-    """The version folder a commit names, or None for a commit left empty."""
-    fs, path = _fs(spark, f"{table}/{COMMITS}/{number:015d}")
-    deadline = time.monotonic() + ABANDONED_AFTER
-    while True:
-        stream = fs.open(path)
-        name = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-        stream.close()
-        if name or time.monotonic() > deadline:
-            return name or None
-        time.sleep(0.1)
-
-
-def newest(spark: SparkSession, table: str) -> tuple[int, str | None]:
-    """Number of the newest commit (0 for none) and the current version folder."""
-    numbers = _commit_numbers(spark, table)
-    version = next((v for v in (_committed(spark, table, n) for n in numbers) if v), None)
-    return (numbers[0] if numbers else 0), version
-
-
-def current_version(spark: SparkSession, table: str) -> str | None:
-    """Folder name of the current version, or None for no table."""
-    return newest(spark, table)[1]
-
-
-def superseded_versions(spark: SparkSession, table: str) -> list[str]:
-    """Folder names of versions that were current once and no longer are, newest first."""
-    versions = [v for v in (_committed(spark, table, n) for n in _commit_numbers(spark, table)) if v]
-    return versions[1:]
+def exists(spark: SparkSession, table: str) -> bool:
+    return newest(spark, table)[0] > 0
 
 
-def exists(spark: SparkSession, table: str) -> bool:
-    return current_version(spark, table) is not None
+def _read(spark: SparkSession, table: str, folders: list[str]) -> DataFrame:
+    return spark.read.parquet(*(f"{table}/{f}" for f in folders))
 
 
 def read_table(spark: SparkSession, table: str) -> DataFrame:
-    """The committed rows of a table."""
-    v = current_version(spark, table)
-    if v is None:
-        raise FileNotFoundError(f"no committed table at {table}")
-    return spark.read.parquet(f"{table}/{v}")
+    """The published rows of a table."""
+    number, folders = newest(spark, table)
+    if not number:
+        raise FileNotFoundError(f"no published table at {table}")
+    return _read(spark, table, folders)
 
 
-def table_schema(spark: SparkSession, table: str) -> T.StructType:
-    return read_table(spark, table).schema
+def _discard(spark: SparkSession, table: str, version: str) -> None:
+    fs, folder = _fs(spark, f"{table}/{version}")
+    if fs.exists(folder):
+        fs.delete(folder, True)
 
 
-def _write(df: DataFrame, table: str) -> str:
-    """Write a copy that no commit names yet; a failed write leaves nothing."""
+def _write(df: DataFrame, table: str, *partition_by: str) -> str:
+    """Write rows that no reader sees yet; a failed write leaves nothing."""
     version = f"v-{uuid.uuid4().hex}"
     try:
-        df.write.mode("errorifexists").parquet(f"{table}/{version}")
+        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(f"{table}/{version}")
     except Exception:
         _discard(df.sparkSession, table, version)
         raise
     return version
 
 
-def _discard(spark: SparkSession, table: str, version: str) -> None:
-    fs, folder = _fs(spark, f"{table}/{version}")
-    if fs.exists(folder):
-        fs.delete(folder, True)
-
-
-def _publish(spark: SparkSession, table: str, version: str, base: int | None) -> None:
-    with _PUBLISHING:
-        while True:
-            number = (max(_commit_numbers(spark, table), default=0) if base is None else base) + 1
-            fs, path = _fs(spark, f"{table}/{COMMITS}/{number:015d}")
-            try:
-                out = fs.create(path, False)
-            except Py4JJavaError:
-                if not fs.exists(path):
-                    raise
-                if base is not None:
-                    raise Superseded(f"{table} has a commit {number} already") from None
-                continue
-            out.write(bytearray(version.encode()))
-            out.close()
-            return
-
-
-def commit(df: DataFrame, table: str, base: int | None = None) -> str:
-    """Write ``df`` as a new version of ``table`` and publish it atomically.
-
-    With ``base``, the number of the commit the rows derive from, it raises
-    ``Superseded`` if a newer one exists; without, the last to publish wins. Returns
-    the version name. On failure the old version stays current.
-    """
-    version = _write(df, table)
+def _publish(spark: SparkSession, table: str, folders: list[str], base: int | None = None) -> None:
+    """Make ``folders`` the table; with ``base``, only if that is still its newest number."""
+    fs, hidden = _fs(spark, f"{table}/{CURRENT}/.{uuid.uuid4().hex}")
+    out = fs.create(hidden, False)
+    out.write(bytearray("\n".join(folders).encode()))
+    out.close()
+    while True:
+        number = (newest(spark, table)[0] if base is None else base) + 1
+        target = _fs(spark, f"{table}/{CURRENT}/{number:015d}")[1]
+        with _PUBLISHING:
+            if not fs.exists(target) and fs.rename(hidden, target):
+                return
+        if not fs.exists(target):
+            raise OSError(f"cannot publish {target.toString()}")
+        if base is not None:
+            fs.delete(hidden, False)
+            raise Superseded(f"{table} was published as number {number} already")
+
+
+def commit(df: DataFrame, table: str) -> None:
+    """Replace the whole table by ``df``. If loads overlap, the last to finish wins."""
+    commit_all({table: df})
+
+
+def commit_all(tables: dict[str, DataFrame]) -> None:
+    """Replace several tables, none before the rows of all are written."""
+    written: dict[str, str] = {}
     try:
-        _publish(df.sparkSession, table, version, base)
-    except Superseded:
-        _discard(df.sparkSession, table, version)
+        for table, df in tables.items():
+            written[table] = _write(df, table)
+    except Exception:
+        for table, version in written.items():
+            _discard(df.sparkSession, table, version)
         raise
-    return version
+    for table, version in written.items():
+        _publish(tables[table].sparkSession, table, [version])
 
 
-def update(spark: SparkSession, table: str, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Replace a table's rows by ``change(rows)`` and return them.
+def merge(table: str, changes: DataFrame, key: list[str], resolve: Callable[[DataFrame, DataFrame], DataFrame],
+          parts: int = 64) -> DataFrame:
+    """Merge ``changes`` into a table and return the table.
 
-    If another writer publishes meanwhile, the change is made again to the newer
-    rows, so neither writer's work is lost.
+    The table is cut into ``parts`` by a hash of its ``key``. ``resolve(old, changes)``
+    gets the old rows of those parts that the changes fall into and returns
+    their new rows; only these parts are read and written. If another writer
+    publishes meanwhile, the merge is done again on the newer rows. A table that isn't cut
+    into so many parts yet is cut by its first merge. ``changes`` is read more than once.
     """
-    while True:
-        number, version = newest(spark, table)
-        if version is None:
-            raise FileNotFoundError(f"no committed table at {table}")
+    spark = changes.sparkSession
+    part = F.concat_ws("-", F.pmod(F.xxhash64(*key), F.lit(parts)), F.lit(parts))
+    touched = {f"_part={r[0]}" for r in changes.select(part).distinct().collect()}
+    while touched or not exists(spark, table):
+        number, folders = newest(spark, table)
+        kept = [f for f in folders if f.rpartition("/")[2] not in touched]
+        if any(not f.endswith(f"-{parts}") for f in kept):
+            kept = []
+        replaced = [f for f in folders if f not in kept]
+        old = _read(spark, table, replaced or folders) if folders else changes
+        rows = resolve(old if replaced else old.limit(0), changes)
+        version = _write(rows.withColumn("_part", part).repartition("_part"), table, "_part")
+        fs, folder = _fs(spark, f"{table}/{version}")
+        written = [s.getPath().getName() for s in fs.listStatus(folder)]
+        now = kept + [f"{version}/{name}" for name in written if name.startswith("_part=")]
         try:
-            changed = commit(change(spark.read.parquet(f"{table}/{version}")), table, base=number)
+            _publish(spark, table, now or [_write(rows.limit(0), table)], number)
+            break
         except Superseded:
-            continue
-        return spark.read.parquet(f"{table}/{changed}")
+            _discard(spark, table, version)
+    return read_table(spark, table)
 
 
 def bind_by_position(extract: DataFrame, target: T.StructType) -> DataFrame:
@@ -197,7 +185,7 @@ def truncate_load(extract: DataFrame, table: str) -> int:
     """
     spark = extract.sparkSession
     if exists(spark, table):
-        extract = bind_by_position(extract, table_schema(spark, table))
+        extract = bind_by_position(extract, read_table(spark, table).schema)
     # The row count is observed while the version is written, so the extract is read once.
     seen = Observation(f"load-{uuid.uuid4().hex[:8]}")
     version = _write(extract.observe(seen, F.count(F.lit(1)).alias("rows")), table)
@@ -205,5 +193,5 @@ def truncate_load(extract: DataFrame, table: str) -> int:
     if rows == 0:
         _discard(spark, table, version)
         return 0
-    _publish(spark, table, version, None)
+    _publish(spark, table, [version])
     return rows

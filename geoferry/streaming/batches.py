@@ -37,9 +37,7 @@ def committed_batches(spark: SparkSession, root: str) -> list[str]:
     for st in fs.listStatus(fs_path):
         name = st.getPath().getName()
         if name.startswith("batch-"):
-            version = sinks.current_version(spark, f"{root}/{name}")
-            if version:
-                out.append(f"{root}/{name}/{version}")
+            out += [f"{root}/{name}/{version}" for version in sinks.newest(spark, f"{root}/{name}")[1]]
     return sorted(out)
 
 

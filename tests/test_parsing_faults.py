@@ -9,10 +9,11 @@ from geoferry.plans import exports, shapes
 
 def test_only_one_strict_json_object_is_accepted(spark):
     payloads = ['{"HVA_SKEY": 1}', ' {"HVA_SKEY": "2", "more": [1]} ', "{'HVA_SKEY': 3}", '{"HVA_SKEY": NaN}', '{"HVA_SKEY": 4} {"HVA_SKEY": 5}',
-                '{"HVA_SKEY": 6}, {"HVA_SKEY": 7}', '{"HVA_SKEY": 8', '[{"HVA_SKEY": 9}]', "", None]
+                '{"HVA_SKEY": 6}, {"HVA_SKEY": 7}', '{"HVA_SKEY": 8', '[{"HVA_SKEY": 9}]', "", None,
+                '{"a":1}]}', '{"a":1}] {}', '{"HVA_SKEY":1}] garbage }']
     rows = spark.createDataFrame(list(enumerate(payloads)), "record_no int, payload string")
     got = exports.with_payload(rows).orderBy("record_no").collect()
-    assert [r["_malformed"] for r in got] == [False, False] + [True] * 8
+    assert [r["_malformed"] for r in got] == [False, False] + [True] * 11
 
 
 def test_letters_in_place_of_coordinates_are_no_shape(spark):
@@ -28,11 +29,9 @@ def test_empty_polygon_has_no_area(spark):
     assert got == {1: (0.0, 1.0), 2: (0.0, None)}
 
 
-def test_names_with_wildcards_at_both_ends(spark, monkeypatch):
+def test_names_with_wildcards_at_both_ends(spark):
     places = spark.createDataFrame([("%lake%",), ("İ_x",), ("%",), ("%a%b%",), ("_\\%z%",)], "name string")
     texts = spark.createDataFrame([("Blue Lake North",), ("İax",), ("xaxxb",), ("q%zz",)], "text string")
-    few = {tuple(r) for r in names.ilike_matches(texts, "text", places, "name").collect()}
-    monkeypatch.setattr(names, "MAX_UNANCHORED_PATTERNS", 0)
-    many = {tuple(r) for r in names.ilike_matches(texts, "text", places, "name").collect()}
+    got = {tuple(r) for r in names.ilike_matches(texts, "text", places, "name").collect()}
     every = {(t, "%") for t in ("Blue Lake North", "İax", "xaxxb", "q%zz")}
-    assert few == many == every | {("Blue Lake North", "%lake%"), ("İax", "İ_x"), ("xaxxb", "%a%b%"), ("q%zz", "_\\%z%")}
+    assert got == every | {("Blue Lake North", "%lake%"), ("İax", "İ_x"), ("xaxxb", "%a%b%"), ("q%zz", "_\\%z%")}

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from geoferry.plans import exports, replication
 from geoferry.sources import sinks
 from geoferry.streaming import jobs
-from geoferry.streaming.batches import read_batches
 from tests.compare import same_rows
 from tests.conftest import data_dir
 
@@ -43,9 +42,7 @@ def test_ingest_restart_no_loss_no_repeat(spark):
     for n in names[1:]:
         shutil.copy(f"{flat}/{n}", staging)
     jobs.ingest_exports(spark, staging, out)          # restart picks up the rest
-    jobs.ingest_exports(spark, staging, out)          # nothing new: nothing repeated
-    parsed_schema = exports.parse_fta_exports(spark.createDataFrame([], exports.EXPORT_SCHEMA))[0].schema
-    got = read_batches(spark, f"{out}/parsed", parsed_schema)
+    got = jobs.ingest_exports(spark, staging, out)    # nothing new: nothing repeated
     want, _ = exports.parse_fta_exports(spark.read.parquet(f"{tables}/fta_exports.parquet"))
     ok, detail = same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
     assert ok, detail
