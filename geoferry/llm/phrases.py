@@ -8,22 +8,31 @@ these chunks. A phrase belongs to the chunk in which it starts.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geoferry.llm.text import stored
+from geoferry.llm.words import Words, mixed
 from geoferry.session import ship_package
 from geoferry.sources.tables import load_table
 
 LONGEST = 4
 # About one word in so many begins a chunk.
 CHUNK = 12
-BREAKS = bytes.maketrans(b".,;:!?\x0b\x0c\r", b"\n" * 9)
+# Texts in bytes: A-Z become lower case, a tab a space, and all that ends a piece of text a line break.
+PLAIN = np.arange(256, dtype=np.uint8)
+PLAIN[65:91] += 32
+PLAIN[9] = 32
+PLAIN[list(b".,;:!?\x0b\x0c\r")] = 10
+# Texts are parsed so many bytes at a time, and phrases summed up so many at a time.
+BYTES_AT_ONCE, PHRASES_AT_ONCE = 1 << 22, 1 << 23
 # A filter of so many bits tells which phrases may be frequent. It is the one thing sent to all tasks, 16 MB at any corpus size.
 FILTER_BITS = 1 << 27
 
@@ -31,23 +40,6 @@ FILTER_BITS = 1 << 27
 SCORE = "cast(cast(a as decimal(20)) * 2000000 as decimal(38)) div cast(cast(l as decimal(20)) + r as decimal(38))"
 
 
-class WordHashes(dict):
-    """64-bit hashes of words, each worked out once."""
-
-    def __missing__(self, word: bytes) -> int:
-        from xxhash import xxh3_64_intdigest
-
-        if len(self) > 1_000_000:
-            self.clear()
-        self[word] = value = xxh3_64_intdigest(word)
-        return value
-
-
-def mixed(values: np.ndarray) -> np.ndarray:
-    values = (values ^ (values >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-    return values ^ (values >> np.uint64(32))
-
-
 def dictionary(docs: DataFrame) -> DataFrame:
     """``lang, chunk, starts, times``: every distinct chunk of whole texts with its frequency.
 
@@ -57,60 +49,61 @@ def dictionary(docs: DataFrame) -> DataFrame:
     ship_package(docs.sparkSession)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in batches:
-            found: Counter[tuple[str, bytes, int]] = Counter()
-            for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
-                for piece in (text.as_py() or b"").lower().translate(BREAKS).split(b"\n"):
-                    words = piece.split()
-                    if words:
-                        cuts = [i for i, w in enumerate(words) if not hashes[w] % CHUNK and i]
-                        for a, b in zip([0, *cuts], [*cuts, len(words)]):
-                            found[lang, b" ".join(words[a:b + LONGEST - 1]), b - a] += 1
-            if found:
-                langs, chunks, starts = zip(*found)
-                yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(chunks, pa.binary()), pa.array(starts, pa.int32()),
-                                                  pa.array(found.values(), pa.int64())], ["lang", "chunk", "starts", "times"])
+            texts = batch["text"].fill_null(b"")
+            ends = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64) + 1)
+            cuts = np.flatnonzero(np.diff(ends // BYTES_AT_ONCE)) + 1
+            for low, high in zip([0, *cuts.tolist()], [*cuts.tolist(), len(texts)]):
+                data = PLAIN[np.frombuffer(b"\n".join(texts[low:high].to_pylist()), np.uint8)]
+                words, text = Words(data), data.tobytes()
+                if not len(words.starts):
+                    continue
+                first = np.flatnonzero((np.diff(words.lines, prepend=-1) != 0) | (words.hashes % np.uint64(CHUNK) == 0))
+                after = np.append(first[1:], len(words.starts))
+                last = np.minimum(after + LONGEST - 1, words.line_ends[first])
+                begins, stops = words.starts[first], words.ends[last - 1]
+                letters = np.append(0, np.cumsum(words.ends - words.starts))
+                single = stops - begins - (letters[last] - letters[first]) == last - first - 1
+                chunks = [text[a:b] if tidy else b" ".join(text[a:b].split()) for a, b, tidy in zip(begins.tolist(), stops.tolist(), single.tolist())]
+                owner = low + np.searchsorted(ends[low:high] - (ends[low - 1] if low else 0), begins, "right")
+                yield pa.RecordBatch.from_arrays([batch["lang"].take(pa.array(owner)), pa.array(chunks, pa.binary()), pa.array((after - first).astype(np.int32))],
+                                                 ["lang", "chunk", "starts"])
 
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text"))
-    parsed = texts.mapInArrow(parse, "lang string, chunk binary, starts int, times long")
-    return parsed.groupBy("lang", "chunk", "starts").agg(F.sum("times").alias("times"))
+    return texts.mapInArrow(parse, "lang string, chunk binary, starts int").groupBy("lang", "chunk", "starts").agg(F.count("*").alias("times"))
 
 
 class Phrases:
     """All phrases of 1 to ``LONGEST`` words in some chunks, as hashes with the places of their words."""
 
-    def __init__(self, batch: pa.RecordBatch, hashes: WordHashes):
-        split = [chunk.as_py().split(b" ") for chunk in batch["chunk"]]
-        self.words = [w for words in split for w in words]
-        lengths = np.array([len(words) for words in split])
-        ends = np.cumsum(lengths)
-        starts = batch["starts"].to_numpy()
-        self.single = np.fromiter(map(hashes.__getitem__, self.words), np.uint64, len(self.words))
-        within = np.arange(len(self.words)) - np.repeat(ends - lengths, lengths)
-        self.left = np.repeat(ends, lengths) - np.arange(len(self.words))  # words up to the chunk's end
-        self.own = within < np.repeat(starts, lengths)
-        langs = np.fromiter((hashes[x.encode()] for x in batch["lang"].to_pylist()), np.uint64, len(split))
-        self.lang = np.repeat(langs, lengths)
-        self.times = np.repeat(batch["times"].to_numpy(), lengths)
-        self.chunk = np.repeat(np.arange(len(split)), lengths)
+    def __init__(self, batch: pa.RecordBatch):
+        self.text = b"\n".join(batch["chunk"].to_pylist())
+        self.words = Words(np.frombuffer(self.text, np.uint8))
+        number, lines = np.arange(len(self.words.starts)), self.words.lines
+        self.left = self.words.line_ends - number  # words up to the chunk's end
+        first = np.searchsorted(lines, lines)
+        self.own = number - first < batch["starts"].to_numpy()[lines]
+        named = batch["lang"].dictionary_encode()
+        self.langs = named.dictionary.to_pylist()
+        self.lang = named.indices.to_numpy()[lines]
+        self.salts = np.array([int.from_bytes(blake2b(x.encode(), digest_size=8).digest()) for x in self.langs], np.uint64)[self.lang]
+        self.times = batch["times"].to_numpy()[lines]
 
     def of(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Where phrases of ``size`` words start, the chunk's last ones included, and their hashes, which depend on the language too."""
         at = np.flatnonzero(self.left >= size)
-        values = self.lang[at]
+        values = self.salts[at]
         for k in range(size):
-            values = mixed(values + self.single[at + k])
+            values = mixed(values + self.words.hashes[at + k])
         return at, values
 
 
-def _sums(values: list[np.ndarray], times: list[np.ndarray]) -> pa.RecordBatch:
-    every, weights = np.concatenate(values), np.concatenate(times)
-    order = np.argsort(every)
-    every = every[order]
-    first = np.flatnonzero(np.append(True, every[1:] != every[:-1])) if len(every) else np.zeros(0, int)
-    total = np.add.reduceat(weights[order], first) if len(every) else weights
-    return pa.RecordBatch.from_arrays([pa.array(every[first].view(np.int64)), pa.array(total)], ["phrase", "times"])
+def summed(values: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A row number for each distinct value, and the sum of its ``times``."""
+    order = np.argsort(values)
+    ordered = values[order]
+    first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+    return order[first], np.add.reduceat(times[order], first)
 
 
 def frequent_filter(chunks: DataFrame, sizes: tuple[int, ...], least: int, known: np.ndarray | None) -> np.ndarray:
@@ -122,9 +115,16 @@ def frequent_filter(chunks: DataFrame, sizes: tuple[int, ...], least: int, known
     shared = chunks.sparkSession.sparkContext.broadcast(known)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, values, times, held = WordHashes(), [], [], 0
-        for batch in batches:
-            phrases = Phrases(batch, hashes)
+        values, times, held = [], [], 0
+        for batch in chain(batches, (None,)):
+            if held and (batch is None or held > PHRASES_AT_ONCE):
+                every = np.concatenate(values)
+                rows, total = summed(every, np.concatenate(times))
+                yield pa.RecordBatch.from_arrays([pa.array(every[rows].view(np.int64)), pa.array(total)], ["phrase", "times"])
+                values, times, held = [], [], 0
+            if batch is None or not batch.num_rows:
+                continue
+            phrases = Phrases(batch)
             passed = pairs_passed(phrases, shared.value)
             for size in sizes:
                 at, found = phrases.of(size)
@@ -135,11 +135,6 @@ def frequent_filter(chunks: DataFrame, sizes: tuple[int, ...], least: int, known
                 values.append(found[chosen])
                 times.append(phrases.times[at[chosen]])
                 held += len(values[-1])
-            if held > 4_000_000:
-                yield _sums(values, times)
-                values, times, held = [], [], 0
-        if held:
-            yield _sums(values, times)
 
     counted = chunks.mapInArrow(count, "phrase long, times long").groupBy("phrase").agg(F.sum("times").alias("times"))
     place = F.pmod("phrase", F.lit(FILTER_BITS)) + 1  # the built-in bitmaps count from 1
@@ -162,7 +157,7 @@ def pairs_passed(phrases: Phrases, known: np.ndarray | None) -> np.ndarray | Non
     if known is None:
         return None
     at, values = phrases.of(2)
-    passed = np.zeros(len(phrases.words), bool)
+    passed = np.zeros(len(phrases.left), bool)
     passed[at] = in_filter(known, values)
     return passed
 
@@ -178,23 +173,24 @@ def frequent_phrases(chunks: DataFrame, least: int = 30) -> DataFrame:
     shared = chunks.sparkSession.sparkContext.broadcast((short, long))
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         short, long = shared.value
         for batch in batches:
-            phrases, found = Phrases(batch, hashes), Counter()
-            passed, langs = pairs_passed(phrases, short), batch["lang"].to_pylist()
+            if not batch.num_rows:
+                continue
+            phrases = Phrases(batch)
+            passed, words = pairs_passed(phrases, short), phrases.words
             for size in range(1, LONGEST + 1):
                 at, values = phrases.of(size)
                 chosen = phrases.own[at] & in_filter(short if size < 3 else long, values)
                 for k in range(size - 1):
                     chosen &= passed[at + k]
-                at = at[chosen]
-                for i, chunk, times in zip(at.tolist(), phrases.chunk[at].tolist(), phrases.times[at].tolist()):
-                    found[langs[chunk], size, b" ".join(phrases.words[i:i + size])] += times
-            if found:
-                langs, sizes, texts = zip(*found)
-                yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(texts, pa.binary()).cast(pa.string()), pa.array(sizes, pa.int32()),
-                                                  pa.array(found.values(), pa.int64())], ["lang", "phrase", "size", "f"])
+                at, values = at[chosen], values[chosen]
+                if len(at):
+                    rows, total = summed(values, phrases.times[at])
+                    at = at[rows]
+                    texts = [phrases.text[a:b] for a, b in zip(words.starts[at].tolist(), words.ends[at + size - 1].tolist())]
+                    yield pa.RecordBatch.from_arrays([pa.array(phrases.langs).take(pa.array(phrases.lang[at])), pa.array(texts, pa.binary()).cast(pa.string()),
+                                                      pa.array(np.full(len(at), size, np.int32)), pa.array(total)], ["lang", "phrase", "size", "f"])
 
     spelled = chunks.mapInArrow(spell, "lang string, phrase string, size int, f long")
     return spelled.groupBy("lang", "phrase", "size").agg(F.sum("f").alias("f")).where(F.col("f") >= least)

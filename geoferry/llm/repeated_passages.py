@@ -1,4 +1,4 @@
-"""Passages that repeat across documents, found by shared seeds and confirmed on the texts."""
+"""Passages that repeat across documents, found by content-defined chunks and followed to their edges in the texts."""
 
 from __future__ import annotations
 
@@ -10,15 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoferry.llm.text import stored
+from geoferry.llm.words import Words
 from geoferry.session import ship_package
 from geoferry.sources.tables import load_table
 
-# A seed is a run of so many bytes; of so many neighbouring runs at least one is a seed. So a passage of
-# 101 bytes has one wherever it stands, and 51 words of a single letter are as long.
-SEED, WINDOW = 32, 70
-# Seeds of a document are compared in stretches of so many characters, with so many around them.
+# Texts are cut before words whose gear hash is the lowest of so many neighbouring ones. A chunk begins at every cut
+# and ends at the first one at least so many words later. So any 50 words hold a whole chunk, wherever they stand.
+NEIGHBOURS, LEAST_CHUNK = 9, 14
+# Chunks that say the same again within so many words are kept once.
+ECHO = 512
+# Chunks of a document are compared in stretches of so many characters, with so many around them.
 STRETCH, AROUND = 1024, 256
-BYTES = np.random.default_rng(5).integers(0, 1 << 63, 256, np.uint64)
+SPACES = np.arange(256, dtype=np.uint8)
+SPACES[9:14] = 32
 
 
 def lowest(values: np.ndarray, size: int) -> np.ndarray:
@@ -31,50 +35,60 @@ def lowest(values: np.ndarray, size: int) -> np.ndarray:
     return np.minimum(values[:len(values) - rest], values[rest:])
 
 
-def seeds(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where the seeds of UTF-8 bytes begin, and their hashes.
+def chunks(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word, last word and digest of every chunk of some texts, one text a line.
 
-    Those runs are chosen whose hash is the lowest of ``WINDOW`` neighbouring
-    ones, which depends on the text nearby alone.
+    The gear hash of a word adds its own hash to the shifted one of the word before: each step moves the
+    old value up by half, so two words count. So cuts, and with them chunks, depend on the words nearby alone, and text
+    put in elsewhere doesn't move them.
     """
-    hashes, size = BYTES[text], 1
-    while size < SEED and len(hashes) > size:
-        hashes = hashes[:-size] * np.uint64(0x9E3779B97F4A7C15) + hashes[size:]
-        hashes ^= hashes >> np.uint64(29)
-        size *= 2
-    if size < SEED or len(hashes) < WINDOW:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    low = np.pad(~lowest(hashes, WINDOW), WINDOW - 1, constant_values=np.uint64(0xFFFFFFFFFFFFFFFF))
-    at = np.flatnonzero(hashes == ~lowest(low, WINDOW))
-    # Text that repeats itself at once has the same seed again and again: one in each window is enough.
-    again = (np.diff(hashes[at]) == 0) & (np.diff(at) <= SEED) & (np.diff(at // WINDOW) == 0)
-    at = at[np.append(True, ~again)]
-    return at, hashes[at]
-
-
-def document_seeds(docs: DataFrame) -> DataFrame:
-    """``doc_id, place, digest`` of every seed of whole texts; places are in code points."""
+    before = np.append(np.uint64(0), words.hashes[:-1])
+    before[np.diff(words.lines, prepend=-1) != 0] = 0
+    rolled = (before << np.uint64(32)) + words.hashes
+    # Texts are laid out with a gap between them, so that none bears on the cuts of the next.
+    place = np.arange(len(rolled)) + (words.lines + 1) * NEIGHBOURS
+    spread = np.full(len(rolled) + (int(words.lines[-1]) + 2) * NEIGHBOURS, np.iinfo(np.uint64).max, np.uint64)
+    spread[place] = rolled
+    low = lowest(spread, NEIGHBOURS)
+    # A value is a cut if it is the lowest of any of the neighbourhoods that it stands in.
+    cut = np.zeros(len(rolled), bool)
+    for back in range(NEIGHBOURS):
+        cut |= rolled == low[np.minimum(place - back, len(low) - 1)]
+    cuts = np.flatnonzero(cut)
+    after = np.searchsorted(cuts, cuts + LEAST_CHUNK)
+    whole = after < len(cuts)
+    first, end = cuts[whole], cuts[after[whole]]
+    inside = words.lines[first] == words.lines[end]
+    first, end = first[inside], end[inside]
+    return first, end - 1, words.digests(first, end)
+
+
+def document_chunks(docs: DataFrame) -> DataFrame:
+    """``doc_id, place, size, digest`` of every chunk of whole texts; places and sizes are in code points."""
     ship_package(docs.sparkSession)
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for few in (batch.slice(at, 500) for at in range(0, batch.num_rows, 500)):
-                owners, places, digests = [], [], []
-                for row, text in enumerate(few["text"]):
-                    codes = np.frombuffer(text.as_py() or b"", np.uint8)
-                    at, hashes = seeds(codes)
-                    if len(at):
-                        owners.append(np.full(len(at), row))
-                        places.append(np.append(0, np.cumsum((codes & 0xC0) != 0x80))[at])
-                        digests.append(hashes.view(np.int64))
-                if owners:
-                    yield pa.RecordBatch.from_arrays(
-                        [few["doc_id"].take(pa.array(np.concatenate(owners))), pa.array(np.concatenate(places).astype(np.int64)),
-                         pa.array(np.concatenate(digests))], ["doc_id", "place", "digest"])
+                data = np.frombuffer(b"\n".join(SPACES[np.frombuffer(text or b"", np.uint8)].tobytes() for text in few["text"].to_pylist()), np.uint8)
+                words = Words(data)
+                if not len(words.starts):
+                    continue
+                first, last, digests = chunks(words)
+                echo = np.stack([words.lines[first], first // ECHO, digests.view(np.int64)])
+                kept = np.sort(np.unique(echo, axis=1, return_index=True)[1])
+                first, last, digests = first[kept], last[kept], digests[kept]
+                characters = np.append(0, np.cumsum((data & 0xC0) != 0x80))
+                texts_at = np.append(0, np.flatnonzero(data == 10) + 1)
+                start = characters[words.starts[first]]
+                owners = words.lines[first]
+                yield pa.RecordBatch.from_arrays(
+                    [few["doc_id"].take(pa.array(owners)), pa.array((start - characters[texts_at[owners]]).astype(np.int32)),
+                     pa.array((characters[words.ends[last]] - start).astype(np.int32)), pa.array(digests.view(np.int64))], ["doc_id", "place", "size", "digest"])
 
     return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(
-        cut, f"doc_id {id_type}, place long, digest long")
+        cut, f"doc_id {id_type}, place int, size int, digest long")
 
 
 def equal_stretches(text: str, other: str, at: int, least_words: int) -> Iterator[tuple[int, int]]:
@@ -90,25 +104,26 @@ def equal_stretches(text: str, other: str, at: int, least_words: int) -> Iterato
 def repeated_passages(docs: DataFrame, least_words: int = 25) -> DataFrame:
     """``doc_id, start, end, words, first_doc_id``: passages that a document with a smaller id has too.
 
-    Every seed is looked up in the document with the smallest id that has it, and
+    Every chunk is looked up in the document with the smallest id that has it, and
     the two texts are compared outwards from there, so passages are reported
-    up to their last common character. Those under ``least_words`` are left
-    out; those that overlap make one, with the ``first_doc_id`` of its start. Text that
+    up to their last common character. A passage pieced together from shorter ones that other documents have
+    holds chunks across their seams, which lead to the documents that have it whole. Those under ``least_words`` are left
+    out; those that overlap or touch make one, with the ``first_doc_id`` of its start. Text that
     repeats within one document only, in null texts or in rows without an id isn't
     reported; repeated rows count once. Other columns are ignored.
     """
     docs = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    found = stored(document_seeds(docs), "seeds")
+    found = stored(document_chunks(docs), "text-chunks")
     firsts = (found.groupBy("digest").agg(F.min(F.struct("doc_id", "place")).alias("_first"), F.max("doc_id").alias("_last"))
               .where("_first.doc_id < _last").select("digest", F.col("_first.doc_id").alias("first_doc_id"), F.col("_first.place").alias("_from")))
-    # Seeds at the same distance from their first place are compared together.
+    # Chunks at the same distance from their first place are compared together.
     pairs = (found.join(firsts, "digest").where("doc_id > first_doc_id")
              .groupBy("doc_id", "first_doc_id", (F.col("place") - F.col("_from")).alias("_shift"), F.floor(F.col("place") / STRETCH).alias("_part"))
-             .agg(F.min("place").alias("_low"), F.max("place").alias("_high")))
+             .agg(F.min("place").alias("_low"), F.max(F.col("place") + F.col("size")).alias("_high")))
     pairs = stored(pairs, "pairs")
     before = F.least(F.lit(AROUND), F.col("_low"), F.col("_low") - F.col("_shift"))
-    start, size = F.col("_low") - before, F.col("_high") - F.col("_low") + before + SEED + AROUND
+    start, size = F.col("_low") - before, F.col("_high") - F.col("_low") + before + AROUND
     others = (pairs.join(docs.withColumnRenamed("doc_id", "first_doc_id"), "first_doc_id")
               .select("doc_id", F.struct(start.alias("at"), "first_doc_id", F.substring(
                   "text", (start - F.col("_shift") + 1).cast("int"), size.cast("int")).alias("text")).alias("_other"))
@@ -122,7 +137,7 @@ def repeated_passages(docs: DataFrame, least_words: int = 25) -> DataFrame:
                 passages: list[list] = []
                 for start, first, end in sorted({(a, o["first_doc_id"], b) for o in others.as_py()
                                                  for a, b in equal_stretches(text, o["text"], o["at"], least_words)}):
-                    if passages and start < passages[-1][1]:
+                    if passages and start <= passages[-1][1] + 1:
                         passages[-1][1] = max(end, passages[-1][1])
                     else:
                         passages.append([start, end, first])

@@ -126,5 +126,8 @@ def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
     def places(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    return found.select("doc_id", *(F.size(F.filter(plain, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS),
+    def number(kind: str):
+        return F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(number, KINDS),
                         F.sha2(places(plain), 256).alias("base_sha256"), places(F.col("secrets")).alias("spans"))

@@ -1,5 +1,6 @@
 """Text operators on small invented rows, against brute force or exact round trips. All texts and identifiers are made up."""
 
+import hashlib
 import os
 import random
 import zlib
@@ -61,7 +62,7 @@ def test_mix_meets_targets(spark):
     got = mixing.mix(spark.createDataFrame(rows, "doc_id long, source string, size long")).toPandas()
     assert len(got) == len(rows) and got["copies"].between(0, 3).all()
     sums = got.assign(taken=got["copies"] * got["size"]).groupby("source").agg({"taken": "sum", "target": "first", "source_size": "first"})
-    assert (abs(sums["taken"] - sums["target"]) <= 150).all() and (sums["target"] <= 3 * sums["source_size"]).all()
+    assert (abs(sums["taken"] - sums["target"]) <= 10).all() and (sums["target"] <= 3 * sums["source_size"]).all()
 
 
 def test_packing_round_trip(docs):
@@ -137,6 +138,23 @@ def test_every_passage_of_51_short_words_is_found_whole(spark):
     assert all(found[d]["start"] <= a and b <= found[d]["end"] and found[d]["first_doc_id"] == first for d, (a, b, first) in places.items())
 
 
+def test_passages_of_stock_phrases_are_found(spark):
+    """Every part of a passage stands in documents with smaller ids too, the whole of it in one other document."""
+    chance = random.Random(8)
+    stock = [prose(500 + i, 20) for i in range(60)]
+    rows = [(i, f"{prose(600 + i, 30)} {phrase} {prose(700 + i, 30)}") for i, phrase in enumerate(stock)]
+    places = {}
+    for i in range(150):
+        passage = " ".join(chance.sample(stock, 3))
+        for doc_id in (1000 + i, 2000 + i):
+            before = prose(doc_id, chance.randrange(80)) + f" <{doc_id}> "
+            rows.append((doc_id, f"{before}{passage} <{doc_id}> {prose(9000 + doc_id, 40)}"))
+        places[2000 + i] = (len(before), len(before) + len(passage))
+    got = repeated_passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id >= 2000").collect()
+    found = {(r["doc_id"], r["start"], r["end"]) for r in got}
+    assert all(any(d == doc_id and start <= a and b <= end for doc_id, start, end in found) for d, (a, b) in places.items())
+
+
 def test_neighbours_reach_nine_in_ten(spark):
     points = np.random.default_rng(1).normal(size=(600, 16))
     rows = [(i, p.tolist()) for i, p in enumerate(points)] + [(700, None), (701, [0.0] * 16), (702, [float("nan")] * 16)]
@@ -163,6 +181,53 @@ def test_fingerprints_and_dialogues(spark, docs):
     assert [views["bob"]["text"][s["start"]:s["end"]] for s in views["bob"]["mask"]] == ["yo<|end|>"]
 
 
+def test_long_texts_that_share_a_passage_share_anchors_in_a_row(spark):
+    passage = prose(21, 60)
+    rows = [(1, f"{prose(22, 20_000)} {passage}"), (2, f"{passage} {prose(23, 20_000)}")]
+    got = {r["doc_id"]: r for r in fingerprints.compare_with_next(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    prints = {d: [r["fingerprint"][i:i + 8] for i in range(0, len(r["fingerprint"]), 8)] for d, r in got.items()}
+    assert all(len(prints[d]) == len(got[d]["positions"]) > 5000 for d in (1, 2))
+    start = prints[1].index(prints[2][0]) if prints[2][0] in prints[1] else None
+    shared = dict(zip(prints[1], got[1]["positions"]))
+    shifts = [shared[h] - at for h, at in zip(prints[2][:15], got[2]["positions"]) if h in shared]
+    assert start is not None and max(map(shifts.count, shifts)) >= 12 and 0 < got[1]["near_next"] < 1
+    one, two = (set(prints[d]) for d in (1, 2))
+    assert got[2]["near_next"] == pytest.approx(len(one & two) / len(one | two))
+
+
+def test_next_documents_across_ranges(spark, monkeypatch):
+    """Edited texts equal plain Python's, with few documents a range and ids spread unevenly."""
+    ids = [*range(5, 60), *(10 ** 9 + 7 * i for i in range(40)), -3]
+    rows = [(i, prose(i, abs(i) % 9)) for i in ids]
+    bins = fingerprints._bins
+    monkeypatch.setattr(fingerprints, "BOUNDS", 4)
+    monkeypatch.setattr(fingerprints, "_bins", lambda docs: bins(docs, 7))
+    got = {r["doc_id"]: r["edited_sha256"] for r in fingerprints.compare_with_next(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    ordered = sorted(rows, reverse=True)
+    for (key, text), (_, following) in zip(ordered, ordered[1:] + ordered[:1]):
+        half = len(text) // 2
+        assert got[key] == hashlib.sha256((text[:len(text) - half] + following[:half]).encode()).hexdigest()
+
+
+def test_long_dialogues_keep_their_context(spark):
+    turns = [(1, 0, "system", "Be kind.")] + [(1, i, "ann" if i % 2 else "bob", f"turn {i}") for i in range(1, 300)] + [(1, 299, "bob", "x<|end|>\n<|assistant|>\ny")]
+    views = dialogues.rotate(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string"), part=100, context=10).where("perspective = 'bob'").collect()
+    said = []
+    for view in sorted(views, key=lambda r: r["part"]):
+        lines = view["text"].split("\n")
+        assert lines[:2] == ["<|system|>", "Be kind.<|end|>"] and (f"turn {100 * view['part'] - 10}<|end|>" in lines) == (view["part"] > 0)
+        said += [view["text"][s["start"]:s["end"]] for s in view["mask"]]
+    assert said == [f"turn {i}<|end|>" for i in range(2, 300, 2)] + ["x|end|>\n|assistant|>\ny<|end|>"]
+
+
+def test_pipeline_mix_samples_equal_rows_one_by_one(spark):
+    rows = [(i, prose(i, 20), "xx", "ab"[i % 2], 9) for i in range(400)] + [(None, "words", None, None, None)] * 3 + [(1, prose(1, 20), "xx", "b", 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    got = corpus_pipeline.mix_sources(spark, docs, "").toPandas()
+    assert list(got.columns) == corpus_pipeline.COLUMNS and set(got["source"].dropna()) == {"a", "b"}
+    assert abs(got["text"].str.split().str.len().sum() - sum(len(r[1].split()) for r in rows)) <= 60
+
+
 @pytest.mark.parametrize("operator", [near_duplicates.near_duplicates, repeated_passages.repeated_passages, fingerprints.compare_with_next,
                                       personal_data.personal_data])
 def test_empty_table(docs, operator):
