@@ -47,10 +47,18 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, tables: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Repeat or leave out documents so that sources come near their target weights."""
-    mixed = mixing.mix(docs.select(*COLUMNS, word_count(F.col("text")).alias("size")))
-    copies = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))
-    return mixed.where("copies > 0").select(*COLUMNS, copies.alias("_copy")).select(*COLUMNS)
+    """Repeat or leave out documents so that sources come near their target weights.
+
+    Copies are worked out on ids and sizes alone and then joined to the texts.
+    """
+    row = F.xxhash64(*COLUMNS)
+    sized = stored(docs.select("doc_id", "source", row.alias("_row"), word_count(F.col("text")).alias("size")), "sizes")
+    # Equal rows are sampled one by one, then joined as one.
+    mixed = mixing.mix(sized).groupBy("doc_id", "_row").agg(F.sum("copies").cast("int").alias("_copies")).where("_copies > 0")
+    texts = docs.select(*COLUMNS, row.alias("_row"), F.col("doc_id").alias("_id")).dropDuplicates(["_id", "_row"])
+    same = texts["_row"].eqNullSafe(mixed["_row"]) & texts["_id"].eqNullSafe(mixed["doc_id"])
+    copies = F.explode(F.sequence(F.lit(1), F.col("_copies")))
+    return texts.join(mixed.drop("source"), same).select(*(texts[c] for c in COLUMNS), copies.alias("_copy")).drop("_copy")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
