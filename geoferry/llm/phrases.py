@@ -32,7 +32,7 @@ PLAIN[65:91] += 32
 PLAIN[9] = 32
 PLAIN[list(b".,;:!?\x0b\x0c\r")] = 10
 # Texts are parsed so many bytes at a time, and phrases summed up so many at a time.
-BYTES_AT_ONCE, PHRASES_AT_ONCE = 1 << 22, 1 << 23
+BYTES_AT_ONCE, PHRASES_AT_ONCE = 1 << 20, 1 << 21
 # A filter of so many bits tells which phrases may be frequent. It is the one thing sent to all tasks, 16 MB at any corpus size.
 FILTER_BITS = 1 << 27
 
