@@ -115,8 +115,8 @@ def test_export_merge_is_order_independent(spark):
     for order in ([1, 2, 3, 4, 6], [6, 4, 3, 2, 1]):
         table = tempfile.mkdtemp(prefix="geoferry-merge-") + "/current"
         for rec in order:
-            exports.merge_exports(spark, table, parsed.where(F.col("record_no") == rec))
-        exports.merge_exports(spark, table, parsed.where(F.col("record_no") == order[0]))
+            exports.merge_exports(table, parsed.where(F.col("record_no") == rec))
+        exports.merge_exports(table, parsed.where(F.col("record_no") == order[0]))
         from geoferry.sources import sinks
         results.append(sorted((r["MAP_FEATURE_ID"], r["record_no"]) for r in sinks.read_table(spark, table).collect()))
     assert results[0] == results[1] == [(7, 3), (8, 6)]
