@@ -38,40 +38,19 @@ def _shapes(df: pd.DataFrame):
             yield K.Shape.from_flat(k, xs.iat[i], ys.iat[i], rs.iat[i], ps.iat[i])
 
 
-def _nullable_struct_frame(rows, columns):
-    frame = pd.DataFrame(rows, columns=columns)
-    return frame
-
-
-@pandas_udf(_XY)
-def centroid_xy(g: pd.DataFrame) -> pd.DataFrame:
-    out = []
-    for s in _shapes(g):
-        c = None if s is None else K.centroid(s)
-        out.append((np.nan, np.nan) if c is None else (float(c[0]), float(c[1])))
-    return _nullable_struct_frame(out, ["x", "y"])
-
-
-@pandas_udf(T.DoubleType())
-def area(g: pd.DataFrame) -> pd.Series:
-    """Planar area of each usable shape (0 for points and lines)."""
-    return pd.Series([np.nan if s is None else K.area(s) for s in _shapes(g)], dtype="float64")
-
-
 @pandas_udf(_XY)
-def interior_point_xy(g: pd.DataFrame) -> pd.DataFrame:
-    out = []
-    for s in _shapes(g):
-        p = None if s is None else K.interior_point(s)
-        out.append((np.nan, np.nan) if p is None else (float(p[0]), float(p[1])))
-    return _nullable_struct_frame(out, ["x", "y"])
+def interior_point_xy(g: pd.DataFrame, centroid: pd.DataFrame) -> pd.DataFrame:
+    centres = centroid[["x", "y"]].to_numpy(dtype=float)
+    out = [None if s is None else K.interior_point(s, c) for s, c in zip(_shapes(g), centres)]
+    return pd.DataFrame([(np.nan, np.nan) if p is None else p for p in out], columns=["x", "y"])
 
 
 @pandas_udf(_XY_USED)
-def representative_point_xy(g: pd.DataFrame) -> pd.DataFrame:
+def representative_point_xy(g: pd.DataFrame, centroid: pd.DataFrame) -> pd.DataFrame:
+    centres = centroid[["x", "y"]].to_numpy(dtype=float)
     xs, ys, used = [], [], []
-    for s in _shapes(g):
-        p = None if s is None else K.representative_point(s)
+    for s, c in zip(_shapes(g), centres):
+        p = None if s is None else K.representative_point(s, c)
         if p is None:
             xs.append(np.nan), ys.append(np.nan), used.append(None)
         else:

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoferry.functions import albers, udfs, wkt
+from geoferry.functions import albers, measures, udfs, wkt
 from geoferry.operators import spatial
 from geoferry.operators.sizing import spread
 from geoferry.session import fresh_workspace, materialize, ship_package
@@ -32,7 +32,7 @@ def with_geometry(df: DataFrame, text_col: str, out: str = "_g") -> DataFrame:
 def with_representative_point(df: DataFrame, geom: str = "_g", out: str = "_rp") -> DataFrame:
     """Add struct<x, y, used_centroid>: the centroid when the shape's interior
     holds it, else the interior point; nulls for a missing or empty shape."""
-    rp = udfs.representative_point_xy(udfs.flat(F.col(geom)))
+    rp = udfs.representative_point_xy(udfs.flat(F.col(geom)), measures.centroid(F.col(geom)))
     df = df.withColumn(out, rp)
     return df.withColumn(out, F.struct(udfs.nan_to_null(F.col(out)["x"]).alias("x"),
                                        udfs.nan_to_null(F.col(out)["y"]).alias("y"),
@@ -76,14 +76,13 @@ def shape_parse_check(harvest: DataFrame, roads: DataFrame) -> DataFrame:
 
 
 def feature_centroids(shapes: DataFrame) -> DataFrame:
-    c = udfs.centroid_xy(udfs.flat(F.col("_g")))
-    return (with_geometry(shapes, "GEOMETRY").select("MAP_FEATURE_ID", c.alias("_c"))
-            .select("MAP_FEATURE_ID", udfs.nan_to_null(F.col("_c.x")).alias("centroid_x"),
-                    udfs.nan_to_null(F.col("_c.y")).alias("centroid_y")))
+    """Centre of mass of every shape, worked out without Python; nulls for a missing or empty shape."""
+    return (with_geometry(shapes, "GEOMETRY").select("MAP_FEATURE_ID", measures.centroid(F.col("_g")).alias("_c"))
+            .select("MAP_FEATURE_ID", F.col("_c.x").alias("centroid_x"), F.col("_c.y").alias("centroid_y")))
 
 
 def feature_interior_points(shapes: DataFrame) -> DataFrame:
-    p = udfs.interior_point_xy(udfs.flat(F.col("_g")))
+    p = udfs.interior_point_xy(udfs.flat(F.col("_g")), measures.centroid(F.col("_g")))
     return (with_geometry(shapes, "GEOMETRY").select("MAP_FEATURE_ID", p.alias("_p"))
             .select("MAP_FEATURE_ID", udfs.nan_to_null(F.col("_p.x")).alias("point_x"),
                     udfs.nan_to_null(F.col("_p.y")).alias("point_y")))
@@ -127,7 +126,7 @@ def feature_area_check(shapes: DataFrame, threshold: float = 0.01) -> DataFrame:
     g = F.col("_g")
     df = with_geometry(shapes, "GEOMETRY").where(
         F.col("FEATURE_AREA").isNotNull() & g["valid"] & g["kind"].isin("POLYGON", "MULTIPOLYGON"))
-    df = df.withColumn("computed_area_ha", F.when(g["empty"], F.lit(0.0)).otherwise(udfs.area(udfs.flat(g)) / F.lit(10_000.0)))
+    df = df.withColumn("computed_area_ha", measures.area(g) / F.lit(10_000.0))
     recorded = F.col("FEATURE_AREA").cast("double")
     df = df.withColumn("rel_diff", F.when(recorded == 0, F.lit(None)).otherwise(
         F.abs(F.col("computed_area_ha") - recorded) / recorded))
@@ -144,7 +143,7 @@ def load_boundary_layers(regions: DataFrame, districts: DataFrame) -> DataFrame:
         return with_geometry(df, geom_col).select(
             F.lit(layer).alias("layer"), F.col(name_col).alias("name"), g["kind"].alias("kind"),
             wkt.num_parts(g).alias("num_parts"), wkt.num_holes(g).alias("num_holes"),
-            udfs.area(udfs.flat(g)).alias("area_m2"), box["xmin"].alias("xmin"), box["ymin"].alias("ymin"),
+            measures.area(g).alias("area_m2"), box["xmin"].alias("xmin"), box["ymin"].alias("ymin"),
             box["xmax"].alias("xmax"), box["ymax"].alias("ymax"))
     return summary(regions, "region", "REGION_NAME", "geometry").unionByName(
         summary(districts, "district", "nr_district_boundary", "geom"))

@@ -4,7 +4,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from geoferry.functions import albers, kernels as K, wkt
+from geoferry.functions import albers, kernels as K, measures, wkt
 from geoferry.plans import shapes
 
 SQUARE = "POLYGON((0 0,4 0,4 4,0 4,0 0))"
@@ -35,9 +35,24 @@ def _shape(spark, text):
 @pytest.mark.parametrize("text,centroid,interior,rep", POINT_CASES)
 def test_points(spark, text, centroid, interior, rep):
     s = _shape(spark, text)
-    assert K.centroid(s) == pytest.approx(centroid)
-    assert K.interior_point(s) == pytest.approx(interior)
-    assert K.representative_point(s)[:2] == pytest.approx(rep)
+    assert K.interior_point(s, centroid) == pytest.approx(interior)
+    assert K.representative_point(s, centroid)[:2] == pytest.approx(rep)
+
+
+def test_measures(spark):
+    """Areas and centroids, also of rings drawn either way and of shapes without area or length."""
+    texts = [(t, c, None) for t, c, *_rest in POINT_CASES] + [
+        (SQUARE, (2, 2), 16), (RING, (5, 5), 96), ("POLYGON((0 0,0 4,4 4,4 0,0 0))", (2, 2), 16),
+        ("POLYGON((0 0,10 0,10 10,0 10,0 0),(1 1,1 3,3 3,3 1,1 1))", (492 / 96, 492 / 96), 96),
+        ("POLYGON((0 0,2 0,4 0,0 0))", (2, 0), 0), ("LINESTRING(1 1,1 1)", (1, 1), 0), ("POLYGON EMPTY", None, 0),
+        ("no shape", None, None), (None, None, None)]
+    df = wkt.with_parsed(spark.createDataFrame([(i, t[0]) for i, t in enumerate(texts)], "i int, w string"), "w", "g")
+    got = df.select("i", measures.centroid(F.col("g")).alias("c"), measures.area(F.col("g")).alias("a")).collect()
+    for r in got:
+        text, centre, area = texts[r["i"]]
+        assert (r["c"] and tuple(r["c"])) == (centre and pytest.approx(centre)), text
+        if area is not None or not text or text == "no shape":
+            assert r["a"] == area, text
 
 
 def test_points_through_spark(spark):
