@@ -2,7 +2,7 @@
 
 import pytest
 
-from geoferry.plans import geocode, permits, quality, replication
+from geoferry.plans import geocode, permit_reports, permits, quality, replication
 from tests.compare import duckdb_rows, same_rows, spark_rows
 from tests.conftest import data_dir
 
@@ -12,6 +12,7 @@ CASES = [
     ("permits_located_by_name", permits.permits_located_by_name_job, permits.PERMITS_LOCATED_BY_NAME_SQL),
     ("duplicate_permit_rows", permits.duplicate_permit_rows_job, permits.DUPLICATE_PERMIT_ROWS_SQL),
     ("permit_orphan_keys", permits.permit_orphan_keys_job, permits.PERMIT_ORPHAN_KEYS_SQL),
+    ("permit_processing_times", permit_reports.permit_processing_times_job, permit_reports.PERMIT_PROCESSING_TIMES_SQL),
     ("gazetteer_first_per_name", geocode.gazetteer_first_per_name_job, geocode.GAZETTEER_FIRST_PER_NAME_SQL),
     ("geocode_exact", geocode.geocode_exact_job, geocode.GEOCODE_EXACT_SQL),
     ("geocode_unmatched", geocode.geocode_unmatched_job, geocode.GEOCODE_UNMATCHED_SQL),
