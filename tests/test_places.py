@@ -49,7 +49,7 @@ def test_mentions_are_whole_words(spark):
     names = ["Hope", " Hope Creek ", "St. John (East)", "Lac à l'Eau", "odd\\E.*", "(Bay)", "7 Mile", "---", "A  B"]
     gazetteer = spark.createDataFrame(list(enumerate(names)), "geographical_name_id long, geographical_name string")
     texts = {"near HOPE, km 3": {0}, "Hopeville and Hopé": set(), "Hope1": set(), "by hope creek": {0, 1}, "Hope  Creek": {0}, "st. john (east)": {2},
-             "st. john east": set(), "au LAC À L'EAU!": {3}, "lac a l'eau": set(), "an odd\\E.* name": {4}, "odd name": set(), "x(bay)": {5}, "bay": set(),
+             "st. john east": set(), "au LAC À L'EAU!": {3}, "lac a l'eau": set(), "an odd\\E.* name": {4}, "odd name": set(), "x(bay)": set(), "x (bay)": {5}, "bay": set(),
              "km 7 mile": {6}, "17 mile": set(), "---": set(), "a  b": {8}, "a b": set(), "": set(), None: set(), "x " * 20000 + "hope": {0}}
     found = places.mentioned_places(spark.createDataFrame([(t,) for t in texts], "t string"), "t", gazetteer).collect()
     for text, expected in texts.items():
