@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
@@ -83,6 +83,23 @@ def point_in_interior(x: pd.Series, y: pd.Series, polygon: pd.DataFrame) -> pd.S
     return pd.Series(pd.array(res, dtype="boolean"))
 
 
+def cut_into_cells(polygons: DataFrame, key: str, geom: str, cell: float, margin: float) -> DataFrame:
+    """(key, cx, cy, filled, piece) for every grid cell that a flattened polygon reaches (see ``kernels.cell_pieces``)."""
+    def cut(batches):
+        for batch in batches:
+            shapes = _shapes(batch)
+            for name, shape in zip(batch[key], shapes):
+                rows = [(name, cx, cy, filled, *piece.flat()) for cx, cy, piece, filled in K.cell_pieces(shape, cell, margin)]
+                yield pd.DataFrame(rows, columns=[key, "cx", "cy", "filled", "xs", "ys", "ring_sizes", "part_rings"])
+
+    arrays = "xs array<double>, ys array<double>, ring_sizes array<int>, part_rings array<int>"
+    schema = T.StructType([polygons.schema[key]]).add("cx", "long").add("cy", "long").add("filled", "boolean")
+    schema = T.StructType(schema.fields + T.StructType.fromDDL(arrays).fields)
+    pieces = polygons.select(key, f"{geom}.*").mapInPandas(cut, schema)
+    piece = F.struct(F.lit("MULTIPOLYGON").alias("kind"), "xs", "ys", "ring_sizes", "part_rings")
+    return pieces.select(key, "cx", "cy", "filled", piece.alias("piece"))
+
+
 def nan_to_null(c: Column) -> Column:
     """Kernels report a missing point as NaN; surface it as SQL null."""
     return F.when(F.isnan(c), F.lit(None)).otherwise(c)
