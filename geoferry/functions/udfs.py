@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from geoferry.functions import kernels as K
+from geoferry.functions import overlay
 
 _XY = T.StructType([T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType())])
 _XY_USED = T.StructType(_XY.fields + [T.StructField("used_centroid", T.BooleanType())])
@@ -72,6 +73,19 @@ def interiors_meet(outer: pd.DataFrame, inner: pd.DataFrame) -> pd.Series:
     return pd.Series(pd.array(res, dtype="boolean"))
 
 
+@pandas_udf(T.DoubleType())
+def shared_area(one: pd.DataFrame, other: pd.DataFrame) -> pd.Series:
+    return pd.Series([None if (a is None or b is None) else overlay.shared_area(a, b)
+                      for a, b in zip(_shapes(one), _shapes(other))], dtype="float64")
+
+
+@pandas_udf(T.BooleanType())
+def within_distance(one: pd.DataFrame, other: pd.DataFrame, distance: pd.Series) -> pd.Series:
+    res = [None if (a is None or b is None) else overlay.within_distance(a, b, d)
+           for a, b, d in zip(_shapes(one), _shapes(other), distance)]
+    return pd.Series(pd.array(res, dtype="boolean"))
+
+
 @pandas_udf(T.BooleanType())
 def point_in_interior(x: pd.Series, y: pd.Series, polygon: pd.DataFrame) -> pd.Series:
     res = []
