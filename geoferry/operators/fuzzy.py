@@ -1,54 +1,82 @@
 """Similarity join on Jaro distance without comparing all pairs.
 
 Strings of lengths n and m within Jaro distance d match in at least
-``k = ceil((2 - 3d) * n * m / (n + m))`` characters. Matched characters are equal,
-so at most ``e = n + m - 2k`` characters of the two strings have no partner. Sort
-all characters into e + 1 classes: at least one class then holds the same
-characters in both strings. An equi-join on both lengths, the class and its sorted
-characters thus finds every true pair and few others; exact distances are
-computed for these alone.
+``k = ceil((2 - 3d) * n * m / (n + m))`` characters, and matched characters are
+equal. Sort the characters of both strings in one fixed order: their first ``s``
+common characters then lie among the first ``n - k + s`` of one string and the
+first ``m - k + s`` of the other. Every string offers all choices of ``s`` from these,
+so an equi-join on both lengths and the choice finds every true pair. Names of
+usual length offer all but one or two of their characters, which few other names
+share, however many there are. Exact distances are computed for these pairs alone.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
+from itertools import combinations
+from math import comb
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
 from geoferry.functions.text import jaro_within_udf
+from geoferry.operators.sizing import spread
+from geoferry.session import materialize
 
 MAX_DISTANCE = Fraction(1, 20)
+# A string offers at most about so many choices for each length of a partner.
+MAX_CHOICES = 300
 
 
-def _keyed(strings: DataFrame, col: str, other_longest: int, max_distance: Fraction) -> DataFrame:
-    """(string, key) for every length a partner can have and every class of characters."""
+def shared_choices(text: str, partner: int, max_distance: Fraction) -> set[str]:
+    """What ``text`` offers to strings of ``partner`` characters: all choices of its first characters in fixed order."""
+    n, share = len(text), 2 - 3 * max_distance
+    matched = -(-share.numerator * n * partner // (share.denominator * (n + partner)))
+    if matched > min(n, partner):
+        return set()
+    spare = max(n, partner) - matched
+    size = matched
+    while size > 1 and comb(spare + size, size) > MAX_CHOICES:
+        size -= 1
+    # Letters late in the alphabet are rare on the whole and tell strings apart best.
+    first = sorted(text, reverse=True)[:n - matched + size]
+    return set(first) if size == 1 else {"".join(c) for c in combinations(first, size)}
+
+
+def _choices_udf(max_distance: Fraction):
+    def choices(texts: pd.Series, partners: pd.Series) -> pd.Series:
+        return pd.Series([list(shared_choices(t, m, max_distance)) for t, m in zip(texts, partners)], dtype=object)
+
+    return pandas_udf(choices, "array<string>")
+
+
+def _offered(strings: DataFrame, other_longest: int, max_distance: Fraction, is_left: bool) -> DataFrame:
+    """(id, key) for every length a partner can have and every choice of characters."""
     keep = 1 - 3 * max_distance  # the shorter string has at least this part of the longer one's length
-    share = 2 - 3 * max_distance
 
     def floored(value: Column, by: Fraction) -> Column:
         return F.floor(value * F.lit(by.numerator) / F.lit(by.denominator)).cast("int")
 
-    n, m = F.col("_n"), F.col("_m")
-    shortest = -floored(-n, keep)
-    longest = F.least(floored(n, 1 / keep), F.lit(other_longest))
-    matched = F.ceil(n * m * F.lit(share.numerator) / ((n + m) * F.lit(share.denominator))).cast("int")
-    lengths = (strings.withColumn("_n", F.length(col))
-               .withColumn("_chars", F.array_sort(F.regexp_extract_all(col, F.lit("(?s)(.)"), F.lit(1))))
-               .where(shortest <= longest)
-               .withColumn("_m", F.explode(F.sequence(shortest, longest)))
-               .withColumn("_classes", n + m - 2 * matched + 1).where("_classes > 0"))
-    classes = lengths.withColumn("_class", F.explode(F.sequence(F.lit(0), F.col("_classes") - 1)))
-    held = F.filter("_chars", lambda ch: F.pmod(F.hash(ch), F.col("_classes")) == F.col("_class"))
-    return classes.select(col, n, m, "_class", F.array_join(held, "").alias("_held"))
+    n = F.length("_text")
+    shortest, longest = -floored(-n, keep), F.least(floored(n, 1 / keep), F.lit(other_longest))
+    lengths = strings.where(shortest <= longest).withColumn("_m", F.explode(F.sequence(shortest, longest)))
+    choices = lengths.select("_id", n.alias("_n"), "_m", F.explode(_choices_udf(max_distance)("_text", "_m")).alias("_choice"))
+    # Strings that differ may share a key by chance; their distance then tells them apart.
+    return choices.select("_id", F.xxhash64(*(("_n", "_m") if is_left else ("_m", "_n")), "_choice").alias("_key"))
 
 
 def candidate_pairs(left: DataFrame, right: DataFrame, max_distance: Fraction = MAX_DISTANCE) -> DataFrame:
-    """Pairs ``_a, _b`` that agree in a class of characters; a pair repeats for every such class."""
-    longest = [df.agg(F.max(F.length(col))).first()[0] or 0 for df, col in ((left, "_a"), (right, "_b"))]
-    a = _keyed(left, "_a", longest[1], max_distance).toDF("_a", "_len_a", "_len_b", "_class", "_held")
-    b = _keyed(right, "_b", longest[0], max_distance).toDF("_b", "_len_b", "_len_a", "_class", "_held")
-    return a.join(b, ["_len_a", "_len_b", "_class", "_held"]).select("_a", "_b")
+    """Distinct pairs ``_a, _b`` of strings that share a choice of characters."""
+    a, b = (materialize(df.select(F.col(col).alias("_text"), F.monotonically_increasing_id().alias("_id")))
+            for df, col in ((left, "_a"), (right, "_b")))
+    longest = [df.agg(F.max(F.length("_text"))).first()[0] or 0 for df in (a, b)]
+    keys_a = _offered(spread(a), longest[1], max_distance, True).withColumnRenamed("_id", "_id_a")
+    keys_b = _offered(spread(b), longest[0], max_distance, False).withColumnRenamed("_id", "_id_b")
+    # Spark's estimate knows the strings, not how many keys they offer, so it must not choose to broadcast these.
+    pairs = keys_a.join(keys_b.hint("merge"), "_key").select("_id_a", "_id_b").distinct()
+    return pairs.join(a.toDF("_a", "_id_a"), "_id_a").join(b.toDF("_b", "_id_b"), "_id_b").select("_a", "_b")
 
 
 def similar_pairs(left: DataFrame, left_col: str, right: DataFrame, right_col: str,
@@ -64,7 +92,6 @@ def similar_pairs(left: DataFrame, left_col: str, right: DataFrame, right_col: s
         raise ValueError("max_distance must be at least 0 and below 1/3")
     a = left.select(F.col(left_col).alias("_a")).where(F.length("_a") > 0)
     b = right.select(F.col(right_col).alias("_b")).where(F.length("_b") > 0)
-    pairs = candidate_pairs(a, b, max_distance).distinct()
-    scored = pairs.withColumn("distance", jaro_within_udf(max_distance)("_a", "_b"))
+    scored = candidate_pairs(a, b, max_distance).withColumn("distance", jaro_within_udf(max_distance)("_a", "_b"))
     return scored.where("distance is not null").select(
         F.col("_a").alias(left_col), F.col("_b").alias(right_col), "distance")

@@ -1,5 +1,6 @@
 """Jaro distance, the fuzzy join, pattern matching and parcel IDs."""
 
+import random
 from fractions import Fraction
 
 import pytest
@@ -47,6 +48,15 @@ def test_fuzzy_join_odd_strings(spark, limit):
     assert got == want
 
 
+def test_fuzzy_join_compares_few_other_pairs(spark):
+    """Names of the same few syllables and equal length are alike in many letters, yet few are compared."""
+    pick = random.Random(7)  # invented names
+    names_ = sorted({" ".join("".join(pick.choices(["ma", "ro", "ti", "ke", "su", "la", "no", "vi"], k=k)) for k in (3, 4)) for _ in range(3000)})
+    df = spark.createDataFrame([(n[:-1],) for n in names_], "a string").distinct()
+    pairs = fuzzy.candidate_pairs(df.toDF("_a"), df.toDF("_b"))
+    assert df.count() <= pairs.distinct().count() < 10 * df.count()
+
+
 def test_pattern_matches(spark):
     places = spark.createDataFrame([
         ("Hope", 1.0, 2.0), ("HOPE", 3.0, 4.0), ("Astir_Canyon", 5.0, 6.0), ("Lorith\\Canyon", 7.0, 8.0),
