@@ -5,8 +5,10 @@ import random
 
 import pytest
 
+from geoferry.operators import neighbours
 from geoferry.operators.neighbours import nearest
 from geoferry.plans import permit_reports, places
+from geoferry.session import materialize
 
 POINT = "id long, x double, y double"
 
@@ -30,6 +32,21 @@ def test_nearest_matches_brute_force(spark):
     assert got[500][0] == 301 and got[504][0] == 5
 
 
+def test_nearest_sorts_no_pairs(spark, monkeypatch):
+    """Many pairs of point and place are reduced as they come, so that a task never holds them all."""
+    plans = []
+
+    def planned(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df)
+
+    monkeypatch.setattr(neighbours, "materialize", planned)
+    draw = random.Random(5)
+    rows = [(i, draw.uniform(0, 9000), draw.uniform(0, 9000)) for i in range(50)]
+    nearest(spark.createDataFrame(rows, POINT), "id", spark.createDataFrame(rows, "place long, x double, y double"), "place")
+    assert any("HashAggregate" in plan for plan in plans) and not any("SortAggregate" in plan for plan in plans)
+
+
 def test_nearest_of_no_places(spark):
     none = spark.createDataFrame([], "place long, x double, y double")
     assert nearest(spark.createDataFrame([(1, 0.0, 0.0)], POINT), "id", none, "place").count() == 0
