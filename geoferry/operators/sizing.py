@@ -1,4 +1,4 @@
-"""Size checks that guard every broadcast."""
+"""Size checks that guard every broadcast, and even shares of rows for every task."""
 
 from __future__ import annotations
 
@@ -39,3 +39,18 @@ def spread(df: DataFrame) -> DataFrame:
     large multi-file tables this adds no shuffle."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
+def left_join_by_key(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
+    """``left`` with the rows of ``right`` of the same key, if any. No column may be in both.
+
+    Rows without a key match nothing, but a plain join sends them all to one task. Here the join also compares a hash of
+    the key, for which such rows have a hash of their own columns, so that they are dealt to all tasks.
+    """
+    kind = left.schema[left_key].dataType
+    own = F.when(F.col(left_key).isNull(), F.xxhash64(*left.columns)).otherwise(F.xxhash64(left_key))
+    # Small numbers take little room in a shuffle.
+    dealt = left.withColumn("_dealt_left", F.pmod(own, F.lit(1000)))
+    keyed = right.withColumn("_dealt_right", F.pmod(F.xxhash64(F.col(right_key).cast(kind)), F.lit(1000)))
+    same = (F.col(left_key) == F.col(right_key)) & (F.col("_dealt_left") == F.col("_dealt_right"))
+    return dealt.join(keyed, same, "left").drop("_dealt_left", "_dealt_right")

@@ -28,7 +28,7 @@ from pyspark.sql.window import Window
 
 from geoferry.functions import text, wkt
 from geoferry.operators import names, spatial
-from geoferry.operators.sizing import spread
+from geoferry.operators.sizing import left_join_by_key, spread
 from geoferry.plans.shapes import (boundary_layer, with_geometry, with_lonlat, with_representative_point)
 from geoferry.session import fresh_workspace, materialize, ship_package
 from geoferry.sources import sinks
@@ -95,7 +95,7 @@ def permit_shape_join(permits: DataFrame, harvest: DataFrame) -> DataFrame:
     hs = area_shapes(harvest).select(F.col("HVA_SKEY").alias("_hva"),
                                      F.col("MAP_FEATURE_ID").alias("shape_map_feature_id"),
                                      F.col("FEATURE_AREA").alias("feature_area"))
-    return (permits.join(hs, permits["hva_skey"] == F.col("_hva"), "left")
+    return (left_join_by_key(permits, hs, "hva_skey", "_hva")
             .select("authorization_id", "source_system_acronym", "hva_skey", "map_feature_id",
                     "shape_map_feature_id", "feature_area"))
 
@@ -104,7 +104,7 @@ def permit_road_join(permits: DataFrame, roads: DataFrame) -> DataFrame:
     rs = road_rows(roads).select("_guid_lower", F.col("road_section_guid").alias("_rguid"),
                                  F.col("road_section_id").alias("_rid"), "_road_valid")
     p = permits.withColumn("guid_hex", text.hex_key(F.col("road_section_guid")))
-    return (p.join(rs, p["guid_hex"] == rs["_guid_lower"], "left")
+    return (left_join_by_key(p, rs, "guid_hex", "_guid_lower")
             .select("authorization_id", "guid_hex", F.col("_rguid").alias("road_section_guid"),
                     F.col("_rid").alias("road_section_id"), F.col("_road_valid").alias("has_geometry")))
 
@@ -120,8 +120,8 @@ def _merged(permits: DataFrame, areas: DataFrame, roads: DataFrame) -> DataFrame
     p = permits.withColumn("_guid_hex", text.hex_key(F.col("road_section_guid")))
     # Shape tables are joined by key; adaptive execution broadcasts them when
     # their measured size is small and otherwise splits skewed permit keys.
-    p = p.join(areas, p["hva_skey"] == F.col("_hva"), "left")
-    p = p.join(roads, p["_guid_hex"] == F.col("_guid_lower"), "left")
+    p = left_join_by_key(p, areas, "hva_skey", "_hva")
+    p = left_join_by_key(p, roads, "_guid_hex", "_guid_lower")
     src = (F.when(F.col("_area_shape").isNotNull(), F.lit("area"))
            .when(F.col("_road_shape").isNotNull(), F.lit("road")))
     return p.withColumn("_src", src).withColumn("_merged_shape", F.coalesce("_area_shape", "_road_shape"))
@@ -144,7 +144,7 @@ def _with_places(permits: DataFrame, harvest: DataFrame, roads: DataFrame, bound
                               F.col("nr_district_boundary").alias("_b_district"))
     places = (shapes.where("_parsed").select("_shape", "_lon", "_lat").join(inside, "_shape", "left")
               .join(attrs, "boundary_id", "left"))
-    return m.join(places, F.col("_merged_shape") == F.col("_shape"), "left")
+    return left_join_by_key(m, places, "_merged_shape", "_shape")
 
 
 def permit_boundaries(permits: DataFrame, harvest: DataFrame, roads: DataFrame, boundaries: DataFrame) -> DataFrame:
@@ -161,7 +161,7 @@ def permit_locations_detail(permits: DataFrame, harvest: DataFrame, roads: DataF
     matches = location_matches(permits, places).select(
         F.col("location").alias("_mloc"), F.col("geographical_name").alias("_name"),
         F.col("average_lat").alias("_avg_lat"), F.col("average_lon").alias("_avg_lon"))
-    w = w.join(matches, w["location"] == matches["_mloc"], "left")
+    w = left_join_by_key(w, matches, "location", "_mloc")
     has_point = F.col("_lat").isNotNull() & F.col("_lon").isNotNull()
     return (w.withColumn("nr_region", F.coalesce(F.col("_b_region"), F.col("ats_region_name")))
             .withColumn("nr_district", F.col("_b_district"))
@@ -175,14 +175,14 @@ def permit_locations(permits, harvest, roads, boundaries, places) -> DataFrame:
 
 def location_ilike_match(permits: DataFrame, places: DataFrame) -> DataFrame:
     matches = location_matches(permits, places).withColumnRenamed("location", "_mloc")
-    return (permits.join(matches, permits["location"] == matches["_mloc"], "left")
+    return (left_join_by_key(permits, matches, "location", "_mloc")
             .select("authorization_id", "location", "geographical_name", "average_lat", "average_lon"))
 
 
 def permits_located_by_name(permits: DataFrame, places: DataFrame) -> DataFrame:
     bare = permits.where(F.col("hva_skey").isNull() & F.col("road_section_guid").isNull())
     matches = location_matches(bare, places).withColumnRenamed("location", "_mloc")
-    return (bare.join(matches, bare["location"] == matches["_mloc"], "left")
+    return (left_join_by_key(bare, matches, "location", "_mloc")
             .select("authorization_id", "source_system_acronym", "location", "geographical_name",
                     F.col("ats_region_name").alias("nr_region"), F.lit(None).cast("string").alias("nr_district"),
                     F.col("average_lat").alias("latitude"), F.col("average_lon").alias("longitude")))

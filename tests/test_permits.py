@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from geoferry.operators.sizing import left_join_by_key
 from geoferry.plans import exports, permits
 
 SQ = "POLYGON(({x0} {y0},{x1} {y0},{x1} {y1},{x0} {y1},{x0} {y0}))"
@@ -162,3 +163,18 @@ def test_batched_export_merge_keeps_exports_without_time(spark):
     got = sorted((r["MAP_FEATURE_ID"], r["record_no"]) for r in
                  exports.feature_exports_latest_job(spark, folder, f"{folder}/current").collect())
     assert got == [(7, 1), (8, 3), (9, 5)]
+
+
+def test_rows_without_a_key_are_dealt_to_all_tasks(spark):
+    """They match nothing, stay as they are, repeats included, and don't meet in one task."""
+    left = spark.range(4000).selectExpr("id", "if(id % 4 = 0, id, null) AS k").unionAll(spark.createDataFrame([(1, None)], "id long, k long"))
+    right = spark.createDataFrame([(0, "a"), (0, "b"), (8, "c"), (None, "d")], "r long, name string").hint("merge")
+    joined = left_join_by_key(left, right, "k", "r")
+    assert joined.columns == ["id", "k", "r", "name"] and joined.count() == 4002
+    assert sorted(tuple(r) for r in joined.where("name is not null").collect()) == [(0, 0, 0, "a"), (0, 0, 0, "b"), (8, 8, 8, "c")]
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        tasks = joined.where("k is null").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len(tasks) > 1 and max(r["count"] for r in tasks) < 2900
