@@ -7,7 +7,8 @@ common characters then lie among the first ``n - k + s`` of one string and the
 first ``m - k + s`` of the other. Every string offers all choices of ``s`` from these,
 so an equi-join on both lengths and the choice finds every true pair. Names of
 usual length offer all but one or two of their characters, which few other names
-share, however many there are. Exact distances are computed for these pairs alone.
+share, however many there are. Names that swap syllables share their letters too, but take many edits to turn into each
+other; Spark's own edit distance leaves these out. Exact distances are computed for the other pairs alone.
 """
 
 from __future__ import annotations
@@ -79,6 +80,18 @@ def candidate_pairs(left: DataFrame, right: DataFrame, max_distance: Fraction =
     return pairs.join(a.toDF("_a", "_id_a"), "_id_a").join(b.toDF("_b", "_id_b"), "_id_b").select("_a", "_b")
 
 
+def few_edits(max_distance: Fraction) -> Column:
+    """Whether ``_a`` turns into ``_b`` by as few edits as Jaro ``max_distance`` allows.
+
+    Take out the unmatched characters of one string, replace matched ones that are out of order and put in the unmatched
+    ones of the other. With unmatched parts x / n and y / m, and 2t of k matched characters out of order, the distance
+    is (x / n + y / m + t / k) / 3, so these x + y + 2t edits are at most 3 * distance * max(n, m, 2k).
+    """
+    n, m = F.length("_a"), F.length("_b")
+    most = F.greatest(n, m, 2 * F.least(n, m)) * F.lit(3 * max_distance.numerator)
+    return F.levenshtein("_a", "_b") <= F.floor(most / F.lit(max_distance.denominator))
+
+
 def similar_pairs(left: DataFrame, left_col: str, right: DataFrame, right_col: str,
                   max_distance: Fraction = MAX_DISTANCE) -> DataFrame:
     """Distinct (left text, right text, distance) pairs within Jaro ``max_distance``.
@@ -92,6 +105,7 @@ def similar_pairs(left: DataFrame, left_col: str, right: DataFrame, right_col: s
         raise ValueError("max_distance must be at least 0 and below 1/3")
     a = left.select(F.col(left_col).alias("_a")).where(F.length("_a") > 0)
     b = right.select(F.col(right_col).alias("_b")).where(F.length("_b") > 0)
-    scored = candidate_pairs(a, b, max_distance).withColumn("distance", jaro_within_udf(max_distance)("_a", "_b"))
+    close = candidate_pairs(a, b, max_distance).where(few_edits(max_distance))
+    scored = close.withColumn("distance", jaro_within_udf(max_distance)("_a", "_b"))
     return scored.where("distance is not null").select(
         F.col("_a").alias(left_col), F.col("_b").alias(right_col), "distance")

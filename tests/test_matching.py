@@ -57,6 +57,27 @@ def test_fuzzy_join_compares_few_other_pairs(spark):
     assert df.count() <= pairs.distinct().count() < 10 * df.count()
 
 
+@pytest.mark.parametrize("limit", [Fraction(1, 20), Fraction(1, 10), Fraction(1, 4)])
+def test_few_edits_keep_every_similar_pair(spark, limit):
+    pick = random.Random(3)  # invented strings
+    words = ["".join(pick.choices("abcd ", k=pick.randint(1, 24))) for _ in range(300)]
+
+    def changed(w):
+        i = pick.randrange(len(w))
+        return pick.choice([w[:i] + w[i + 1:], w[:i] + w[i + 1:i + 2] + w[i:i + 1] + w[i + 2:], w[:i] + "x" + w[i:], w[i:] + w[:i]])
+
+    pairs = [(w, v) for w in words for v in (changed(w), changed(changed(w) or w)) if v]
+    df = spark.createDataFrame(pairs, "_a string, _b string")
+    kept = {tuple(r) for r in df.where(fuzzy.few_edits(limit)).collect()}
+    similar = {p for p in pairs if text.jaro_within(*p, limit.numerator, limit.denominator)}
+    assert similar and similar <= kept
+
+
+def test_names_with_swapped_syllables_take_many_edits(spark):
+    df = spark.createDataFrame([("lorosa tamett bay", "tamosa lorett bay"), ("lorosa tamett bay", "lorosa tamtet bay")], "_a string, _b string")
+    assert [r[0] for r in df.select(fuzzy.few_edits(fuzzy.MAX_DISTANCE)).collect()] == [False, True]
+
+
 def test_pattern_matches(spark):
     places = spark.createDataFrame([
         ("Hope", 1.0, 2.0), ("HOPE", 3.0, 4.0), ("Astir_Canyon", 5.0, 6.0), ("Lorith\\Canyon", 7.0, 8.0),
