@@ -72,14 +72,15 @@ def pattern_parts(name: Column) -> dict[str, Column]:
 def _by_piece(texts: DataFrame, patterns: DataFrame, like: Column) -> DataFrame:
     """Matches of patterns without a fixed start or end, by a literal piece of three characters or one.
 
-    A pattern of wildcards alone has none and matches every text that is long enough.
+    A pattern of wildcards alone has none and matches every text that is long enough. Few names are such patterns, so
+    they are sent to the texts: a shuffle would carry each text once for each of its pieces.
     """
     letters = F.split("_tl", "")
     runs = F.transform(F.sequence(F.lit(1), F.size("_letters")), lambda i: F.array_join(F.slice("_letters", i, 3), ""))
     keyed = (texts.withColumn("_letters", letters)
              .withColumn("_p_piece", F.explode(F.array_distinct(F.concat("_letters", runs)))).drop("_letters"))
-    found = keyed.join(patterns.where(F.col("_p_piece").isNotNull()), "_p_piece").where(like)
-    every = texts.join(patterns.where(F.col("_p_piece").isNull()), like)
+    found = keyed.join(broadcast_if_small(patterns.where(F.col("_p_piece").isNotNull())), "_p_piece").where(like)
+    every = texts.join(broadcast_if_small(patterns.where(F.col("_p_piece").isNull())), like)
     return found.unionByName(every, allowMissingColumns=True)
 
 

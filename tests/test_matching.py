@@ -122,3 +122,14 @@ def test_exact_and_remainder(spark):
     assert sorted((r["AUTHORIZATION_ID"], r["latitude"]) for r in exact.collect()) == [(1, 49.0), (4, 49.0), (4, 49.0)]
     rest = geocode.geocode_unmatched(ats, exact)
     assert sorted(r["AUTHORIZATION_ID"] for r in rest.collect()) == [2, 3]
+
+
+def test_loose_patterns_go_to_the_texts(spark):
+    """Texts aren't shuffled once for each of their pieces to meet a few names with wildcards at both ends."""
+    texts = spark.createDataFrame([("near Hope Lake",), ("Hopeville",), ("x",)], "location string")
+    names_ = spark.createDataFrame([("%hope%",), ("%",), ("_ope%",)], "name string")
+    found = names.ilike_matches(texts, "location", names_, "name")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning(_p_piece" not in plan and "CartesianProduct" not in plan
+    assert sorted(map(tuple, found.collect())) == [
+        ("Hopeville", "%"), ("Hopeville", "%hope%"), ("Hopeville", "_ope%"), ("near Hope Lake", "%"), ("near Hope Lake", "%hope%"), ("x", "%")]
