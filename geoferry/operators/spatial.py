@@ -91,6 +91,11 @@ def _candidates(features: DataFrame, anchor_x: Column, anchor_y: Column, inner_b
             .withColumn("_local", local).withColumn("_sure", local & F.col("_filled")))
 
 
+def _unless(decided: Column, shape: Column) -> Column:
+    """``shape`` for the rows that still need the exact predicate. Its kernel is handed every row, so the others carry none."""
+    return F.when(~decided, shape)
+
+
 def containing(features: DataFrame, keys: list[str], geom: str, layer: PreparedLayer,
                layer_key: str) -> DataFrame:
     """(keys..., layer_key) for every layer polygon that contains the whole
@@ -104,8 +109,8 @@ def containing(features: DataFrame, keys: list[str], geom: str, layer: PreparedL
     cand = cand.withColumn("_ask", F.when(~F.col("_local"), F.col("_lk"))).join(
         layer.shapes.withColumnRenamed("_lk", "_ring_key"), F.col("_ask") == F.col("_ring_key"), "left")
     polygon = F.when(F.col("_local"), F.col("_piece")).otherwise(F.col("_lflat"))
-    asked = F.when(~F.col("_sure"), F.col("_fflat"))
-    hit = cand.where(F.col("_sure") | udfs.contains_shape(polygon, asked))
+    sure = F.col("_sure")
+    hit = cand.where(sure | udfs.contains_shape(_unless(sure, polygon), _unless(sure, F.col("_fflat"))))
     return hit.select(*keys, F.col("_lk").alias(layer_key))
 
 
@@ -115,7 +120,8 @@ def holding_point(points: DataFrame, keys: list[str], x: str, y: str, layer: Pre
     pts = points.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(*keys, x, y)
     box = F.struct(F.col(x).alias("xmin"), F.col(y).alias("ymin"), F.col(x).alias("xmax"), F.col(y).alias("ymax"))
     cand = _candidates(pts, F.col(x), F.col(y), box, layer, None)
-    hit = cand.where(F.col("_sure") | udfs.point_in_interior(F.col(x), F.col(y), F.col("_piece")))
+    sure = F.col("_sure")
+    hit = cand.where(sure | udfs.point_in_interior(F.col(x), F.col(y), _unless(sure, F.col("_piece"))))
     return hit.select(*keys, F.col("_lk").alias(layer_key))
 
 
@@ -130,10 +136,11 @@ def meeting(features: DataFrame, keys: list[str], geom: str, layer: PreparedLaye
     usable = features.where(wkt.is_usable(g)).select(*keys, udfs.flat(g).alias("_fflat"), wkt.bbox(g).alias("_ibox"))
     overlap = ((F.col("_ibox.xmin") <= F.col("_lbox.xmax")) & (F.col("_ibox.xmax") >= F.col("_lbox.xmin"))
                & (F.col("_ibox.ymin") <= F.col("_lbox.ymax")) & (F.col("_ibox.ymax") >= F.col("_lbox.ymin")))
+    filled = F.col("_filled")
     within = (usable.where(_in_one_cell("_ibox", cell))
               .withColumn("cx", _cell(F.col("_ibox.xmin"), cell)).withColumn("cy", _cell(F.col("_ibox.ymin"), cell))
               .join(layer.index, ["cx", "cy"]).where(overlap)
-              .where(F.col("_filled") | udfs.interiors_meet(F.col("_piece"), F.when(~F.col("_filled"), F.col("_fflat")))))
+              .where(filled | udfs.interiors_meet(_unless(filled, F.col("_piece")), _unless(filled, F.col("_fflat")))))
     across = usable.where(~_in_one_cell("_ibox", cell))
     cells = (across.select(*keys, "_ibox")
              .withColumn("cx", F.explode(F.sequence(_cell(F.col("_ibox.xmin"), cell), _cell(F.col("_ibox.xmax"), cell))))

@@ -3,7 +3,9 @@
 import math
 import random
 
+import pandas as pd
 import pytest
+from pyspark.sql.functions import pandas_udf
 
 from geoferry.functions import kernels as K
 from geoferry.functions import wkt
@@ -66,3 +68,36 @@ def test_layer_without_polygons(spark, tables):
     none = spatial.prepare_layer(parsed(spark, [(1, None)], "layer"), "layer", "g")
     assert spatial.containing(tables[1], ["id"], "g", none, "layer").count() == 0
     assert spatial.meeting(tables[1], ["id"], "g", none, "layer").count() == 0
+
+
+def test_decided_features_carry_no_polygon_to_the_kernels(spark, monkeypatch):
+    def refuse(*given):
+        if any(shape["kind"].notna().any() for shape in given):
+            raise ValueError("a decided feature was compared")
+        return pd.Series([None] * len(given[0]), dtype="boolean")
+
+    @pandas_udf("boolean")
+    def shapes_compared(outer: pd.DataFrame, inner: pd.DataFrame) -> pd.Series:
+        return refuse(outer, inner)
+
+    @pandas_udf("boolean")
+    def points_compared(x: pd.Series, y: pd.Series, polygon: pd.DataFrame) -> pd.Series:
+        return refuse(polygon)
+
+    monkeypatch.setattr(spatial.udfs, "contains_shape", shapes_compared)
+    monkeypatch.setattr(spatial.udfs, "interiors_meet", shapes_compared)
+    monkeypatch.setattr(spatial.udfs, "point_in_interior", points_compared)
+    layer = spatial.prepare_layer(parsed(spark, [(1, "POLYGON ((0 0,900 0,900 900,0 900,0 0))")], "layer"), "layer", "g", 100.0)
+    inside = parsed(spark, [(7, "LINESTRING (410 410,430 440)")], "id")
+    points = inside.selectExpr("id", "g.xs[0] as x", "g.ys[0] as y")
+    for found in (spatial.containing(inside, ["id"], "g", layer, "layer"), spatial.meeting(inside, ["id"], "g", layer, "layer"),
+                  spatial.holding_point(points, ["id"], "x", "y", layer, "layer")):
+        assert [tuple(r) for r in found.collect()] == [(7, 1)]
+
+
+def test_containment_far_from_every_border_looks_at_one_point(monkeypatch):
+    wide = K.Shape("POLYGON", [[K.np.array([[0, 0], [90, 0], [90, 90], [0, 90], [0, 0]], float)]])
+    monkeypatch.setattr(K, "_split_midpoints", None)
+    for x, held in ((40, True), (140, False)):
+        small = K.Shape("POLYGON", [[K.np.array([[x, 40], [x + 5, 40], [x, 45], [x, 40]], float)]])
+        assert K.contains(wide, small) is held
