@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 # estimate of its serialised size in bytes) stay under these bounds.
 MAX_BROADCAST_ROWS = 2_000_000
 MAX_BROADCAST_BYTES = 256 * 1024 * 1024
+# Wide rows that one task of a join should get.
+ROWS_PER_TASK = 100_000
 
 
 def fits_in_broadcast(df: DataFrame, weight: Column | None = None,
@@ -41,6 +43,14 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
+def in_small_parts(df: DataFrame, key: str) -> DataFrame:
+    """``df`` dealt by ``key`` to so many tasks that each gets about ``ROWS_PER_TASK`` rows. Smaller tables, for which
+    the session's number of shuffle partitions does, are left to the join that follows."""
+    parts = -(-df.count() // ROWS_PER_TASK)
+    usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(parts, key) if parts > usual else df
+
+
 def left_join_by_key(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
     """``left`` with the rows of ``right`` of the same key, if any. No column may be in both.
 

@@ -13,22 +13,22 @@ Every permit row gets a region, district, latitude and longitude:
 5. coordinates fall back from the shape's point to the matched name's average,
    and the region from the boundary's to the recorded one.
 
-No permit row is dropped and repeated rows stay repeated. The permit table is
-only ever joined to per-shape or per-text tables, which are far smaller; a
-GUID or location shared by a large share of permits is a skewed key that
-adaptive execution splits, and the small sides are broadcast behind size
-checks.
+No permit row is dropped and repeated rows stay repeated. Permit rows are wide,
+so the steps above run on their keys alone (see ``_beside_keys``) and the rows
+are moved once, to join what was found for their keys.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from geoferry.functions import text, wkt
 from geoferry.operators import names, spatial
-from geoferry.operators.sizing import left_join_by_key, spread
+from geoferry.operators.sizing import in_small_parts, left_join_by_key, spread
 from geoferry.plans.shapes import (boundary_layer, with_geometry, with_lonlat, with_representative_point)
 from geoferry.session import fresh_workspace, materialize, ship_package
 from geoferry.sources import sinks
@@ -45,6 +45,10 @@ PERMIT_COLUMNS = [
 
 LOCATION_COLUMNS = PERMIT_COLUMNS + ["nr_region", "nr_district", "latitude", "longitude"]
 
+# What a permit row's place depends on, and among how many shares the rows of a frequent key are dealt.
+PLACE_KEYS = ["hva_skey", "road_section_guid", "location"]
+SHARES = 64
+
 
 # --------------------------------------------------------------------------
 # per-shape tables
@@ -147,8 +151,23 @@ def _with_places(permits: DataFrame, harvest: DataFrame, roads: DataFrame, bound
     return left_join_by_key(m, places, "_merged_shape", "_shape")
 
 
+def _beside_keys(permits: DataFrame, find: Callable[[DataFrame], DataFrame], *found: str) -> DataFrame:
+    """Every permit row beside the columns ``found`` of each row that ``find`` returns for its keys.
+
+    ``find`` gets distinct keys without the other columns. A key comes once for each share of its permit rows, so that
+    even the rows of a very frequent one, or without any, are joined by many tasks.
+    """
+    share = F.pmod(F.xxhash64("authorization_id", "map_feature_id", "road_section_id", "status_date", "update_date"), F.lit(SHARES))
+    # Structs are equal if their fields are, nulls included.
+    rows = permits.withColumn("_key", F.struct(*PLACE_KEYS, share.alias("_share")))
+    places = find(rows.select("_key.*").distinct()).select(F.struct(*PLACE_KEYS, "_share").alias("_place_key"), *found)
+    return (in_small_parts(rows, "_key").join(places, F.col("_key") == F.col("_place_key"), "left")
+            .drop("_key", "_place_key"))
+
+
 def permit_boundaries(permits: DataFrame, harvest: DataFrame, roads: DataFrame, boundaries: DataFrame) -> DataFrame:
-    w = _with_places(permits, harvest, roads, boundaries)
+    w = _beside_keys(permits, lambda keys: _with_places(keys, harvest, roads, boundaries),
+                     "_src", "boundary_id", "_b_region", "_b_district")
     return w.select("authorization_id", F.col("_src").alias("geometry_source"), "boundary_id", "ats_region_name",
                     F.coalesce(F.col("_b_region"), F.col("ats_region_name")).alias("nr_region"),
                     F.col("_b_district").alias("nr_district"))
@@ -157,11 +176,12 @@ def permit_boundaries(permits: DataFrame, harvest: DataFrame, roads: DataFrame,
 def permit_locations_detail(permits: DataFrame, harvest: DataFrame, roads: DataFrame,
                             boundaries: DataFrame, places: DataFrame) -> DataFrame:
     """The location job's rows with the matched name kept alongside."""
-    w = _with_places(permits, harvest, roads, boundaries)
     matches = location_matches(permits, places).select(
         F.col("location").alias("_mloc"), F.col("geographical_name").alias("_name"),
         F.col("average_lat").alias("_avg_lat"), F.col("average_lon").alias("_avg_lon"))
-    w = left_join_by_key(w, matches, "location", "_mloc")
+    w = _beside_keys(permits, lambda keys: left_join_by_key(_with_places(keys, harvest, roads, boundaries), matches,
+                                                            "location", "_mloc"),
+                     "_b_region", "_b_district", "_lat", "_lon", "_name", "_avg_lat", "_avg_lon")
     has_point = F.col("_lat").isNotNull() & F.col("_lon").isNotNull()
     return (w.withColumn("nr_region", F.coalesce(F.col("_b_region"), F.col("ats_region_name")))
             .withColumn("nr_district", F.col("_b_district"))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from geoferry.operators import sizing
 from geoferry.operators.sizing import left_join_by_key
 from geoferry.plans import exports, permits
 
@@ -178,3 +179,13 @@ def test_rows_without_a_key_are_dealt_to_all_tasks(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert len(tasks) > 1 and max(r["count"] for r in tasks) < 2900
+
+
+def test_permits_of_one_place_are_located_by_many_tasks(spark, tables, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 100)
+    # invented permits, all with the same location and no shape
+    rows = _permits(spark, [dict(authorization_id=i, location="hope") for i in range(2000)])
+    located = permits.permit_locations(rows, *tables[1:]).withColumn("task", F.spark_partition_id())
+    per_task = [r["count"] for r in located.groupBy("task").count().collect()]
+    assert sum(per_task) == 2 * 2000  # two names match
+    assert len(per_task) > 10 and max(per_task) < 1000
